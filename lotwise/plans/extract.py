@@ -144,18 +144,28 @@ def extract_ledger_components(
     return distinct_by_key(df.select(_columns_of("flanintegracao")), "flanintegracao")
 
 
-def extract_settlements(flanbaixa: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Settlements that are not reversed; missing date 1900-01-01, missing cash line 0."""
+def settlement_rows(flanbaixa: DataFrame) -> DataFrame:
+    """Row rules of the settlement landing, without removing repeats (usable on a stream)."""
     df = flanbaixa.filter(F.col("status") != 1)
     df = fill_sentinel_dates(df, ("databaixa",))
     df = fill_defaults(df, {"codcolxcx": 0, "idxcx": 0})
-    return distinct_by_key(df.select(_columns_of("flanbaixa")), "flanbaixa")
+    return df.select(_columns_of("flanbaixa"))
+
+
+def extract_settlements(flanbaixa: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Settlements that are not reversed; missing date 1900-01-01, missing cash line 0."""
+    return distinct_by_key(settlement_rows(flanbaixa), "flanbaixa")
+
+
+def cash_line_rows(fxcx: DataFrame) -> DataFrame:
+    """Row rules of the cash-line landing (missing dates 1900-01-01), without removing repeats."""
+    df = fill_sentinel_dates(fxcx, ("data", "datacompensacao", "datavencimento"))
+    return df.select(_columns_of("fxcx"))
 
 
 def cash_lines_all(fxcx: DataFrame) -> DataFrame:
     """Every cash line, cleared or not, with missing dates as 1900-01-01."""
-    df = fill_sentinel_dates(fxcx, ("data", "datacompensacao", "datavencimento"))
-    return distinct_by_key(df.select(_columns_of("fxcx")), "fxcx")
+    return distinct_by_key(cash_line_rows(fxcx), "fxcx")
 
 
 def extract_cash_lines(fxcx: DataFrame, settings: Settings = DEFAULT) -> DataFrame:

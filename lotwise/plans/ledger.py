@@ -39,7 +39,15 @@ def settlement_values(
     matured custody; the last three add linked values, credit notes and
     financial losses.
     """
-    lines = cash_lines.select(
+    joined = salted_lookup_join(
+        settlements, _line_columns(cash_lines), ["codcolxcx", "idxcx"], ["codcolxcx", "idxcx"]
+    )
+    return value_settlements(joined, settings)
+
+
+def _line_columns(cash_lines: DataFrame) -> DataFrame:
+    """Cash-line columns the valuation needs, keyed like the settlement's reference."""
+    return cash_lines.select(
         F.col("codcoligada").alias("codcolxcx"),
         "idxcx",
         F.lit(True).alias("cx_matched"),
@@ -50,8 +58,19 @@ def settlement_values(
         F.col("datacompensacao").alias("cx_datacompensacao"),
         F.col("datavencimento").alias("cx_datavencimento"),
     )
-    joined = salted_lookup_join(settlements, lines, ["codcolxcx", "idxcx"], ["codcolxcx", "idxcx"])
 
+
+def join_cash_lines(settlements: DataFrame, cash_lines: DataFrame) -> DataFrame:
+    """Settlements left-joined to their cash line with a plain equi-join.
+
+    Used where the settlements are a stream; batch valuation goes through the
+    salted join instead.
+    """
+    return settlements.join(_line_columns(cash_lines), ["codcolxcx", "idxcx"], "left")
+
+
+def value_settlements(joined: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Apply the valuation rule to settlements already joined to their cash line."""
     charges = _charges()
     principal = F.col("valorbaixa") - charges
     special = F.coalesce(F.col("cx_codcxa"), F.lit("")).isin(*settings.special_cash_accounts)

@@ -486,6 +486,16 @@ def statements(s: Settings = DEFAULT) -> dict[str, str]:
         "customer_features_study": f"""
             SELECT codcfo, CAST((200 * _v + _a) // (2 * _a) AS DECIMAL(38,0)) / 100 AS valorm2
             FROM ({_features(s, study=True)})""",
+        "settlement_receipts_stream": w(["l_flanbaixa", "l_fxcx", "sv"], f"""
+            SELECT codcoligada, idlan, count(*) AS settlements, CAST(sum(valor) AS {MONEY}) AS received,
+                   max(data_baixa) AS last_data_baixa
+            FROM sv GROUP BY codcoligada, idlan"""),
+        "cleared_cash_daily_stream": w(["l_fxcx"], f"""
+            SELECT codcoligada, datacompensacao AS day, count(*) AS lines,
+                   CAST(coalesce(sum(valor) FILTER (WHERE valor > 0), 0) AS {MONEY}) AS inflow,
+                   CAST(coalesce(sum(valor) FILTER (WHERE valor < 0), 0) AS {MONEY}) AS outflow,
+                   CAST(coalesce(sum(valor), 0) AS {MONEY}) AS net
+            FROM l_fxcx GROUP BY codcoligada, datacompensacao"""),
         "land_validation": w([f"l_{t}" for t in RAW_TABLES], _validation_sql()),
         "null_counts": _null_counts_sql(),
         "table_shape": _table_shape_sql(),

@@ -9,6 +9,7 @@ they are the entry points of the command line and of scheduled jobs.
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +26,15 @@ from lotwise.sources.landed import LandedTables
 class Warehouse:
     """Staging models over one set of landed tables and one ``as_of`` date."""
 
-    def __init__(self, tables: LandedTables, settings: Settings | None = None):
+    def __init__(
+        self,
+        tables: LandedTables,
+        settings: Settings | None = None,
+        clustering: DataFrame | None = None,
+    ):
         self.tables = tables
         self.settings = settings or tables.settings
+        self._clustering = clustering
 
     @classmethod
     def from_dir(cls, spark: SparkSession, base_dir: str, settings: Settings = DEFAULT) -> "Warehouse":
@@ -131,6 +138,9 @@ class Warehouse:
 
     @cached_property
     def clustering(self) -> DataFrame:
+        """Published cluster rows when given, else a fresh segmentation."""
+        if self._clustering is not None:
+            return self._clustering
         return segment.segment_customers(self.features(), self.settings)
 
     @cached_property
@@ -415,3 +425,63 @@ extract_ledger = _landed("flan")
 extract_ledger_components = _landed("flanintegracao")
 extract_settlements = _landed("flanbaixa")
 extract_cash_lines = _landed("fxcx")
+
+
+def _stream_source(base_dir: str, table: str) -> str:
+    # The extract may be a single file or a folder of files; a glob covers both.
+    return os.path.join(base_dir, f"{table}.parquet*")
+
+
+def settlement_receipts_stream(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Receipts per ledger entry kept up to date from the settlements read as a stream."""
+    from lotwise.session import new_run_dir
+    from lotwise.streaming import receipts
+
+    settings = DEFAULT.with_as_of(as_of)
+    tables = LandedTables(spark, base_dir, settings)
+    run = new_run_dir(spark, "settlement-receipts")
+    stream = receipts.read_stream(spark, _stream_source(base_dir, "flanbaixa"), "flanbaixa")
+    agg = receipts.receipts_by_entry_stream(stream, tables.landed("fxcx"), settings)
+    receipts.start(agg, os.path.join(run, "checkpoint"), os.path.join(run, "output")).awaitTermination()
+    return receipts.current_totals(spark, os.path.join(run, "output"), ["codcoligada", "idlan"])
+
+
+def cleared_cash_daily_stream(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Daily cleared cash per company kept up to date from the cash statement read as a stream."""
+    from lotwise.session import new_run_dir
+    from lotwise.streaming import receipts
+
+    run = new_run_dir(spark, "cleared-cash")
+    stream = receipts.read_stream(spark, _stream_source(base_dir, "fxcx"), "fxcx")
+    agg = receipts.cleared_cash_by_day_stream(stream)
+    receipts.start(agg, os.path.join(run, "checkpoint"), os.path.join(run, "output")).awaitTermination()
+    return receipts.current_totals(spark, os.path.join(run, "output"), ["codcoligada", "day"])
+
+
+def nightly_extract(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Land, validate and publish all extracts as one snapshot under the checkpoint folder."""
+    from lotwise.plans import jobs
+    from lotwise.session import new_run_dir
+
+    return jobs.nightly_extract(spark, base_dir, new_run_dir(spark, "snapshot"), DEFAULT.with_as_of(as_of))
+
+
+def customer_segmentation(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Segment customers and replace the cluster table under the checkpoint folder."""
+    from lotwise.plans import jobs
+    from lotwise.session import new_run_dir
+
+    return jobs.customer_segmentation(spark, base_dir, new_run_dir(spark, "clusters"), DEFAULT.with_as_of(as_of))
+
+
+def build_warehouse(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Run the three nightly jobs end to end into a fresh folder and report rows per mart."""
+    from lotwise.plans import jobs
+    from lotwise.session import new_run_dir
+
+    settings = DEFAULT.with_as_of(as_of)
+    root = new_run_dir(spark, "warehouse")
+    snapshots, clusters, marts_root = (os.path.join(root, p) for p in ("snapshots", "clusters", "marts"))
+    jobs.nightly_extract(spark, base_dir, snapshots, settings)
+    jobs.customer_segmentation(spark, base_dir, clusters, settings)
+    return jobs.build_warehouse(spark, snapshots, clusters, marts_root, settings)
