@@ -60,3 +60,18 @@ class SnapshotTables(LandedTables):
         return self._landed[name]
 
     __getitem__ = landed
+
+
+class FrameTables(LandedTables):
+    """Landed tables computed from raw DataFrames held in memory (e.g. read elsewhere)."""
+
+    def __init__(self, spark: SparkSession, raw: dict[str, DataFrame], settings: Settings = DEFAULT):
+        super().__init__(spark, "", settings)
+        self._raw = dict(raw)
+
+    def raw(self, name: str) -> DataFrame:
+        if name not in self._raw:
+            from lotwise.schemas import raw_schema
+
+            self._raw[name] = self.spark.createDataFrame([], raw_schema(name))
+        return self._raw[name]
