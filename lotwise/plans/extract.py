@@ -28,8 +28,8 @@ from lotwise.schemas import LANDED, RAW_DDL
 
 
 def distinct_by_key(df: DataFrame, table: str) -> DataFrame:
-    """Drop exact repeats, clustering the rows by the table's key."""
-    return df.repartition(*LANDED[table].key).dropDuplicates()
+    """Drop exact repeats, clustering the rows by the table's key (or chosen join columns)."""
+    return df.repartition(*LANDED[table].clustering).dropDuplicates()
 
 
 def _columns_of(table: str, drop: tuple[str, ...] = ()) -> list[str]:
@@ -121,9 +121,9 @@ def extract_instalments(
 ) -> DataFrame:
     """Instalments whose ledger entry exists and is not cancelled."""
     live = live_entries(flan).withColumnRenamed("codcoligada", "codcollan")
-    df = xvendaparcela.join(live, ["codcollan", "idlan"], "left_semi")
-    df = fill_defaults(df, {"numnotapromissoria": ""})
-    return distinct_by_key(df.select(_columns_of("xvendaparcela")), "xvendaparcela")
+    df = fill_defaults(xvendaparcela, {"numnotapromissoria": ""})
+    df = distinct_by_key(df.select(_columns_of("xvendaparcela")), "xvendaparcela")
+    return df.join(live, ["codcollan", "idlan"], "left_semi").select(_columns_of("xvendaparcela"))
 
 
 def extract_ledger(flan: DataFrame, settings: Settings = DEFAULT) -> DataFrame:

@@ -105,6 +105,14 @@ class LandedTable:
     max_length: dict[str, int]
     # Columns that must never be NULL besides the key.
     required: tuple[str, ...] = ()
+    # Columns the landed table is hash-partitioned by; defaults to the key.  A
+    # subset of the columns still groups exact repeats together, so it can be
+    # chosen to match the table's main join instead.
+    cluster_by: tuple[str, ...] = ()
+
+    @property
+    def clustering(self) -> tuple[str, ...]:
+        return self.cluster_by or self.key
 
 
 LEDGER_AMOUNTS = (
@@ -137,11 +145,14 @@ LANDED: dict[str, LandedTable] = {
     "xvendaparcela": LandedTable(
         ("codcoligada", "numvenda", "codgrupo", "numparc", "codtipoparc"),
         {"numnotapromissoria": 25},
+        cluster_by=("codcollan", "idlan"),
     ),
     "flan": LandedTable(
         ("codcoligada", "idlan"), {"codaplicacao": 2, "codtdo": 10}, required=LEDGER_AMOUNTS
     ),
-    "flanintegracao": LandedTable(("codcoligada", "idcampo", "idlan", "codcompn"), {}),
-    "flanbaixa": LandedTable(("codcoligada", "idlan", "idbaixa"), {}),
+    "flanintegracao": LandedTable(
+        ("codcoligada", "idcampo", "idlan", "codcompn"), {}, cluster_by=("codcoligada", "idlan")
+    ),
+    "flanbaixa": LandedTable(("codcoligada", "idlan", "idbaixa"), {}, cluster_by=("codcoligada", "idlan")),
     "fxcx": LandedTable(("codcoligada", "idxcx"), {"codcxa": 10}),
 }
