@@ -149,3 +149,77 @@ def dim_cancel_reason(reasons: DataFrame) -> DataFrame:
     )
     unknown = dim.sparkSession.createDataFrame([(0, UNDEFINED)], dim.schema)
     return dim.unionByName(unknown).distinct()
+
+
+def extract_person_details(
+    xclientepessoafisica: DataFrame, xprofissao: DataFrame, xestadocivil: DataFrame
+) -> DataFrame:
+    """Personal details of customers with profession and marital status decoded.
+
+    The placeholder party '00000000' is dropped, text is cleaned and a
+    missing income reads 0.
+    """
+    df = (
+        xclientepessoafisica.filter(F.col("codcfo") != "00000000")
+        .join(xprofissao.select("cod_prof", "nom_prof"), "cod_prof", "left")
+        .join(xestadocivil.select("cod_est_civ", "dsc_est_civ"), "cod_est_civ", "left")
+    )
+    text = ("nom_prof", "dsc_est_civ", "cod_sexo", "nat_cfo", "pg_aluguel", "casa_propria")
+    return df.select(
+        "codcoligada", "codcfo", *[clean_text(F.col(c)).alias(c) for c in text],
+        F.coalesce(F.col("empr_renda"), F.lit(0)).cast("decimal(15,4)").alias("empr_renda"),
+    ).dropDuplicates()
+
+
+def extract_code_lookups(gconsist: DataFrame) -> DataFrame:
+    """The generic code table with its five text columns cleaned."""
+    text = ("aplicacao", "codtabela", "codcliente", "codinterno", "descricao")
+    return gconsist.select("codcoligada", *[clean_text(F.col(c)).alias(c) for c in text]).dropDuplicates()
+
+
+def broker_types(code_lookups: DataFrame) -> DataFrame:
+    """Broker type label per seller-group code, from the shared code table."""
+    return code_lookups.filter(
+        (F.col("codcoligada") == 0) & (F.col("codtabela") == "GrpVen") & F.col("codinterno").isin("1", "2")
+    ).select("codcliente", "descricao")
+
+
+def extract_lot_prices(xtabprecosubunidade: DataFrame) -> DataFrame:
+    """List price per price table and lot."""
+    return xtabprecosubunidade.select(
+        "codcoltabpreco", "numtabpreco", "codpessempr", "numunid", "numsubunid", "precosubunid"
+    ).dropDuplicates()
+
+
+def lot_prices(landed_prices: DataFrame) -> DataFrame:
+    """Price per price table and lot key."""
+    return landed_prices.select(
+        "codcoltabpreco", "numtabpreco",
+        composite_key("codpessempr", "numunid", "numsubunid").alias("lote_id"),
+        "precosubunid",
+    )
+
+
+def extract_sale_statuses(xsituacaovenda: DataFrame) -> DataFrame:
+    """Sale status codes and labels."""
+    return xsituacaovenda.select("cod_sit_venda", "dsc_sit_venda").dropDuplicates()
+
+
+def extract_buyers(xcomprador: DataFrame) -> DataFrame:
+    """Buyers of each sale with zero main-buyer flag and share as NULL."""
+    return xcomprador.select(
+        "codcoligada", "num_venda", "idcomprador", "codcolcfo", "codcfo",
+        zero_to_null(F.col("principal")).alias("principal"),
+        zero_to_null(F.col("participacao")).alias("participacao"),
+        "dataentradaplano", "datasaidaplano",
+    ).dropDuplicates()
+
+
+def with_seller_groups(parties: DataFrame, fcfocompl: DataFrame) -> DataFrame:
+    """Parties with their seller-group code taken from the party complement table."""
+    groups = fcfocompl.select("codcoligada", "codcfo", F.col("grpven").alias("_grpven"))
+    return (
+        parties.drop("grpven")
+        .join(groups, ["codcoligada", "codcfo"], "left")
+        .withColumnRenamed("_grpven", "grpven")
+    )
