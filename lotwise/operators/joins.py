@@ -5,11 +5,13 @@ sends every left row of a key to one task.  When a key is hot - a placeholder
 cash line shared by migrated settlements, say, or the sales director among
 sellers - that task receives a large share of the whole table.
 
-``salted_lookup_join`` finds the hot keys with a cheap partial aggregate over
-the key columns, spreads each hot key's left rows over ``buckets`` salts by a
-deterministic hash of the row, and copies only the matching right rows once
-per salt.  The list of hot keys is capped at ``max_hot_keys`` rows, which is
-the only thing broadcast; keys beyond the cap still join correctly through the
+``salted_lookup_join`` first finds the hot keys with a partial aggregate over
+the key columns only (a pruned scan when ``hot_source`` is given) and brings
+at most ``max_hot_keys`` of them to the driver - a bounded list.  Without hot
+keys it is a plain equi-join.  Otherwise each hot key's left rows are spread
+over ``buckets`` salts by a deterministic hash of the row, and only the
+matching right rows are copied once per salt; the hot-key list is the only
+thing broadcast.  Keys beyond the cap still join correctly through the
 ordinary path, where adaptive execution splits any remaining skewed partition.
 """
 
@@ -33,16 +35,18 @@ def hot_keys(
     keys: Sequence[str],
     hot_rows: int = DEFAULT_HOT_ROWS,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
-) -> DataFrame:
+) -> list[tuple]:
     """Keys holding at least ``hot_rows`` rows, the largest ``max_hot_keys`` of them."""
-    return (
-        df.groupBy(*keys)
+    rows = (
+        df.select(*keys)
+        .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_rows"))
         .filter(F.col("_rows") >= hot_rows)
         .orderBy(F.col("_rows").desc())
         .limit(max_hot_keys)
-        .select(*keys, F.lit(True).alias(HOT))
+        .collect()
     )
+    return [tuple(r[k] for k in keys) for r in rows]
 
 
 def salted_lookup_join(
@@ -54,23 +58,34 @@ def salted_lookup_join(
     hot_rows: int = DEFAULT_HOT_ROWS,
     buckets: int = DEFAULT_BUCKETS,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+    hot_source: DataFrame | None = None,
 ) -> DataFrame:
     """``left`` joined to ``right`` (unique on ``right_on``), balanced on hot keys.
 
     Returns the columns of ``left`` followed by the non-key columns of
-    ``right``; ``how`` is ``"left"`` or ``"inner"``.  Right key columns are
-    dropped, as in a USING join.
+    ``right``; ``how`` is ``"left"`` or ``"inner"``.  ``hot_source`` (with the
+    ``left_on`` columns) is where key frequencies are counted; it defaults to
+    ``left`` and may be any cheaper relation with the same key distribution.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"unsupported join type {how!r}")
-    hot = hot_keys(left, left_on, hot_rows, max_hot_keys)
+    right_cols = [c for c in right.columns if c not in right_on]
+    hot = hot_keys(hot_source if hot_source is not None else left, left_on, hot_rows, max_hot_keys)
+    if not hot:
+        joined = left.join(
+            right.select(*[F.col(r).alias(l) for l, r in zip(left_on, right_on)], *right_cols), list(left_on), how
+        )
+        return joined.select(*left.columns, *right_cols)
+
+    key_schema = left.select(*left_on).schema
+    hot_df = left.sparkSession.createDataFrame(hot, key_schema).withColumn(HOT, F.lit(True))
     row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
     salted_left = (
-        left.join(F.broadcast(hot), list(left_on), "left")
+        left.join(F.broadcast(hot_df), list(left_on), "left")
         .withColumn(SALT, F.when(F.col(HOT), F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0)))
         .drop(HOT)
     )
-    hot_right = hot.select(*[F.col(l).alias(r) for l, r in zip(left_on, right_on)], HOT)
+    hot_right = hot_df.select(*[F.col(l).alias(r) for l, r in zip(left_on, right_on)], HOT)
     salted_right = (
         right.join(F.broadcast(hot_right), list(right_on), "left")
         .withColumn(
@@ -83,7 +98,6 @@ def salted_lookup_join(
     )
     cond = [salted_left[l] == salted_right[r] for l, r in zip(left_on, right_on)]
     cond.append(salted_left[SALT] == salted_right[SALT])
-    right_cols = [salted_right[c] for c in right.columns if c not in right_on]
     return salted_left.join(salted_right, cond, how).select(
-        *[salted_left[c] for c in left.columns], *right_cols
+        *[salted_left[c] for c in left.columns], *[salted_right[c] for c in right_cols]
     )

@@ -27,7 +27,10 @@ def _charges() -> Column:
 
 
 def settlement_values(
-    settlements: DataFrame, cash_lines: DataFrame, settings: Settings = DEFAULT
+    settlements: DataFrame,
+    cash_lines: DataFrame,
+    settings: Settings = DEFAULT,
+    hot_source: DataFrame | None = None,
 ) -> DataFrame:
     """Recognised receipt and effective date of each landed settlement.
 
@@ -38,9 +41,14 @@ def settlement_values(
     discount) for cleared lines, old uncleared lines, special accounts and
     matured custody; the last three add linked values, credit notes and
     financial losses.
+
+    ``hot_source`` is any relation with the settlements' cash-line columns
+    (for instance the raw rows before repeats are removed) on which the
+    frequency of each cash line is counted cheaply.
     """
     joined = salted_lookup_join(
-        settlements, _line_columns(cash_lines), ["codcolxcx", "idxcx"], ["codcolxcx", "idxcx"]
+        settlements, _line_columns(cash_lines), ["codcolxcx", "idxcx"], ["codcolxcx", "idxcx"],
+        hot_source=hot_source,
     )
     return value_settlements(joined, settings)
 

@@ -51,7 +51,7 @@ def sales(
     """
     df = landed_sales.join(balances, ["codcoligada", "num_venda"], "left")
     if statuses is not None:
-        df = df.join(F.broadcast(statuses.select("cod_sit_venda", "dsc_sit_venda")), "cod_sit_venda", "left")
+        df = df.join(statuses.select("cod_sit_venda", "dsc_sit_venda"), "cod_sit_venda", "left")
     else:
         df = df.withColumn("dsc_sit_venda", F.lit(None).cast("string"))
     if cancellations is not None:

@@ -37,6 +37,15 @@ class LandedTables:
             )
         return self._landed[name]
 
+    def counting_rows(self, name: str) -> DataFrame:
+        """Rows of a table for cheap frequency counts: the row rules without removing repeats.
+
+        Selecting a few columns from it reads only those columns from storage.
+        """
+        if name == "flanbaixa":
+            return extract.settlement_rows(self.raw(name))
+        return self.raw(name)
+
     def all_cash_lines(self) -> DataFrame:
         """Every raw cash line, cleared or not, with sentinel dates."""
         return extract.cash_lines_all(self.raw("fxcx"))
@@ -59,6 +68,9 @@ class SnapshotTables(LandedTables):
             self._landed[name] = self.spark.read.parquet(os.path.join(self.snapshot_dir, name))
         return self._landed[name]
 
+    def counting_rows(self, name: str) -> DataFrame:
+        return self.landed(name)
+
     __getitem__ = landed
 
 

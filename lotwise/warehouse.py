@@ -44,13 +44,21 @@ class Warehouse:
         return self.tables.landed(name)
 
     # ledger chain
+    def _settlement_refs(self) -> DataFrame:
+        """Cash-line references of the settlements, counted before repeats are removed."""
+        return self.tables.counting_rows("flanbaixa").select("codcolxcx", "idxcx")
+
     @cached_property
     def settlement_values(self) -> DataFrame:
-        return ledger.settlement_values(self.landed("flanbaixa"), self.landed("fxcx"), self.settings)
+        return ledger.settlement_values(
+            self.landed("flanbaixa"), self.landed("fxcx"), self.settings, hot_source=self._settlement_refs()
+        )
 
     @cached_property
     def settlement_values_all_lines(self) -> DataFrame:
-        return ledger.settlement_values(self.landed("flanbaixa"), self.tables.all_cash_lines(), self.settings)
+        return ledger.settlement_values(
+            self.landed("flanbaixa"), self.tables.all_cash_lines(), self.settings, hot_source=self._settlement_refs()
+        )
 
     @cached_property
     def receivables(self) -> DataFrame:
