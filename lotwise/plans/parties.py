@@ -53,7 +53,9 @@ PARTY_COLUMNS = [
 
 def managers(parties: DataFrame, credited: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Parties credited as manager on some sale (matched on the code alone), with age."""
-    codes = credited.select("codcfo")
+    # Distinct codes first: partial aggregation collapses a party credited on
+    # many sales before the shuffle, so the semi join sees each code once.
+    codes = credited.select("codcfo").distinct()
     return (
         parties.filter(F.col("codcfo") != F.lit(settings.sales_director))
         .join(codes, "codcfo", "left_semi")
@@ -72,7 +74,7 @@ def brokers(
     ``broker_types`` (codcliente, descricao) names each role code; without it,
     or for an unnamed code, the type reads 'Não Definido'.
     """
-    df = parties.join(credited.select("codcfo"), "codcfo", "left_semi")
+    df = parties.join(credited.select("codcfo").distinct(), "codcfo", "left_semi")
     if broker_types is not None:
         labels = broker_types.select(F.col("codcliente").alias("grpven"), F.col("descricao").alias("_tipo"))
         df = df.join(labels, "grpven", "left")
@@ -126,7 +128,8 @@ def customers(
     tiered = clustering.join(
         tiers.select(F.col("cluster_id").alias("clusters"), "categoria_id"), "clusters", "inner"
     ).select("codcfo", "categoria_id", F.col("valorm2").alias("_valorm2"))
-    df = parties.join(buyers.select("codcfo").filter(F.col("codcfo").isNotNull()), "codcfo", "left_semi")
+    codes = buyers.select("codcfo").filter(F.col("codcfo").isNotNull()).distinct()
+    df = parties.join(codes, "codcfo", "left_semi")
     df = df.join(tiered, "codcfo", "left")
     return df.select(
         *PARTY_COLUMNS,
