@@ -101,3 +101,15 @@ def salted_lookup_join(
     return salted_left.join(salted_right, cond, how).select(
         *[salted_left[c] for c in left.columns], *[salted_right[c] for c in right_cols]
     )
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged.
+
+    The check reads at most ``max_rows + 1`` rows.  Use it for registers that
+    are small by nature (developments, statuses) but are joined on keys that
+    can be hot, so the join never shuffles the large side by that key.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

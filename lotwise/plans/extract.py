@@ -3,9 +3,10 @@
 Each ``extract_*`` function takes raw DataFrames and returns the landed table:
 rows filtered, text cleaned, names masked and defaults filled as the source
 loader did.  Exact repeated rows, which come from reading the source without
-locks, are counted once.  Every landed table is hash-partitioned by its key
-while its repeats are removed, so the one shuffle that removes them also
-clusters the table for the key checks and for later joins on that key.
+locks, are counted once.  Repeats are removed by an aggregate over all
+columns, which Spark runs partially on each input partition before the
+shuffle, so even a very large group of copies collapses map-side instead of
+landing in one task.
 """
 
 from __future__ import annotations
@@ -24,12 +25,12 @@ from lotwise.functions.cleanse import (
     zero_to_null,
 )
 from lotwise.functions.masking import masked_name
-from lotwise.schemas import LANDED, RAW_DDL
+from lotwise.schemas import RAW_DDL
 
 
 def distinct_by_key(df: DataFrame, table: str) -> DataFrame:
-    """Drop exact repeats, clustering the rows by the table's key (or chosen join columns)."""
-    return df.repartition(*LANDED[table].clustering).dropDuplicates()
+    """Drop exact repeats of a table's rows (map-side first, then across partitions)."""
+    return df.dropDuplicates()
 
 
 def _columns_of(table: str, drop: tuple[str, ...] = ()) -> list[str]:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.functions.columns import money
+from lotwise.operators.joins import bounded_broadcast
 from lotwise.plans.parties import UNKNOWN_PARTY
 
 FACT_COLUMNS = [
@@ -31,7 +32,8 @@ def fact_sales(
     sale, so they must be totalled from the sales model, not from this fact.
     """
     s = sale_rows.filter(F.col("cod_sit_venda") != 10)
-    loc = devs.select("cod_pess_empr", F.col("localizacao_id").alias("local_venda_id"))
+    # Sales per development can be very uneven; the register is broadcast (size checked).
+    loc = bounded_broadcast(devs.select("cod_pess_empr", F.col("localizacao_id").alias("local_venda_id")))
     b = broker.select("codcoligada", "num_venda", F.col("codcfo").alias("corretor_id"))
     m = manager.select("codcoligada", "num_venda", F.col("codcfo").alias("gerente_id"))
     df = (

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lotwise.config import DEFAULT, Settings
 from lotwise.functions.columns import composite_key, pad_code
+from lotwise.operators.joins import bounded_broadcast
 
 LOT_KEY = ["cod_pess_empr", "num_unid", "num_sub_unid"]
 
@@ -43,10 +44,13 @@ def lots(landed: DataFrame) -> DataFrame:
 def sale_items(items: DataFrame, landed_developments: DataFrame, landed_lots: DataFrame) -> DataFrame:
     """Sold lots whose development and lot exist, with keys, development name and amounts.
 
-    The development register is small and fixed, so adaptive execution turns
-    its join into a broadcast; the lot join is a shuffle on the lot key.
+    Many items share a development, so the development register (small by
+    nature, size checked) is broadcast instead of shuffling items by
+    development; the lot join is a shuffle on the lot key.
     """
-    devs = landed_developments.select("cod_pess_empr", F.col("nomefantasia").alias("empreendimento"))
+    devs = bounded_broadcast(
+        landed_developments.select("cod_pess_empr", F.col("nomefantasia").alias("empreendimento"))
+    )
     lot_keys = landed_lots.select(*LOT_KEY)
     df = items.join(devs, "cod_pess_empr", "inner").join(lot_keys, LOT_KEY, "inner")
     return df.select(

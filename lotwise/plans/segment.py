@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lotwise.config import DEFAULT, Settings
+from lotwise.operators.joins import bounded_broadcast
 from lotwise.operators.quantiles import exact_percentiles
 
 FEATURE = "valorm2"
@@ -45,7 +46,9 @@ def customer_features(
     sales = sales.filter(F.col("valor_venda") > settings.min_sale_value)
     if not keep_excluded_development:
         sales = sales.filter(F.col("cod_pess_empr") != settings.excluded_development)
-    sales = sales.join(xempreendimento.select("cod_pess_empr").dropDuplicates(), "cod_pess_empr", "left_semi")
+    # Sales per development can be very uneven; the register is broadcast (size checked).
+    devs = bounded_broadcast(xempreendimento.select("cod_pess_empr").dropDuplicates())
+    sales = sales.join(devs, "cod_pess_empr", "left_semi")
     items = xitemvenda.select("num_venda", *LOT_KEY).dropDuplicates()
     lots = xsubunidade.select(*LOT_KEY, "area").dropDuplicates().filter(F.col("area") > 0)
     bought = (
