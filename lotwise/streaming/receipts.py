@@ -1,20 +1,25 @@
 """Running totals maintained from extracts read as a stream.
 
-Both jobs read new extract files as they arrive, apply the same row rules as
-the batch landing, drop rows whose key was already seen (the key state lives
-in the streaming state store, so a repeat is dropped however late it comes),
-and keep an aggregate per key in update mode.
-
-Each micro-batch writes the aggregate rows it changed into its own folder
-``batch=<id>`` of the output table, replacing that folder if the batch is
-replayed after a failure; together with the checkpoint this makes the output
-exactly-once.  ``current_totals`` reads the latest row of every key.
+Both jobs read new extract files as they arrive and apply the same row rules
+as the batch landing.  Rows whose key was already seen are dropped by a
+streaming deduplication whose key state lives in the state store, so a repeat
+is dropped however late it arrives.
+
+Each micro-batch is then processed as an ordinary batch job: settlements are
+valued with the skew-safe cash-line join, and the batch's contribution to
+every total (counts, sums, latest date - all mergeable) is written to its own
+folder ``batch=<id>``.  A replayed batch rewrites the same folder, and the
+checkpoint commits the deduplication state only after the folder is written,
+so nothing is counted twice.  ``current_totals`` merges the contributions of
+all batches with a partial aggregation.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Mapping
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,11 +27,14 @@ from pyspark.sql.streaming import StreamingQuery
 from lotwise.config import DEFAULT, Settings
 from lotwise.functions.columns import money
 from lotwise.plans.extract import cash_line_rows, settlement_rows
-from lotwise.plans.ledger import join_cash_lines, value_settlements
+from lotwise.plans.ledger import settlement_values
 from lotwise.schemas import LANDED, raw_schema
 
 BATCH = "batch"
 
+ENTRY_TOTALS = {"settlements": "sum", "received": "sum", "last_data_baixa": "max"}
+DAY_TOTALS = {"lines": "sum", "inflow": "sum", "outflow": "sum", "net": "sum"}
+
 
 def read_stream(spark: SparkSession, source: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A raw extract as a stream: ``source`` is a folder of Parquet files or a glob.
@@ -41,39 +49,31 @@ def read_stream(spark: SparkSession, source: str, table: str, max_files_per_trig
     return reader.parquet(source)
 
 
-def _versioned_sink(output_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(output_dir, f"{BATCH}={batch_id}"))
+def new_settlements(stream: DataFrame) -> DataFrame:
+    """Landed settlement rows of a raw settlement stream, each key once."""
+    return settlement_rows(stream).dropDuplicates(list(LANDED["flanbaixa"].key))
 
-    return write
 
+def new_cleared_lines(stream: DataFrame) -> DataFrame:
+    """Landed cleared cash lines of a raw cash-statement stream, each key once."""
+    rows = cash_line_rows(stream.filter(F.col("compensado") == 1))
+    return rows.dropDuplicates(list(LANDED["fxcx"].key))
 
-def current_totals(spark: SparkSession, output_dir: str, keys: list[str]) -> DataFrame:
-    """The latest aggregate row of every key across all written micro-batches."""
-    df = spark.read.parquet(output_dir)
-    values = [c for c in df.columns if c not in keys and c != BATCH]
-    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_row"))
-    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
-
-
-def receipts_by_entry_stream(
-    settlements: DataFrame, cash_lines: DataFrame, settings: Settings = DEFAULT
-) -> DataFrame:
-    """Streaming aggregate: settlement count, received amount and last date per ledger entry."""
-    rows = settlement_rows(settlements).dropDuplicates(list(LANDED["flanbaixa"].key))
-    valued = value_settlements(join_cash_lines(rows, cash_lines), settings)
-    return valued.groupBy("codcoligada", "idlan").agg(
+
+def entry_contributions(settlements: DataFrame, cash_lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """What a set of new settlements adds to each ledger entry's totals."""
+    values = settlement_values(settlements, cash_lines, settings)
+    return values.groupBy("codcoligada", "idlan").agg(
         F.count(F.lit(1)).alias("settlements"),
         money(F.sum("valor")).alias("received"),
         F.max("data_baixa").alias("last_data_baixa"),
     )
 
 
-def cleared_cash_by_day_stream(lines: DataFrame) -> DataFrame:
-    """Streaming aggregate: cleared lines, inflow, outflow and net per company and clearing day."""
-    rows = cash_line_rows(lines.filter(F.col("compensado") == 1)).dropDuplicates(list(LANDED["fxcx"].key))
+def day_contributions(lines: DataFrame) -> DataFrame:
+    """What a set of new cleared lines adds to each company's daily cash."""
     v = F.col("valor")
-    return rows.groupBy("codcoligada", F.col("datacompensacao").alias("day")).agg(
+    return lines.groupBy("codcoligada", F.col("datacompensacao").alias("day")).agg(
         F.count(F.lit(1)).alias("lines"),
         money(F.coalesce(F.sum(F.when(v > 0, v)), F.lit(0))).alias("inflow"),
         money(F.coalesce(F.sum(F.when(v < 0, v)), F.lit(0))).alias("outflow"),
@@ -81,12 +81,32 @@ def cleared_cash_by_day_stream(lines: DataFrame) -> DataFrame:
     )
 
 
-def start(aggregate: DataFrame, checkpoint_dir: str, output_dir: str, available_now: bool = True) -> StreamingQuery:
-    """Run a streaming aggregate into a versioned output table."""
-    writer = (
-        aggregate.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_versioned_sink(output_dir))
-    )
+def start(
+    new_rows: DataFrame,
+    contributions: Callable[[DataFrame], DataFrame],
+    checkpoint_dir: str,
+    output_dir: str,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Run a deduplicated stream, writing each micro-batch's contributions to its own folder."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            contributions(batch).write.mode("overwrite").parquet(os.path.join(output_dir, f"{BATCH}={batch_id}"))
+        finally:
+            batch.unpersist()
+
+    writer = new_rows.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def current_totals(spark: SparkSession, output_dir: str, keys: list[str], merge: Mapping[str, str]) -> DataFrame:
+    """Totals per key merged from the contributions of every written micro-batch."""
+    df = spark.read.parquet(output_dir)
+    aggs = []
+    for col, how in merge.items():
+        agg = F.sum(col) if how == "sum" else F.max(col)
+        aggs.append((money(agg) if dict(df.dtypes)[col].startswith("decimal") else agg).alias(col))
+    return df.groupBy(*keys).agg(*aggs)

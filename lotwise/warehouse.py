@@ -446,12 +446,17 @@ def settlement_receipts_stream(spark: SparkSession, base_dir: str, as_of=None) -
     from lotwise.streaming import receipts
 
     settings = DEFAULT.with_as_of(as_of)
-    tables = LandedTables(spark, base_dir, settings)
+    lines = LandedTables(spark, base_dir, settings).landed("fxcx")
     run = new_run_dir(spark, "settlement-receipts")
     stream = receipts.read_stream(spark, _stream_source(base_dir, "flanbaixa"), "flanbaixa")
-    agg = receipts.receipts_by_entry_stream(stream, tables.landed("fxcx"), settings)
-    receipts.start(agg, os.path.join(run, "checkpoint"), os.path.join(run, "output")).awaitTermination()
-    return receipts.current_totals(spark, os.path.join(run, "output"), ["codcoligada", "idlan"])
+    query = receipts.start(
+        receipts.new_settlements(stream),
+        lambda batch: receipts.entry_contributions(batch, lines, settings),
+        os.path.join(run, "checkpoint"),
+        os.path.join(run, "output"),
+    )
+    query.awaitTermination()
+    return receipts.current_totals(spark, os.path.join(run, "output"), ["codcoligada", "idlan"], receipts.ENTRY_TOTALS)
 
 
 def cleared_cash_daily_stream(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
@@ -461,9 +466,14 @@ def cleared_cash_daily_stream(spark: SparkSession, base_dir: str, as_of=None) ->
 
     run = new_run_dir(spark, "cleared-cash")
     stream = receipts.read_stream(spark, _stream_source(base_dir, "fxcx"), "fxcx")
-    agg = receipts.cleared_cash_by_day_stream(stream)
-    receipts.start(agg, os.path.join(run, "checkpoint"), os.path.join(run, "output")).awaitTermination()
-    return receipts.current_totals(spark, os.path.join(run, "output"), ["codcoligada", "day"])
+    query = receipts.start(
+        receipts.new_cleared_lines(stream),
+        receipts.day_contributions,
+        os.path.join(run, "checkpoint"),
+        os.path.join(run, "output"),
+    )
+    query.awaitTermination()
+    return receipts.current_totals(spark, os.path.join(run, "output"), ["codcoligada", "day"], receipts.DAY_TOTALS)
 
 
 def nightly_extract(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:

@@ -25,11 +25,13 @@ def _split(src: str, folder: str, parts: int) -> list[str]:
     return paths
 
 
-def _run(spark, source, agg_builder, keys, ckpt, out):
-    stream = receipts.read_stream(spark, source, agg_builder[0])
-    query = receipts.start(agg_builder[1](stream), ckpt, out)
+def _run(spark, source, lines, ckpt, out):
+    stream = receipts.read_stream(spark, source, "flanbaixa")
+    query = receipts.start(
+        receipts.new_settlements(stream), lambda b: receipts.entry_contributions(b, lines), ckpt, out
+    )
     query.awaitTermination()
-    return receipts.current_totals(spark, out, keys)
+    return receipts.current_totals(spark, out, ["codcoligada", "idlan"], receipts.ENTRY_TOTALS)
 
 
 def test_settlement_receipts_restart(spark):
@@ -40,19 +42,18 @@ def test_settlement_receipts_restart(spark):
     os.makedirs(staged)
     parts = _split(os.path.join(base, "flanbaixa.parquet"), staged, 4)
     lines = LandedTables(spark, base).landed("fxcx")
-    builder = ("flanbaixa", lambda s: receipts.receipts_by_entry_stream(s, lines))
     ckpt, out = os.path.join(work, "ckpt"), os.path.join(work, "out")
     keys = ["codcoligada", "idlan"]
 
     for p in parts[:2]:
         os.link(p, os.path.join(incoming, os.path.basename(p)))
-    first = _run(spark, incoming, builder, keys, ckpt, out).count()
+    first = _run(spark, incoming, lines, ckpt, out).count()
     assert first > 0
     # The rest arrives later, with a repeated copy of an early file.
     for p in parts[2:]:
         os.link(p, os.path.join(incoming, os.path.basename(p)))
     os.link(parts[0], os.path.join(incoming, "repeat-part-0.parquet"))
-    final = _run(spark, incoming, builder, keys, ckpt, out)
+    final = _run(spark, incoming, lines, ckpt, out)
 
     values = warehouse.settlement_values(spark, base)
     batch = values.groupBy(*keys).agg(
