@@ -16,11 +16,14 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", app: str = "lotwise", partitions: int = 8) -> SparkSession:
-    """A session with the settings the library is tuned for."""
+def build_session(
+    master: str = "local[*]", app: str = "lotwise", partitions: int = 8, driver_memory: str = "8g"
+) -> SparkSession:
+    """A local session with the settings the library is tuned for (tests, local runs)."""
     return (
         SparkSession.builder.master(master)
         .appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
