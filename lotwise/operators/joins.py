@@ -9,9 +9,10 @@ sellers - that task receives a large share of the whole table.
 the key columns only (a pruned scan when ``hot_source`` is given) and brings
 at most ``max_hot_keys`` of them to the driver - a bounded list.  Without hot
 keys it is a plain equi-join.  Otherwise each hot key's left rows are spread
-over ``buckets`` salts by a deterministic hash of the row, and only the
-matching right rows are copied once per salt; the hot-key list is the only
-thing broadcast.  Keys beyond the cap still join correctly through the
+over as many salts as it needs to give every task about ``rows_per_bucket``
+rows (capped at ``max_buckets``), by a deterministic hash of the row, and only
+the matching right rows are copied once per salt; the hot-key list is the
+only thing broadcast.  Keys beyond the cap still join correctly through the
 ordinary path, where adaptive execution splits any remaining skewed partition.
 """
 
@@ -21,32 +22,36 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 SALT = "_salt"
-HOT = "_hot"
+BUCKETS = "_buckets"
 
-DEFAULT_HOT_ROWS = 200_000
-DEFAULT_BUCKETS = 64
+DEFAULT_ROWS_PER_BUCKET = 1_000_000
+DEFAULT_MAX_BUCKETS = 4_096
 DEFAULT_MAX_HOT_KEYS = 1_000
 
 
 def hot_keys(
     df: DataFrame,
     keys: Sequence[str],
-    hot_rows: int = DEFAULT_HOT_ROWS,
+    hot_rows: int = DEFAULT_ROWS_PER_BUCKET,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
 ) -> list[tuple]:
-    """Keys holding at least ``hot_rows`` rows, the largest ``max_hot_keys`` of them."""
+    """Keys holding more than ``hot_rows`` rows, the largest ``max_hot_keys`` of them.
+
+    Each returned tuple is the key values followed by the key's row count.
+    """
     rows = (
         df.select(*keys)
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_rows"))
-        .filter(F.col("_rows") >= hot_rows)
+        .filter(F.col("_rows") > hot_rows)
         .orderBy(F.col("_rows").desc())
         .limit(max_hot_keys)
         .collect()
     )
-    return [tuple(r[k] for k in keys) for r in rows]
+    return [tuple(r[k] for k in keys) + (r["_rows"],) for r in rows]
 
 
 def salted_lookup_join(
@@ -55,8 +60,8 @@ def salted_lookup_join(
     left_on: Sequence[str],
     right_on: Sequence[str],
     how: str = "left",
-    hot_rows: int = DEFAULT_HOT_ROWS,
-    buckets: int = DEFAULT_BUCKETS,
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    max_buckets: int = DEFAULT_MAX_BUCKETS,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
     hot_source: DataFrame | None = None,
 ) -> DataFrame:
@@ -70,7 +75,7 @@ def salted_lookup_join(
     if how not in ("left", "inner"):
         raise ValueError(f"unsupported join type {how!r}")
     right_cols = [c for c in right.columns if c not in right_on]
-    hot = hot_keys(hot_source if hot_source is not None else left, left_on, hot_rows, max_hot_keys)
+    hot = hot_keys(hot_source if hot_source is not None else left, left_on, rows_per_bucket, max_hot_keys)
     if not hot:
         joined = left.join(
             right.select(*[F.col(r).alias(l) for l, r in zip(left_on, right_on)], *right_cols), list(left_on), how
@@ -78,23 +83,24 @@ def salted_lookup_join(
         return joined.select(*left.columns, *right_cols)
 
     key_schema = left.select(*left_on).schema
-    hot_df = left.sparkSession.createDataFrame(hot, key_schema).withColumn(HOT, F.lit(True))
+    spread = [k[:-1] + (int(min(max_buckets, -(-k[-1] // rows_per_bucket))),) for k in hot]
+    hot_df = left.sparkSession.createDataFrame(spread, key_schema.add(BUCKETS, IntegerType()))
     row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
     salted_left = (
         left.join(F.broadcast(hot_df), list(left_on), "left")
-        .withColumn(SALT, F.when(F.col(HOT), F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0)))
-        .drop(HOT)
+        .withColumn(SALT, F.coalesce(F.pmod(row_hash, F.col(BUCKETS)), F.lit(0)).cast("int"))
+        .drop(BUCKETS)
     )
-    hot_right = hot_df.select(*[F.col(l).alias(r) for l, r in zip(left_on, right_on)], HOT)
+    hot_right = hot_df.select(*[F.col(l).alias(r) for l, r in zip(left_on, right_on)], BUCKETS)
     salted_right = (
         right.join(F.broadcast(hot_right), list(right_on), "left")
         .withColumn(
             SALT,
             F.explode(
-                F.when(F.col(HOT), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+                F.when(F.col(BUCKETS).isNotNull(), F.sequence(F.lit(0), F.col(BUCKETS) - 1)).otherwise(F.array(F.lit(0)))
             ),
         )
-        .drop(HOT)
+        .drop(BUCKETS)
     )
     cond = [salted_left[l] == salted_right[r] for l, r in zip(left_on, right_on)]
     cond.append(salted_left[SALT] == salted_right[SALT])

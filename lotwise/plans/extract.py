@@ -98,11 +98,15 @@ def extract_sale_items(xitemvenda: DataFrame, settings: Settings = DEFAULT) -> D
     return distinct_by_key(df.select(_columns_of("xitemvenda")), "xitemvenda")
 
 
+def seller_rows(xvendedor: DataFrame) -> DataFrame:
+    """Row rules of the seller landing, without removing repeats."""
+    df = fill_defaults(xvendedor, {"codcolcfo": 0})
+    return df.withColumn("codcfo", blank_to_null(F.col("codcfo"))).select(_columns_of("xvendedor"))
+
+
 def extract_sellers(xvendedor: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Sellers per sale; missing party company 0, empty party code NULL."""
-    df = fill_defaults(xvendedor, {"codcolcfo": 0})
-    df = df.withColumn("codcfo", blank_to_null(F.col("codcfo")))
-    return distinct_by_key(df.select(_columns_of("xvendedor")), "xvendedor")
+    return distinct_by_key(seller_rows(xvendedor), "xvendedor")
 
 
 def extract_interest_rules(xregracomponentevenda: DataFrame, settings: Settings = DEFAULT) -> DataFrame:

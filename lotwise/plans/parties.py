@@ -15,8 +15,14 @@ UNKNOWN_PARTY = "00000000"
 UNDEFINED = "Não Definido"
 
 
-def _credited(sellers: DataFrame, parties: DataFrame, groups: tuple[str, ...]) -> DataFrame:
-    """Sellers whose party exists and has one of the role codes ``groups``."""
+def _credited(
+    sellers: DataFrame, parties: DataFrame, groups: tuple[str, ...], hot_source: DataFrame | None = None
+) -> DataFrame:
+    """Sellers whose party exists and has one of the role codes ``groups``.
+
+    ``hot_source`` (with ``codcolcfo`` and ``codcfo``) is where party
+    frequencies are counted, for instance the sellers before repeats are removed.
+    """
     role = parties.filter(F.col("grpven").isin(*groups)).select(
         F.col("codcoligada").alias("codcolcfo"), "codcfo", "grpven"
     )
@@ -28,18 +34,23 @@ def _credited(sellers: DataFrame, parties: DataFrame, groups: tuple[str, ...]) -
         ["codcolcfo", "codcfo"],
         ["codcolcfo", "codcfo"],
         how="inner",
+        hot_source=None if hot_source is None else hot_source.select("codcolcfo", "codcfo"),
     )
 
 
-def sale_broker(sellers: DataFrame, parties: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def sale_broker(
+    sellers: DataFrame, parties: DataFrame, settings: Settings = DEFAULT, hot_source: DataFrame | None = None
+) -> DataFrame:
     """The broker credited with each sale: its highest seller id among brokers."""
-    df = _credited(sellers, parties, settings.broker_groups)
+    df = _credited(sellers, parties, settings.broker_groups, hot_source)
     return latest_per_group(df, SALE, "idvendedor", ["codcfo", "grpven"])
 
 
-def sale_manager(sellers: DataFrame, parties: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def sale_manager(
+    sellers: DataFrame, parties: DataFrame, settings: Settings = DEFAULT, hot_source: DataFrame | None = None
+) -> DataFrame:
     """The manager credited with each sale, never the sales director."""
-    df = _credited(sellers, parties, settings.manager_groups).filter(
+    df = _credited(sellers, parties, settings.manager_groups, hot_source).filter(
         F.col("codcfo") != F.lit(settings.sales_director)
     )
     return latest_per_group(df, SALE, "idvendedor", ["codcfo", "grpven"])

@@ -44,6 +44,8 @@ class LandedTables:
         """
         if name == "flanbaixa":
             return extract.settlement_rows(self.raw(name))
+        if name == "xvendedor":
+            return extract.seller_rows(self.raw(name))
         return self.raw(name)
 
     def all_cash_lines(self) -> DataFrame:

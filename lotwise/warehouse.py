@@ -115,11 +115,15 @@ class Warehouse:
     # parties
     @cached_property
     def sale_broker(self) -> DataFrame:
-        return parties.sale_broker(self.landed("xvendedor"), self.landed("fcfo"), self.settings)
+        return parties.sale_broker(
+            self.landed("xvendedor"), self.landed("fcfo"), self.settings, self.tables.counting_rows("xvendedor")
+        )
 
     @cached_property
     def sale_manager(self) -> DataFrame:
-        return parties.sale_manager(self.landed("xvendedor"), self.landed("fcfo"), self.settings)
+        return parties.sale_manager(
+            self.landed("xvendedor"), self.landed("fcfo"), self.settings, self.tables.counting_rows("xvendedor")
+        )
 
     @cached_property
     def brokers(self) -> DataFrame:

@@ -21,7 +21,8 @@ def test_salted_join_equals_plain_join(spark, how):
     right = [(k, f"v{k}") for k in range(0, 30)]
     ldf = spark.createDataFrame(left, "id long, k int, x double")
     rdf = spark.createDataFrame(right, "k int, label string")
-    salted = salted_lookup_join(ldf, rdf, ["k"], ["k"], how=how, hot_rows=100, buckets=8)
+    salted = salted_lookup_join(ldf, rdf, ["k"], ["k"], how=how, rows_per_bucket=100)
+    assert "_salt" in salted._jdf.queryExecution().optimizedPlan().toString()
     plain = ldf.join(rdf, "k", how).select("id", "k", "x", "label")
     assert sorted(salted.select("id", "k", "x", "label").collect()) == sorted(plain.collect())
 
