@@ -33,6 +33,23 @@ def distinct_by_key(df: DataFrame, table: str) -> DataFrame:
     return df.dropDuplicates()
 
 
+def distinct_on_key(df: DataFrame, key: list[str]) -> DataFrame:
+    """Drop exact repeats and leave the rows hash-partitioned by ``key``.
+
+    The rows of each key are gathered as a set, which Spark builds partially
+    on each input partition, so copies still collapse before the shuffle; the
+    one shuffle then also clusters the table for joins on ``key``.  Use it
+    only on a table's primary key, where a key holds one distinct row (more
+    only if the extract breaks its key, which validation reports), so every
+    set stays tiny.
+    """
+    others = [c for c in df.columns if c not in key]
+    rows = df.groupBy(*key).agg(F.collect_set(F.struct(*others)).alias("_rows"))
+    return rows.select(*key, F.explode("_rows").alias("_row")).select(
+        *[F.col(c) if c in key else F.col(f"_row.{c}").alias(c) for c in df.columns]
+    )
+
+
 def _columns_of(table: str, drop: tuple[str, ...] = ()) -> list[str]:
     return [item.split(" ")[0] for item in RAW_DDL[table].split(", ") if item.split(" ")[0] not in drop]
 
@@ -136,7 +153,7 @@ def extract_ledger(flan: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     df = flan.filter(F.col("statuslan") != 2)
     df = fill_sentinel_dates(df, ("datavencimento",))
     df = fill_defaults(df, {"baixapendente": 0})
-    return distinct_by_key(df.select(_columns_of("flan")), "flan")
+    return distinct_on_key(df.select(_columns_of("flan")), ["codcoligada", "idlan"])
 
 
 def extract_ledger_components(
@@ -170,7 +187,7 @@ def cash_line_rows(fxcx: DataFrame) -> DataFrame:
 
 def cash_lines_all(fxcx: DataFrame) -> DataFrame:
     """Every cash line, cleared or not, with missing dates as 1900-01-01."""
-    return distinct_by_key(cash_line_rows(fxcx), "fxcx")
+    return distinct_on_key(cash_line_rows(fxcx), ["codcoligada", "idxcx"])
 
 
 def extract_cash_lines(fxcx: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
