@@ -95,7 +95,9 @@ def extract_sales(xvenda: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     df = with_columns(xvenda, ("num_cont", "cod_pess_empr", "cod_sit_venda", "cod_mod_venda"), zero_to_null)
     df = with_columns(df, ("codcfo", "tipven"), clean_text)
     cols = _columns_of("xvenda", drop=("codcolcfo", "valor_venda"))
-    return distinct_by_key(df.select(cols), "xvenda")
+    # The sale number is the key; grouping by company and sale number is the
+    # same grouping and leaves the sales clustered the way sale-level joins need.
+    return distinct_on_key(df.select(cols), ["codcoligada", "num_venda"])
 
 
 def extract_sale_items(xitemvenda: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
