@@ -73,27 +73,27 @@ def _vectors(features: DataFrame) -> DataFrame:
     )
 
 
+def _fit(vectors: DataFrame, k: int, seed: int, settings: Settings) -> tuple[KMeansModel, float]:
+    km = KMeans(
+        k=k,
+        seed=seed,
+        maxIter=settings.kmeans_max_iter,
+        tol=settings.kmeans_tol,
+        initMode="k-means||",
+        featuresCol="features",
+        predictionCol="_cluster",
+    )
+    model = km.fit(vectors)
+    return model, model.summary.trainingCost
+
+
 def fit_best_kmeans(
     vectors: DataFrame, k: int, settings: Settings = DEFAULT, restarts: int | None = None
 ) -> tuple[KMeansModel, float]:
     """Fit ``restarts`` seeded k-means runs concurrently and keep the lowest cost."""
     restarts = restarts or settings.kmeans_restarts
-
-    def fit(i: int) -> tuple[KMeansModel, float]:
-        km = KMeans(
-            k=k,
-            seed=settings.kmeans_seed + i,
-            maxIter=settings.kmeans_max_iter,
-            tol=settings.kmeans_tol,
-            initMode="k-means||",
-            featuresCol="features",
-            predictionCol="_cluster",
-        )
-        model = km.fit(vectors)
-        return model, model.summary.trainingCost
-
     with ThreadPoolExecutor(max_workers=min(restarts, 4)) as pool:
-        fits = list(pool.map(fit, range(restarts)))
+        fits = list(pool.map(lambda i: _fit(vectors, k, settings.kmeans_seed + i, settings), range(restarts)))
     return min(fits, key=lambda mc: mc[1])
 
 

@@ -26,3 +26,20 @@ def test_query_matches_reference_sql(spark, name, folder):
     cols, expected = duck_rows(base, STATEMENTS[name])
     assert df.columns == cols
     assert canon_rows(got) == canon_rows(expected), diff(got, expected)
+
+
+DATE_SENSITIVE = ["settlement_values", "receivables", "sale_balances", "sales", "overdue_by_development",
+                  "receivables_aging", "managers", "fact_sales"]
+
+
+@pytest.mark.parametrize("name", DATE_SENSITIVE)
+def test_other_reporting_date(spark, name):
+    import datetime as dt
+
+    from lotwise.config import Settings
+
+    as_of = dt.date(2019, 6, 30)
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    got = getattr(warehouse, name)(spark, base, as_of).collect()
+    cols, expected = duck_rows(base, oracles.statements(Settings(as_of=as_of))[name])
+    assert canon_rows(got) == canon_rows(expected), diff(got, expected)
