@@ -95,6 +95,9 @@ class Settings:
     development_code_range: tuple[int, int] = (1, 34)
     development_code_exceptions: tuple[int, ...] = (17, 21, 24)
     development_names: dict[int, str] = field(default_factory=lambda: dict(DEVELOPMENT_NAMES))
+    # Skew handling: a join key with more rows than this is spread over salts
+    # of about this many rows each.
+    hot_rows_per_bucket: int = 1_000_000
     # Salt of the name masking; change it to draw a different set of names.
     mask_salt: str = "lotwise"
     # Longest lot description kept on landing.

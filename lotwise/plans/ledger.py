@@ -48,6 +48,7 @@ def settlement_values(
     """
     joined = salted_lookup_join(
         settlements, _line_columns(cash_lines), ["codcolxcx", "idxcx"], ["codcolxcx", "idxcx"],
+        rows_per_bucket=settings.hot_rows_per_bucket,
         hot_source=hot_source,
     )
     return value_settlements(joined, settings)

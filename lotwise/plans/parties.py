@@ -16,7 +16,11 @@ UNDEFINED = "Não Definido"
 
 
 def _credited(
-    sellers: DataFrame, parties: DataFrame, groups: tuple[str, ...], hot_source: DataFrame | None = None
+    sellers: DataFrame,
+    parties: DataFrame,
+    groups: tuple[str, ...],
+    hot_source: DataFrame | None = None,
+    rows_per_bucket: int = DEFAULT.hot_rows_per_bucket,
 ) -> DataFrame:
     """Sellers whose party exists and has one of the role codes ``groups``.
 
@@ -34,6 +38,7 @@ def _credited(
         ["codcolcfo", "codcfo"],
         ["codcolcfo", "codcfo"],
         how="inner",
+        rows_per_bucket=rows_per_bucket,
         hot_source=None if hot_source is None else hot_source.select("codcolcfo", "codcfo"),
     )
 
@@ -42,7 +47,7 @@ def sale_broker(
     sellers: DataFrame, parties: DataFrame, settings: Settings = DEFAULT, hot_source: DataFrame | None = None
 ) -> DataFrame:
     """The broker credited with each sale: its highest seller id among brokers."""
-    df = _credited(sellers, parties, settings.broker_groups, hot_source)
+    df = _credited(sellers, parties, settings.broker_groups, hot_source, settings.hot_rows_per_bucket)
     return latest_per_group(df, SALE, "idvendedor", ["codcfo", "grpven"])
 
 
@@ -50,7 +55,7 @@ def sale_manager(
     sellers: DataFrame, parties: DataFrame, settings: Settings = DEFAULT, hot_source: DataFrame | None = None
 ) -> DataFrame:
     """The manager credited with each sale, never the sales director."""
-    df = _credited(sellers, parties, settings.manager_groups, hot_source).filter(
+    df = _credited(sellers, parties, settings.manager_groups, hot_source, settings.hot_rows_per_bucket).filter(
         F.col("codcfo") != F.lit(settings.sales_director)
     )
     return latest_per_group(df, SALE, "idvendedor", ["codcfo", "grpven"])

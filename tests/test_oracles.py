@@ -43,3 +43,18 @@ def test_other_reporting_date(spark, name):
     got = getattr(warehouse, name)(spark, base, as_of).collect()
     cols, expected = duck_rows(base, oracles.statements(Settings(as_of=as_of))[name])
     assert canon_rows(got) == canon_rows(expected), diff(got, expected)
+
+
+@pytest.mark.parametrize("name", ["settlement_values", "sale_broker", "sale_manager", "fact_sales"])
+def test_salted_joins_on_real_hot_keys(spark, name):
+    """A low threshold makes the placeholder cash line and busy sellers hot, so the salted path runs."""
+    from lotwise.config import Settings
+    from lotwise.warehouse import Warehouse
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    settings = Settings(hot_rows_per_bucket=50)
+    df = getattr(Warehouse.from_dir(spark, base, settings), name)
+    assert "_salt" in df._jdf.queryExecution().optimizedPlan().toString()
+    cols, expected = duck_rows(base, STATEMENTS[name])
+    got = df.collect()
+    assert canon_rows(got) == canon_rows(expected), diff(got, expected)
