@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,9 +48,15 @@ def nightly_extract(
     source = LandedTables(spark, raw_dir, settings)
     run = publish.new_run_name()
     run_dir = os.path.join(snapshot_root, run)
-    rows = {}
-    for name in tables:
-        rows[name] = publish.write_counted(source.landed(name), os.path.join(run_dir, name), mode="errorifexists")
+    names = list(tables)
+    plans = {name: source.landed(name) for name in names}
+
+    def land(name: str) -> int:
+        return publish.write_counted(plans[name], os.path.join(run_dir, name), mode="errorifexists")
+
+    # The tables are independent, so their writes run as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=min(4, len(names))) as pool:
+        rows = dict(zip(names, pool.map(land, names)))
     written = {name: spark.read.parquet(os.path.join(run_dir, name)) for name in rows}
     bad = land_validation(written).collect()
     if bad:
@@ -106,13 +113,25 @@ def build_warehouse(
         "dim_manager": lambda: parties.dim_manager(wh.managers),
         "fact_sales": lambda: wh.fact_sales,
     }
-    rows, failed = {}, {}
+    planned, failed = {}, {}
     for mart in MARTS:
         try:
-            df = builders[mart]()
-            rows[mart] = publish.publish_table(spark, os.path.join(marts_root, mart), df, key=df.columns[0])
+            planned[mart] = builders[mart]()
         except Exception as exc:  # a failed mart must not stop the others
             failed[mart] = exc
+
+    def write(mart: str):
+        df = planned[mart]
+        try:
+            return publish.publish_table(spark, os.path.join(marts_root, mart), df, key=df.columns[0]), None
+        except Exception as exc:  # a failed mart must not stop the others
+            return None, exc
+
+    # Marts are independent outputs, so they are written as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=max(1, min(4, len(planned)))) as pool:
+        results = dict(zip(planned, pool.map(write, planned)))
+    rows = {m: r for m, (r, e) in results.items() if e is None}
+    failed.update({m: e for m, (r, e) in results.items() if e is not None})
     if failed:
         raise BuildError("marts failed: " + ", ".join(f"{m} ({e.__class__.__name__}: {e})" for m, e in failed.items()))
     return spark.createDataFrame(sorted(rows.items()), "mart string, rows bigint")
