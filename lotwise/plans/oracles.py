@@ -431,6 +431,19 @@ def statements(s: Settings = DEFAULT) -> dict[str, str]:
                           WHEN d <= 180 THEN '091-180' WHEN d <= 365 THEN '181-365' ELSE '366+' END AS bucket
               FROM (SELECT *, DATE '{s.as_of}' - datavencimento AS d FROM rec WHERE valor_aberto <> 0))
             GROUP BY 1, 2"""),
+        "receipts_forecast": w(LEDGER + ["l_xvendaparcela", "si", "l_xvenda"], f"""
+            SELECT codcoligada, CAST(date_trunc('month', datavencimento) AS DATE) AS month, count(*) AS instalments,
+                   CAST(sum(valor_aberto) AS {MONEY}) AS valor_aberto,
+                   CAST(sum(CASE WHEN permuta = 'Não' THEN valor_aberto ELSE 0 END) AS {MONEY})
+                       AS valor_aberto_financeiro,
+                   CAST(sum(CASE WHEN permuta = 'Sim' THEN valor_aberto ELSE 0 END) AS {MONEY}) AS valor_aberto_permuta,
+                   CAST(sum(CASE WHEN datavencimento < DATE '{s.as_of}' THEN valor_aberto ELSE 0 END) AS {MONEY})
+                       AS valor_vencido,
+                   CAST(sum(CASE WHEN datavencimento < DATE '{s.as_of}' THEN 0 ELSE valor_aberto END) AS {MONEY})
+                       AS valor_a_vencer
+            FROM si WHERE statuslan <> 2 AND valor_aberto <> 0
+              AND EXISTS (SELECT 1 FROM l_xvenda v WHERE v.codcoligada = si.codcoligada AND v.num_venda = si.numvenda)
+            GROUP BY 1, 2"""),
         "payables_open_by_company": w(["l_flanbaixa", "l_fxcx", "sv", "l_flan", "recv", "pay"], f"""
             SELECT codcoligada, count(*) AS entries,
                    count(*) FILTER (WHERE va <> 0) AS open_entries, CAST(sum(valor) AS {MONEY}) AS valor,

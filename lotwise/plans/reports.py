@@ -47,6 +47,36 @@ def receivables_aging(receivable: DataFrame, as_of: dt.date) -> DataFrame:
     )
 
 
+def receipts_forecast(instalments: DataFrame, sales: DataFrame, as_of: dt.date) -> DataFrame:
+    """Money still expected per company and month of due date, from open sale instalments.
+
+    It takes the instalments the sale balances count (entry not cancelled,
+    sale landed), so a company's months add up to its sales' amount still to
+    receive and their ``valor_vencido`` (due strictly before ``as_of``) to
+    its overdue amount.  The 1900-01-01 placeholder due date keeps its own
+    month rather than being guessed.  All amounts are sums, so the few
+    (company, month) groups combine on each partition before the shuffle.
+    """
+    sale_keys = sales.select("codcoligada", F.col("num_venda").alias("numvenda"))
+    aberto = F.col("valor_aberto")
+    open_instalments = instalments.filter(
+        (F.col("statuslan") != 2) & aberto.isNotNull() & (aberto != 0)
+    ).join(sale_keys, ["codcoligada", "numvenda"], "left_semi")
+    overdue = F.col("datavencimento") < F.lit(as_of)
+
+    def total(cond: F.Column) -> F.Column:
+        return money(F.coalesce(F.sum(F.when(cond, aberto).otherwise(F.lit(0))), F.lit(0)))
+
+    return open_instalments.groupBy("codcoligada", month_start("datavencimento").alias("month")).agg(
+        F.count(F.lit(1)).alias("instalments"),
+        money(F.sum(aberto)).alias("valor_aberto"),
+        total(F.col("permuta") == "Não").alias("valor_aberto_financeiro"),
+        total(F.col("permuta") == "Sim").alias("valor_aberto_permuta"),
+        total(overdue).alias("valor_vencido"),
+        total(~overdue | F.col("datavencimento").isNull()).alias("valor_a_vencer"),
+    )
+
+
 def payables_open_by_company(payable: DataFrame) -> DataFrame:
     """Open payables per company: entries, open entries and amounts."""
     return payable.groupBy("codcoligada").agg(

@@ -241,6 +241,12 @@ def receivables_aging(spark: SparkSession, base_dir: str, as_of=None) -> DataFra
     return reports.receivables_aging(wh.receivables, wh.settings.as_of)
 
 
+def receipts_forecast(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Money still expected per company and month of due date."""
+    wh = _wh(spark, base_dir, as_of)
+    return reports.receipts_forecast(wh.sale_instalments, wh.landed("xvenda"), wh.settings.as_of)
+
+
 def cancellation_rate_by_development(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Share of sales cancelled per development and year of sale."""
     return sales_plans.cancellation_rate_by_development(_wh(spark, base_dir, as_of).landed("xvenda"))

@@ -34,6 +34,22 @@ def test_overdue_split_and_totals(spark, odd):
     assert by_dev == sales.agg(F.sum("valor_em_atraso")).first()[0]
 
 
+def test_receipts_forecast_adds_up_to_sale_balances(spark, odd):
+    months = warehouse.receipts_forecast(spark, odd).groupBy("codcoligada").agg(
+        F.sum("valor_aberto").alias("aberto"), F.sum("valor_vencido").alias("vencido"),
+        F.sum(F.col("valor_aberto") - F.col("valor_vencido") - F.col("valor_a_vencer")).alias("gap"),
+        F.sum(F.col("valor_aberto") - F.col("valor_aberto_financeiro") - F.col("valor_aberto_permuta")).alias("split"),
+    )
+    balances = warehouse.sale_balances(spark, odd).groupBy("codcoligada").agg(
+        F.sum("valor_a_receber").alias("aberto"), F.sum("valor_em_atraso").alias("vencido")
+    )
+    def nonzero(df):
+        return df.select("codcoligada", "aberto", "vencido").filter((F.col("aberto") != 0) | (F.col("vencido") != 0))
+
+    assert canon_rows(nonzero(months).collect()) == canon_rows(nonzero(balances).collect())
+    assert all(r["gap"] == 0 and r["split"] == 0 for r in months.collect())
+
+
 def test_monthly_receipts_total(spark, odd):
     total = warehouse.monthly_receipts(spark, odd).agg(F.sum("valor")).first()[0]
     assert total == warehouse.settlement_values(spark, odd).agg(F.sum("valor")).first()[0]
