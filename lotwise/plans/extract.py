@@ -199,3 +199,132 @@ def land(raw: dict[str, DataFrame], table: str, settings: Settings = DEFAULT) ->
     """Apply one table's landing rule to the raw tables."""
     rule, extra = EXTRACTS[table]
     return rule(raw[table], *[raw[t] for t in extra], settings=settings)
+
+
+# Reference SQL for DuckDB over the raw extracts (registered as views under their
+# names).  Placeholders in braces are filled from the settings; names such as
+# ``l_flan`` or ``sv`` are the statements above or in sibling modules, joined into
+# one statement by ``lotwise.plans.oracles``.
+
+# Developments as landed.
+LANDED_DEVELOPMENTS_SQL = """
+SELECT DISTINCT cod_pess_empr, codcoligada, {development_name} AS nome, {development_name} AS nomefantasia,
+       replace(nullif(cidade, ''), '''', ' ') AS cidade, nullif(uf, '') AS uf, nullif(cep, '') AS cep,
+       nullif(codmunicipio, '') AS codmunicipio
+FROM xempreendimento WHERE cod_pess_empr <> 0
+"""
+
+
+# Parties as landed; {masked_nome} and {masked_nomefantasia} stand for the masking expression.
+LANDED_PARTIES_SQL = """
+SELECT DISTINCT codcoligada, codcfo, {masked_nome} AS nome, {masked_nomefantasia} AS nomefantasia,
+       replace(nullif(bairro, ''), '''', ' ') AS bairro, replace(nullif(cidade, ''), '''', ' ') AS cidade, nullif(codetd, '') AS codetd,
+       nullif(cep, '') AS cep, nullif(codmunicipio, '') AS codmunicipio, dtnascimento,
+       replace(nullif(grpven, ''), '''', ' ') AS grpven, pessoafisoujur
+FROM fcfo
+"""
+
+
+# Lots as landed.
+LANDED_LOTS_SQL = """
+SELECT DISTINCT cod_pess_empr, num_unid, num_sub_unid,
+       replace(nullif(substr(descricao, 1, {lot_description_length}), ''), '''', ' ') AS descricao,
+       CAST(coalesce(area, 0) AS DECIMAL(15,4)) AS area, cod_sit_sub_unid,
+       replace(nullif(dsc_sit_sub_unid, ''), '''', ' ') AS dsc_sit_sub_unid, replace(nullif(cod_prefeitura, ''), '''', ' ') AS cod_prefeitura,
+       CAST(coalesce(codcoltabprecosubunid, 0) AS INTEGER) AS codcoltabprecosubunid,
+       CAST(coalesce(numtabprecosubunid, 0) AS INTEGER) AS numtabprecosubunid
+FROM xsubunidade WHERE cod_pess_empr <> 0
+"""
+
+
+# Sale contracts as landed.
+LANDED_SALES_SQL = """
+SELECT DISTINCT num_venda, codcoligada, nullif(num_cont, 0) AS num_cont,
+       nullif(cod_pess_empr, 0) AS cod_pess_empr, dat_venda, dat_cancela, dat_quit,
+       replace(nullif(codcfo, ''), '''', ' ') AS codcfo, nullif(cod_sit_venda, 0) AS cod_sit_venda,
+       replace(nullif(tipven, ''), '''', ' ') AS tipven, nullif(cod_mod_venda, 0) AS cod_mod_venda
+FROM xvenda
+"""
+
+
+# Sold lots as landed.
+LANDED_SALE_ITEMS_SQL = """
+SELECT DISTINCT num_venda, nullif(cod_pess_empr, 0) AS cod_pess_empr, nullif(num_unid, '') AS num_unid,
+       nullif(num_sub_unid, '') AS num_sub_unid, CAST(coalesce(vr_item, 0) AS DECIMAL(15,4)) AS vr_item,
+       CAST(coalesce(vr_desc, 0) AS DECIMAL(15,4)) AS vr_desc, CAST(coalesce(vr_acrescimo, 0) AS DECIMAL(15,4)) AS vr_acrescimo
+FROM xitemvenda
+"""
+
+
+# Sellers credited on each sale as landed.
+LANDED_SELLERS_SQL = """
+SELECT DISTINCT codcoligada, num_venda, idvendedor, CAST(coalesce(codcolcfo, 0) AS INTEGER) AS codcolcfo,
+       nullif(codcfo, '') AS codcfo
+FROM xvendedor
+"""
+
+
+# Interest rules as landed.
+LANDED_INTEREST_RULES_SQL = """
+SELECT DISTINCT num_venda, cod_compn, cod_grupo, CAST(coalesce(vr_tx_per, 0) AS DECIMAL(15,4)) AS vr_tx_per,
+       coalesce(data_base, DATE '1900-01-01') AS data_base, coalesce(dat_reaj_ind, DATE '1900-01-01') AS dat_reaj_ind,
+       CAST(coalesce(cod_grupo_ref, 0) AS INTEGER) AS cod_grupo_ref
+FROM xregracomponentevenda
+"""
+
+
+# Instalments whose ledger entry is live, as landed.
+LANDED_INSTALMENTS_SQL = """
+SELECT DISTINCT p.codcoligada, p.numvenda, p.codgrupo, p.numparc, p.codtipoparc, p.codcollan, p.idlan,
+       coalesce(p.numnotapromissoria, '') AS numnotapromissoria
+FROM xvendaparcela p
+WHERE EXISTS (SELECT 1 FROM flan f WHERE f.codcoligada = p.codcollan AND f.idlan = p.idlan
+              AND f.statuslan <> 2)
+"""
+
+
+# Ledger entries that are not cancelled, as landed.
+LANDED_LEDGER_SQL = """
+SELECT DISTINCT codcoligada, idlan, pagrec, statuslan, codaplicacao, codtdo,
+       coalesce(datavencimento, DATE '1900-01-01') AS datavencimento, valororiginal, valorjuros, valordesconto,
+       valoracrescimoacordo, valorjurosacordo, valorop1, valorop3,
+       CAST(coalesce(baixapendente, 0) AS INTEGER) AS baixapendente
+FROM flan WHERE statuslan <> 2
+"""
+
+
+# Positive components of live ledger entries, as landed.
+LANDED_LEDGER_COMPONENTS_SQL = """
+SELECT DISTINCT i.codcoligada, i.idcampo, i.idlan, i.codcompn, i.valor
+FROM flanintegracao i
+WHERE i.valor > 0 AND EXISTS (SELECT 1 FROM flan f WHERE f.codcoligada = i.codcoligada
+                              AND f.idlan = i.idlan AND f.statuslan <> 2)
+"""
+
+
+# Settlements that are not reversed, as landed.
+LANDED_SETTLEMENTS_SQL = """
+SELECT DISTINCT codcoligada, idlan, idbaixa, coalesce(databaixa, DATE '1900-01-01') AS databaixa,
+       CAST(coalesce(codcolxcx, 0) AS INTEGER) AS codcolxcx, CAST(coalesce(idxcx, 0) AS BIGINT) AS idxcx,
+       status, valorbaixa, valormulta, valorjuros, valordesconto, valorvinculado,
+       valornotacreditoadiantamento, valordevolucao, valornotacredito, valorperdafinanceira
+FROM flanbaixa WHERE status <> 1
+"""
+
+
+# Cleared cash statement lines as landed.
+LANDED_CASH_LINES_SQL = """
+SELECT DISTINCT codcoligada, idxcx, codcolcxa, codcxa, tipo, compensado, reconciliado, tipocustodia, valor,
+       coalesce(data, DATE '1900-01-01') AS data, coalesce(datacompensacao, DATE '1900-01-01') AS datacompensacao,
+       coalesce(datavencimento, DATE '1900-01-01') AS datavencimento
+FROM fxcx WHERE compensado = 1
+"""
+
+
+# Every cash statement line, cleared or not, with sentinel dates.
+ALL_CASH_LINES_SQL = """
+SELECT DISTINCT codcoligada, idxcx, codcolcxa, codcxa, tipo, compensado, reconciliado, tipocustodia, valor,
+       coalesce(data, DATE '1900-01-01') AS data, coalesce(datacompensacao, DATE '1900-01-01') AS datacompensacao,
+       coalesce(datavencimento, DATE '1900-01-01') AS datavencimento
+FROM fxcx
+"""

@@ -322,3 +322,156 @@ def sale_balances(
         F.coalesce(F.col("parcelas_fixas"), F.lit("Sim")).alias("parcelas_fixas"),
         money(F.coalesce(F.col("juros_fixos"), F.lit(0))).alias("juros_fixos"),
     )
+
+
+# Reference SQL for DuckDB over the raw extracts (registered as views under their
+# names).  Placeholders in braces are filled from the settings; names such as
+# ``l_flan`` or ``sv`` are the statements above or in sibling modules, joined into
+# one statement by ``lotwise.plans.oracles``.
+
+# Recognised receipt and effective date of each landed settlement against {cash_lines}.
+SETTLEMENT_VALUES_SQL = """
+SELECT b.codcoligada, b.idlan, b.idbaixa,
+       CASE WHEN x.idxcx IS NOT NULL THEN x.datacompensacao ELSE b.databaixa END AS data_baixa,
+       CAST(
+         CASE WHEN x.compensado = 1 AND x.tipocustodia = 0 AND NOT (coalesce(x.codcxa, '') IN ({special_cash_accounts})) THEN (b.valorbaixa - (b.valormulta + b.valorjuros - b.valordesconto)) ELSE 0 END
+       + CASE WHEN x.compensado = 0 AND x.tipocustodia = 0 AND NOT (coalesce(x.codcxa, '') IN ({special_cash_accounts}))
+                   AND x.data < DATE '{uncleared_cutoff}' THEN (b.valorbaixa - (b.valormulta + b.valorjuros - b.valordesconto)) ELSE 0 END
+       + CASE WHEN x.tipocustodia = 0 AND (coalesce(x.codcxa, '') IN ({special_cash_accounts})) THEN (b.valorbaixa - (b.valormulta + b.valorjuros - b.valordesconto)) ELSE 0 END
+       + CASE WHEN x.compensado = 1 AND x.tipocustodia <> 0 AND x.datavencimento <= DATE '{as_of}'
+              THEN (b.valorbaixa - (b.valormulta + b.valorjuros - b.valordesconto)) ELSE 0 END
+       + CASE WHEN b.valorvinculado > 0
+              THEN b.valorvinculado - CASE WHEN b.valorbaixa > 0 THEN 0 ELSE (b.valormulta + b.valorjuros - b.valordesconto) END ELSE 0 END
+       + CASE WHEN b.valornotacreditoadiantamento > 0 OR b.valordevolucao > 0 OR b.valornotacredito > 0
+              THEN b.valornotacreditoadiantamento + b.valordevolucao + b.valornotacredito ELSE 0 END
+       + CASE WHEN b.valorperdafinanceira > 0 OR (b.valordesconto > 0 AND b.valorbaixa = 0)
+              THEN b.valorperdafinanceira - (b.valormulta + b.valorjuros - b.valordesconto) ELSE 0 END
+       AS DECIMAL(38,4)) AS valor
+FROM l_flanbaixa b LEFT JOIN {cash_lines} x ON b.codcolxcx = x.codcoligada AND b.idxcx = x.idxcx
+"""
+
+
+# Component total and barter flag per ledger entry.
+COMPONENTS_BY_ENTRY_SQL = """
+SELECT codcoligada, idlan, sum(valor) AS c, bool_or(codcompn IN ({barter_components})) AS barter
+FROM l_flanintegracao GROUP BY codcoligada, idlan
+"""
+
+
+# Recognised receipts per ledger entry (from sv).
+RECEIVED_BY_ENTRY_SQL = """
+SELECT codcoligada, idlan, sum(valor) AS r FROM sv GROUP BY codcoligada, idlan
+"""
+
+
+# Amount due and received per receivable entry.
+RECEIVABLE_AMOUNTS_SQL = """
+SELECT f.codcoligada, f.idlan, f.statuslan, f.codaplicacao, f.codtdo, f.datavencimento, f.baixapendente,
+       CASE WHEN coalesce(comp.barter, false) THEN 'Sim' ELSE 'Não' END AS permuta,
+       CAST(CASE
+         WHEN coalesce(f.codtdo, '') NOT IN ('9999', '0102') AND coalesce(f.codaplicacao, '') = 'X' AND coalesce(comp.c, 0) > 0
+           THEN round(abs(f.valorop1) + abs(f.valorop3) + coalesce(comp.c, 0), 2)
+         WHEN coalesce(f.codtdo, '') = '0102' AND coalesce(f.codaplicacao, '') = 'X' AND coalesce(comp.c, 0) > 0 THEN round(f.valororiginal + coalesce(comp.c, 0), 2)
+         WHEN coalesce(f.codtdo, '') <> '9999' THEN (f.valororiginal + abs(f.valorop1) + f.valoracrescimoacordo + f.valorjurosacordo)
+         ELSE (f.valororiginal + abs(f.valorop1) + f.valoracrescimoacordo + f.valorjurosacordo) + f.valorjuros END AS DECIMAL(38,4)) AS valor,
+       CAST(coalesce(recv.r, 0) AS DECIMAL(38,4)) AS valor_recebido
+FROM l_flan f LEFT JOIN comp USING (codcoligada, idlan) LEFT JOIN recv USING (codcoligada, idlan)
+WHERE f.pagrec = 1
+"""
+
+
+# Receivables with the amount still open.
+RECEIVABLES_SQL = """
+SELECT codcoligada, idlan, statuslan, codaplicacao, codtdo, datavencimento, permuta, valor, valor_recebido,
+       CAST(CASE WHEN statuslan IN (1, 2) OR baixapendente IN ({closing_pending_codes}) THEN 0
+            ELSE valor - valor_recebido END AS DECIMAL(38,4)) AS valor_aberto
+FROM rec0
+"""
+
+
+# Amount due and paid per payable entry.
+PAYABLE_AMOUNTS_SQL = """
+SELECT f.codcoligada, f.idlan, f.statuslan, f.codaplicacao, f.codtdo, f.datavencimento,
+       CAST(f.valororiginal + f.valorjuros + f.valorop1 + f.valoracrescimoacordo + f.valorjurosacordo
+            - f.valordesconto AS DECIMAL(38,4)) AS valor,
+       CAST(coalesce(recv.r, 0) AS DECIMAL(38,4)) AS valor_pago
+FROM l_flan f LEFT JOIN recv USING (codcoligada, idlan) WHERE f.pagrec = 2
+"""
+
+
+# Payables with the amount still open (from pay).
+PAYABLES_SQL = """
+SELECT *, CAST(CASE WHEN statuslan IN (1, 2) THEN 0 ELSE valor - valor_pago END AS DECIMAL(38,4)) AS valor_aberto
+FROM pay
+"""
+
+
+# Instalments with their receivable entry's amounts.
+SALE_INSTALMENTS_SQL = """
+SELECT p.codcoligada, p.numvenda, p.codgrupo, p.numparc, p.codtipoparc, p.numnotapromissoria, p.idlan,
+       r.statuslan, r.codtdo, r.datavencimento, r.permuta, r.valor, r.valor_recebido, r.valor_aberto
+FROM l_xvendaparcela p JOIN rec r ON r.codcoligada = p.codcollan AND r.idlan = p.idlan
+"""
+
+
+# Per sale: receipts in the early window and the last settlement date.
+EARLY_RECEIPTS_SQL = """
+SELECT v.codcoligada, v.num_venda,
+       CAST(coalesce(sum(CASE WHEN sv.data_baixa BETWEEN v.dat_venda
+                                   AND CAST(v.dat_venda + INTERVAL {early_receipt_days} DAY AS DATE)
+                              AND i.codtipoparc NOT IN ({barter_instalment_types})
+                         THEN sv.valor ELSE 0 END), 0) AS DECIMAL(38,4)) AS recebido_a_vista,
+       max(sv.data_baixa) AS data_ultimo_pagamento
+FROM l_xvenda v
+JOIN si i ON i.codcoligada = v.codcoligada AND i.numvenda = v.num_venda
+JOIN sv ON sv.codcoligada = i.codcoligada AND sv.idlan = i.idlan
+GROUP BY v.codcoligada, v.num_venda
+"""
+
+
+# Per sale: the current payment plan (highest group of regular instalments).
+CURRENT_PAYMENT_PLAN_SQL = """
+SELECT p.numvenda AS num_venda, max(p.codgrupo) AS cod_grupo
+FROM l_xvendaparcela p JOIN l_xvenda v ON v.codcoligada = p.codcoligada AND v.num_venda = p.numvenda
+WHERE p.codtipoparc = 2
+  AND EXISTS (SELECT 1 FROM l_flan f WHERE f.codcoligada = p.codcollan AND f.idlan = p.idlan
+              AND f.baixapendente NOT IN ({closing_pending_codes}))
+GROUP BY p.codcoligada, p.numvenda
+"""
+
+
+# Per sale: yearly interest of the current plan and whether instalments are fixed.
+CONTRACT_INTEREST_SQL = """
+SELECT r.num_venda, CAST(max(CASE WHEN r.cod_compn = 3 THEN r.vr_tx_per ELSE 0 END) * 12 AS DECIMAL(38,4)) AS juros_fixos,
+       CASE WHEN bool_or(r.cod_compn IN (3, 4)) AND max(CASE WHEN r.cod_compn = 3 THEN r.vr_tx_per ELSE 0 END) > 0 THEN 'Não' ELSE 'Sim' END AS parcelas_fixas
+FROM l_xregracomponentevenda r JOIN plan p ON p.num_venda = r.num_venda AND p.cod_grupo = r.cod_grupo
+GROUP BY r.num_venda
+"""
+
+
+# Per sale: instalment count, received, open and overdue amounts.
+SALE_BALANCE_TOTALS_SQL = """
+SELECT v.codcoligada, v.num_venda, count(*) AS quantidade_parcelas,
+       CAST(sum(coalesce(i.valor_recebido, 0)) AS DECIMAL(38,4)) AS valor_recebido,
+       CAST(sum(coalesce(i.valor_aberto, 0)) AS DECIMAL(38,4)) AS valor_a_receber,
+       CAST(sum(CASE WHEN i.datavencimento < DATE '{as_of}' THEN coalesce(i.valor_aberto, 0) ELSE 0 END)
+            AS DECIMAL(38,4)) AS valor_em_atraso,
+       count(*) FILTER (WHERE i.datavencimento < DATE '{as_of}' AND coalesce(i.valor_aberto, 0) > 0)
+            AS parcelas_em_atraso,
+       CAST(sum(CASE WHEN i.datavencimento < DATE '{as_of}' AND i.permuta = 'Não'
+                     THEN coalesce(i.valor_aberto, 0) ELSE 0 END) AS DECIMAL(38,4)) AS valor_em_atraso_financeiro,
+       CAST(sum(CASE WHEN i.datavencimento < DATE '{as_of}' AND i.permuta = 'Sim'
+                     THEN coalesce(i.valor_aberto, 0) ELSE 0 END) AS DECIMAL(38,4)) AS valor_em_atraso_permuta
+FROM l_xvenda v JOIN si i ON i.codcoligada = v.codcoligada AND i.numvenda = v.num_venda
+WHERE i.statuslan <> 2
+GROUP BY v.codcoligada, v.num_venda
+"""
+
+
+# Per sale: balances with early receipts and contract interest.
+SALE_BALANCES_SQL = """
+SELECT sb0.*, CAST(coalesce(er.recebido_a_vista, 0) AS DECIMAL(38,4)) AS recebido_a_vista,
+       er.data_ultimo_pagamento, coalesce(ci.parcelas_fixas, 'Sim') AS parcelas_fixas,
+       CAST(coalesce(ci.juros_fixos, 0) AS DECIMAL(38,4)) AS juros_fixos
+FROM sb0 LEFT JOIN er USING (codcoligada, num_venda) LEFT JOIN ci USING (num_venda)
+"""

@@ -62,3 +62,29 @@ def fact_sales(
         "valor_em_atraso_financeiro", "valor_em_atraso_permuta", "parcelas_fixas", "juros_fixos",
         "data_ultimo_pagamento", "venda_a_vista",
     )
+
+
+# Reference SQL for DuckDB over the raw extracts (registered as views under their
+# names).  Placeholders in braces are filled from the settings; names such as
+# ``l_flan`` or ``sv`` are the statements above or in sibling modules, joined into
+# one statement by ``lotwise.plans.oracles``.
+
+# Sales fact: one row per non-draft sale and sold lot.
+FACT_SALES_SQL = """
+SELECT s.num_venda AS venda_id, s.codcoligada AS coligada_id, s.num_cont AS contrato,
+       s.cod_pess_empr AS empreendimento_id, s.codcfo AS cliente_id, s.dsc_sit_venda AS situacao,
+       s.dat_venda AS data_venda, s.dat_cancela AS data_distrato, s.dat_quit AS data_quitacao,
+       s.dsc_tipo_venda AS tipo_venda, s.situacao_financeira, s.modalidade_id, s.motivo_distrato_id,
+       i.quadra_id, i.lote_id, coalesce(b.codcfo, '00000000') AS corretor_id,
+       coalesce(m.codcfo, '00000000') AS gerente_id, d.localizacao_id AS local_venda_id,
+       CAST(i.vr_item - i.vr_desc + i.vr_acrescimo AS DECIMAL(38,4)) AS valor_venda,
+       s.valor_recebido, s.valor_a_receber, s.valor_em_atraso, s.recebido_a_vista, s.parcelas_em_atraso,
+       s.valor_em_atraso_financeiro, s.valor_em_atraso_permuta, s.parcelas_fixas, s.juros_fixos,
+       s.data_ultimo_pagamento, s.venda_a_vista
+FROM sales s
+JOIN items i ON i.num_venda = s.num_venda
+JOIN devs d ON d.cod_pess_empr = s.cod_pess_empr
+LEFT JOIN broker b ON b.codcoligada = s.codcoligada AND b.num_venda = s.num_venda
+LEFT JOIN manager m ON m.codcoligada = s.codcoligada AND m.num_venda = s.num_venda
+WHERE s.cod_sit_venda <> 10
+"""

@@ -1,22 +1,23 @@
-"""Reference SQL for the exact queries, written for DuckDB over the raw extracts.
-
-Each statement restates a query's definition as plain SQL over the twelve raw
-tables (registered as views under their own names).  The tests run both the
-Spark job and the statement and compare the rows, so a change to a job that
-alters its result is caught.  Statements are assembled from the common table
-expressions below: first the landing rules, then the staging models.
+"""Joins the reference SQL of the exact queries into runnable DuckDB statements.
+
+Each query's reference SQL lives beside its Spark code as a top-level
+constant named for what it computes (``RECEIVABLES_SQL`` in
+``plans/ledger.py``, ``SALES_SQL`` in ``plans/sales.py``, ...).  Those
+statements read the raw tables (registered as views under their own names)
+and each other by short names: ``l_<table>`` for a landed table, ``sv`` for
+settlement values, ``rec`` for receivables and so on.  This module fills the
+placeholders from the settings and gathers the statements a query needs into
+one ``WITH`` statement.  The tests run both the Spark job and the statement and
+compare the rows, so a change to a job that alters its result is caught.
 """
 
 from __future__ import annotations
 
+from lotwise import warehouse
 from lotwise.config import DEFAULT, Settings
 from lotwise.functions.masking import COMPANY_FORMS, COMPANY_TRADES, FIRST_NAMES, SURNAMES
-from lotwise.schemas import LANDED, RAW_TABLES, raw_schema
-
-S = "DATE '1900-01-01'"
-DEC = "DECIMAL(15,4)"
-MONEY = "DECIMAL(38,4)"
-
+from lotwise.plans import extract, ledger, marts, parties, property, reports, sales, segment, validate
+from lotwise.streaming import receipts
 
 def _q(text: str) -> str:
     return "'" + text.replace("'", "''") + "'"
@@ -53,311 +54,78 @@ def _dev_label(s: Settings) -> str:
     return f"replace(nullif(CASE cod_pess_empr {whens} END, ''), '''', ' ')"
 
 
-def landed_ctes(s: Settings) -> dict[str, str]:
-    """Landing rules as named subqueries ``l_<table>``."""
-    return {
-        "l_xempreendimento": f"""
-            SELECT DISTINCT cod_pess_empr, codcoligada, {_dev_label(s)} AS nome, {_dev_label(s)} AS nomefantasia,
-                   {_clean('cidade')} AS cidade, nullif(uf, '') AS uf, nullif(cep, '') AS cep,
-                   nullif(codmunicipio, '') AS codmunicipio
-            FROM xempreendimento WHERE cod_pess_empr <> 0""",
-        "l_fcfo": f"""
-            SELECT DISTINCT codcoligada, codcfo, {_mask('nome', s)} AS nome, {_mask('nomefantasia', s)} AS nomefantasia,
-                   {_clean('bairro')} AS bairro, {_clean('cidade')} AS cidade, nullif(codetd, '') AS codetd,
-                   nullif(cep, '') AS cep, nullif(codmunicipio, '') AS codmunicipio, dtnascimento,
-                   {_clean('grpven')} AS grpven, pessoafisoujur
-            FROM fcfo""",
-        "l_xsubunidade": f"""
-            SELECT DISTINCT cod_pess_empr, num_unid, num_sub_unid,
-                   {_clean(f'substr(descricao, 1, {s.lot_description_length})')} AS descricao,
-                   CAST(coalesce(area, 0) AS {DEC}) AS area, cod_sit_sub_unid,
-                   {_clean('dsc_sit_sub_unid')} AS dsc_sit_sub_unid, {_clean('cod_prefeitura')} AS cod_prefeitura,
-                   CAST(coalesce(codcoltabprecosubunid, 0) AS INTEGER) AS codcoltabprecosubunid,
-                   CAST(coalesce(numtabprecosubunid, 0) AS INTEGER) AS numtabprecosubunid
-            FROM xsubunidade WHERE cod_pess_empr <> 0""",
-        "l_xvenda": f"""
-            SELECT DISTINCT num_venda, codcoligada, nullif(num_cont, 0) AS num_cont,
-                   nullif(cod_pess_empr, 0) AS cod_pess_empr, dat_venda, dat_cancela, dat_quit,
-                   {_clean('codcfo')} AS codcfo, nullif(cod_sit_venda, 0) AS cod_sit_venda,
-                   {_clean('tipven')} AS tipven, nullif(cod_mod_venda, 0) AS cod_mod_venda
-            FROM xvenda""",
-        "l_xitemvenda": f"""
-            SELECT DISTINCT num_venda, nullif(cod_pess_empr, 0) AS cod_pess_empr, nullif(num_unid, '') AS num_unid,
-                   nullif(num_sub_unid, '') AS num_sub_unid, CAST(coalesce(vr_item, 0) AS {DEC}) AS vr_item,
-                   CAST(coalesce(vr_desc, 0) AS {DEC}) AS vr_desc, CAST(coalesce(vr_acrescimo, 0) AS {DEC}) AS vr_acrescimo
-            FROM xitemvenda""",
-        "l_xvendedor": """
-            SELECT DISTINCT codcoligada, num_venda, idvendedor, CAST(coalesce(codcolcfo, 0) AS INTEGER) AS codcolcfo,
-                   nullif(codcfo, '') AS codcfo
-            FROM xvendedor""",
-        "l_xregracomponentevenda": f"""
-            SELECT DISTINCT num_venda, cod_compn, cod_grupo, CAST(coalesce(vr_tx_per, 0) AS {DEC}) AS vr_tx_per,
-                   coalesce(data_base, {S}) AS data_base, coalesce(dat_reaj_ind, {S}) AS dat_reaj_ind,
-                   CAST(coalesce(cod_grupo_ref, 0) AS INTEGER) AS cod_grupo_ref
-            FROM xregracomponentevenda""",
-        "l_xvendaparcela": """
-            SELECT DISTINCT p.codcoligada, p.numvenda, p.codgrupo, p.numparc, p.codtipoparc, p.codcollan, p.idlan,
-                   coalesce(p.numnotapromissoria, '') AS numnotapromissoria
-            FROM xvendaparcela p
-            WHERE EXISTS (SELECT 1 FROM flan f WHERE f.codcoligada = p.codcollan AND f.idlan = p.idlan
-                          AND f.statuslan <> 2)""",
-        "l_flan": f"""
-            SELECT DISTINCT codcoligada, idlan, pagrec, statuslan, codaplicacao, codtdo,
-                   coalesce(datavencimento, {S}) AS datavencimento, valororiginal, valorjuros, valordesconto,
-                   valoracrescimoacordo, valorjurosacordo, valorop1, valorop3,
-                   CAST(coalesce(baixapendente, 0) AS INTEGER) AS baixapendente
-            FROM flan WHERE statuslan <> 2""",
-        "l_flanintegracao": """
-            SELECT DISTINCT i.codcoligada, i.idcampo, i.idlan, i.codcompn, i.valor
-            FROM flanintegracao i
-            WHERE i.valor > 0 AND EXISTS (SELECT 1 FROM flan f WHERE f.codcoligada = i.codcoligada
-                                          AND f.idlan = i.idlan AND f.statuslan <> 2)""",
-        "l_flanbaixa": f"""
-            SELECT DISTINCT codcoligada, idlan, idbaixa, coalesce(databaixa, {S}) AS databaixa,
-                   CAST(coalesce(codcolxcx, 0) AS INTEGER) AS codcolxcx, CAST(coalesce(idxcx, 0) AS BIGINT) AS idxcx,
-                   status, valorbaixa, valormulta, valorjuros, valordesconto, valorvinculado,
-                   valornotacreditoadiantamento, valordevolucao, valornotacredito, valorperdafinanceira
-            FROM flanbaixa WHERE status <> 1""",
-        "l_fxcx": f"""
-            SELECT DISTINCT codcoligada, idxcx, codcolcxa, codcxa, tipo, compensado, reconciliado, tipocustodia, valor,
-                   coalesce(data, {S}) AS data, coalesce(datacompensacao, {S}) AS datacompensacao,
-                   coalesce(datavencimento, {S}) AS datavencimento
-            FROM fxcx WHERE compensado = 1""",
-        "all_fxcx": f"""
-            SELECT DISTINCT codcoligada, idxcx, codcolcxa, codcxa, tipo, compensado, reconciliado, tipocustodia, valor,
-                   coalesce(data, {S}) AS data, coalesce(datacompensacao, {S}) AS datacompensacao,
-                   coalesce(datavencimento, {S}) AS datavencimento
-            FROM fxcx""",
-    }
-
-
-def _settlement_values(lines: str, s: Settings) -> str:
-    pr = "(b.valorbaixa - (b.valormulta + b.valorjuros - b.valordesconto))"
-    ch = "(b.valormulta + b.valorjuros - b.valordesconto)"
-    sp = f"(coalesce(x.codcxa, '') IN ({_in(s.special_cash_accounts)}))"
-    return f"""
-        SELECT b.codcoligada, b.idlan, b.idbaixa,
-               CASE WHEN x.idxcx IS NOT NULL THEN x.datacompensacao ELSE b.databaixa END AS data_baixa,
-               CAST(
-                 CASE WHEN x.compensado = 1 AND x.tipocustodia = 0 AND NOT {sp} THEN {pr} ELSE 0 END
-               + CASE WHEN x.compensado = 0 AND x.tipocustodia = 0 AND NOT {sp}
-                           AND x.data < DATE '{s.uncleared_cutoff}' THEN {pr} ELSE 0 END
-               + CASE WHEN x.tipocustodia = 0 AND {sp} THEN {pr} ELSE 0 END
-               + CASE WHEN x.compensado = 1 AND x.tipocustodia <> 0 AND x.datavencimento <= DATE '{s.as_of}'
-                      THEN {pr} ELSE 0 END
-               + CASE WHEN b.valorvinculado > 0
-                      THEN b.valorvinculado - CASE WHEN b.valorbaixa > 0 THEN 0 ELSE {ch} END ELSE 0 END
-               + CASE WHEN b.valornotacreditoadiantamento > 0 OR b.valordevolucao > 0 OR b.valornotacredito > 0
-                      THEN b.valornotacreditoadiantamento + b.valordevolucao + b.valornotacredito ELSE 0 END
-               + CASE WHEN b.valorperdafinanceira > 0 OR (b.valordesconto > 0 AND b.valorbaixa = 0)
-                      THEN b.valorperdafinanceira - {ch} ELSE 0 END
-               AS {MONEY}) AS valor
-        FROM l_flanbaixa b LEFT JOIN {lines} x ON b.codcolxcx = x.codcoligada AND b.idxcx = x.idxcx"""
-
-
-def model_ctes(s: Settings) -> dict[str, str]:
-    """Staging models as named subqueries."""
-    barter_types = _in(s.barter_instalment_types)
-    closing = _in(s.closing_pending_codes)
-    base = "(f.valororiginal + abs(f.valorop1) + f.valoracrescimoacordo + f.valorjurosacordo)"
-    t = "coalesce(f.codtdo, '')"
-    a = "coalesce(f.codaplicacao, '')"
-    c = "coalesce(comp.c, 0)"
-    rate = "max(CASE WHEN r.cod_compn = 3 THEN r.vr_tx_per ELSE 0 END)"
+def params(s: Settings) -> dict[str, object]:
+    """Values of the placeholders in the reference statements."""
     lo, hi = s.development_code_range
     return {
-        "sv": _settlement_values("l_fxcx", s),
-        "sv_all": _settlement_values("all_fxcx", s),
-        "comp": f"""
-            SELECT codcoligada, idlan, sum(valor) AS c, bool_or(codcompn IN ({_in(s.barter_components)})) AS barter
-            FROM l_flanintegracao GROUP BY codcoligada, idlan""",
-        "recv": "SELECT codcoligada, idlan, sum(valor) AS r FROM sv GROUP BY codcoligada, idlan",
-        "rec0": f"""
-            SELECT f.codcoligada, f.idlan, f.statuslan, f.codaplicacao, f.codtdo, f.datavencimento, f.baixapendente,
-                   CASE WHEN coalesce(comp.barter, false) THEN 'Sim' ELSE 'Não' END AS permuta,
-                   CAST(CASE
-                     WHEN {t} NOT IN ('9999', '0102') AND {a} = 'X' AND {c} > 0
-                       THEN round(abs(f.valorop1) + abs(f.valorop3) + {c}, 2)
-                     WHEN {t} = '0102' AND {a} = 'X' AND {c} > 0 THEN round(f.valororiginal + {c}, 2)
-                     WHEN {t} <> '9999' THEN {base}
-                     ELSE {base} + f.valorjuros END AS {MONEY}) AS valor,
-                   CAST(coalesce(recv.r, 0) AS {MONEY}) AS valor_recebido
-            FROM l_flan f LEFT JOIN comp USING (codcoligada, idlan) LEFT JOIN recv USING (codcoligada, idlan)
-            WHERE f.pagrec = 1""",
-        "rec": f"""
-            SELECT codcoligada, idlan, statuslan, codaplicacao, codtdo, datavencimento, permuta, valor, valor_recebido,
-                   CAST(CASE WHEN statuslan IN (1, 2) OR baixapendente IN ({closing}) THEN 0
-                        ELSE valor - valor_recebido END AS {MONEY}) AS valor_aberto
-            FROM rec0""",
-        "pay": f"""
-            SELECT f.codcoligada, f.idlan, f.statuslan, f.codaplicacao, f.codtdo, f.datavencimento,
-                   CAST(f.valororiginal + f.valorjuros + f.valorop1 + f.valoracrescimoacordo + f.valorjurosacordo
-                        - f.valordesconto AS {MONEY}) AS valor,
-                   CAST(coalesce(recv.r, 0) AS {MONEY}) AS valor_pago
-            FROM l_flan f LEFT JOIN recv USING (codcoligada, idlan) WHERE f.pagrec = 2""",
-        "si": """
-            SELECT p.codcoligada, p.numvenda, p.codgrupo, p.numparc, p.codtipoparc, p.numnotapromissoria, p.idlan,
-                   r.statuslan, r.codtdo, r.datavencimento, r.permuta, r.valor, r.valor_recebido, r.valor_aberto
-            FROM l_xvendaparcela p JOIN rec r ON r.codcoligada = p.codcollan AND r.idlan = p.idlan""",
-        "er": f"""
-            SELECT v.codcoligada, v.num_venda,
-                   CAST(coalesce(sum(CASE WHEN sv.data_baixa BETWEEN v.dat_venda
-                                               AND CAST(v.dat_venda + INTERVAL {s.early_receipt_days} DAY AS DATE)
-                                          AND i.codtipoparc NOT IN ({barter_types})
-                                     THEN sv.valor ELSE 0 END), 0) AS {MONEY}) AS recebido_a_vista,
-                   max(sv.data_baixa) AS data_ultimo_pagamento
-            FROM l_xvenda v
-            JOIN si i ON i.codcoligada = v.codcoligada AND i.numvenda = v.num_venda
-            JOIN sv ON sv.codcoligada = i.codcoligada AND sv.idlan = i.idlan
-            GROUP BY v.codcoligada, v.num_venda""",
-        "plan": f"""
-            SELECT p.numvenda AS num_venda, max(p.codgrupo) AS cod_grupo
-            FROM l_xvendaparcela p JOIN l_xvenda v ON v.codcoligada = p.codcoligada AND v.num_venda = p.numvenda
-            WHERE p.codtipoparc = 2
-              AND EXISTS (SELECT 1 FROM l_flan f WHERE f.codcoligada = p.codcollan AND f.idlan = p.idlan
-                          AND f.baixapendente NOT IN ({closing}))
-            GROUP BY p.codcoligada, p.numvenda""",
-        "ci": f"""
-            SELECT r.num_venda, CAST({rate} * 12 AS {MONEY}) AS juros_fixos,
-                   CASE WHEN bool_or(r.cod_compn IN (3, 4)) AND {rate} > 0 THEN 'Não' ELSE 'Sim' END AS parcelas_fixas
-            FROM l_xregracomponentevenda r JOIN plan p ON p.num_venda = r.num_venda AND p.cod_grupo = r.cod_grupo
-            GROUP BY r.num_venda""",
-        "sb0": f"""
-            SELECT v.codcoligada, v.num_venda, count(*) AS quantidade_parcelas,
-                   CAST(sum(coalesce(i.valor_recebido, 0)) AS {MONEY}) AS valor_recebido,
-                   CAST(sum(coalesce(i.valor_aberto, 0)) AS {MONEY}) AS valor_a_receber,
-                   CAST(sum(CASE WHEN i.datavencimento < DATE '{s.as_of}' THEN coalesce(i.valor_aberto, 0) ELSE 0 END)
-                        AS {MONEY}) AS valor_em_atraso,
-                   count(*) FILTER (WHERE i.datavencimento < DATE '{s.as_of}' AND coalesce(i.valor_aberto, 0) > 0)
-                        AS parcelas_em_atraso,
-                   CAST(sum(CASE WHEN i.datavencimento < DATE '{s.as_of}' AND i.permuta = 'Não'
-                                 THEN coalesce(i.valor_aberto, 0) ELSE 0 END) AS {MONEY}) AS valor_em_atraso_financeiro,
-                   CAST(sum(CASE WHEN i.datavencimento < DATE '{s.as_of}' AND i.permuta = 'Sim'
-                                 THEN coalesce(i.valor_aberto, 0) ELSE 0 END) AS {MONEY}) AS valor_em_atraso_permuta
-            FROM l_xvenda v JOIN si i ON i.codcoligada = v.codcoligada AND i.numvenda = v.num_venda
-            WHERE i.statuslan <> 2
-            GROUP BY v.codcoligada, v.num_venda""",
-        "sb": f"""
-            SELECT sb0.*, CAST(coalesce(er.recebido_a_vista, 0) AS {MONEY}) AS recebido_a_vista,
-                   er.data_ultimo_pagamento, coalesce(ci.parcelas_fixas, 'Sim') AS parcelas_fixas,
-                   CAST(coalesce(ci.juros_fixos, 0) AS {MONEY}) AS juros_fixos
-            FROM sb0 LEFT JOIN er USING (codcoligada, num_venda) LEFT JOIN ci USING (num_venda)""",
-        "sales": f"""
-            SELECT v.num_venda, v.codcoligada, v.num_cont, v.cod_pess_empr, v.dat_venda, v.dat_cancela, v.dat_quit,
-                   v.codcfo, v.cod_sit_venda, v.cod_mod_venda, CAST(NULL AS VARCHAR) AS dsc_sit_venda,
-                   coalesce(v.tipven, '1') AS tipven, CAST(coalesce(v.cod_mod_venda, 0) AS INTEGER) AS modalidade_id,
-                   CASE WHEN coalesce(v.tipven, '1') IN ('1', '7') THEN 'Venda Normal'
-                        WHEN coalesce(v.tipven, '1') = '2' THEN 'Desmembramento'
-                        WHEN coalesce(v.tipven, '1') = '3' THEN 'Unificação'
-                        WHEN coalesce(v.tipven, '1') IN ('4', '5') THEN 'Troca de Lote'
-                        WHEN coalesce(v.tipven, '1') = '6' THEN 'Doação'
-                        WHEN coalesce(v.tipven, '1') = '8' THEN 'Parceria (Permuta)'
-                        ELSE 'Outros Fins' END AS dsc_tipo_venda,
-                   CAST(0 AS INTEGER) AS motivo_distrato_id,
-                   CAST(coalesce(sb.valor_recebido, 0) AS {MONEY}) AS valor_recebido,
-                   CAST(coalesce(sb.valor_a_receber, 0) AS {MONEY}) AS valor_a_receber,
-                   CAST(coalesce(sb.valor_em_atraso, 0) AS {MONEY}) AS valor_em_atraso,
-                   CAST(coalesce(sb.parcelas_em_atraso, 0) AS BIGINT) AS parcelas_em_atraso,
-                   CAST(coalesce(sb.recebido_a_vista, 0) AS {MONEY}) AS recebido_a_vista,
-                   CAST(coalesce(sb.valor_em_atraso_financeiro, 0) AS {MONEY}) AS valor_em_atraso_financeiro,
-                   CAST(coalesce(sb.valor_em_atraso_permuta, 0) AS {MONEY}) AS valor_em_atraso_permuta,
-                   sb.parcelas_fixas, sb.juros_fixos,
-                   CASE WHEN sb.data_ultimo_pagamento = {S} THEN NULL ELSE sb.data_ultimo_pagamento END
-                        AS data_ultimo_pagamento,
-                   v.cod_sit_venda = 40 AS venda_ativa, v.cod_sit_venda = 50 AS venda_quitada,
-                   v.cod_sit_venda >= 60 AS venda_distratada,
-                   CASE WHEN v.dat_quit IS NULL THEN 'Não'
-                        WHEN (v.dat_quit - v.dat_venda) <= {s.upfront_payoff_days} OR sb.quantidade_parcelas <= 1
-                        THEN 'Sim' ELSE 'ND' END AS venda_a_vista,
-                   CASE WHEN coalesce(sb.valor_em_atraso, 0) > 0 THEN 'Inadimplente' ELSE 'Adimplente' END
-                        AS situacao_financeira
-            FROM l_xvenda v LEFT JOIN sb ON sb.codcoligada = v.codcoligada AND sb.num_venda = v.num_venda""",
-        "devs": f"""
-            SELECT *, concat_ws('|', coalesce(uf, ''), coalesce(codmunicipio, '')) AS localizacao_id,
-                   CASE WHEN cod_pess_empr BETWEEN {lo} AND {hi}
-                             AND cod_pess_empr NOT IN ({_in(s.development_code_exceptions)})
-                        THEN 'EMP ' || lpad(CAST(cod_pess_empr AS VARCHAR), 2, '0') ELSE 'Outros' END AS sigla
-            FROM l_xempreendimento""",
-        "lots": """
-            SELECT cod_pess_empr,
-                   concat_ws('|', CAST(cod_pess_empr AS VARCHAR), num_unid) AS quadra_id,
-                   concat_ws('|', CAST(cod_pess_empr AS VARCHAR), num_unid, num_sub_unid) AS lote_id,
-                   right('000' || rtrim(coalesce(num_unid, '')), 3) AS num_unid,
-                   right('000' || rtrim(coalesce(num_sub_unid, '')), 3) AS num_sub_unid,
-                   descricao, area, cod_sit_sub_unid, dsc_sit_sub_unid, cod_prefeitura,
-                   codcoltabprecosubunid, numtabprecosubunid
-            FROM l_xsubunidade""",
-        "items": f"""
-            SELECT i.num_venda,
-                   concat_ws('|', CAST(i.cod_pess_empr AS VARCHAR), i.num_unid) AS quadra_id,
-                   concat_ws('|', CAST(i.cod_pess_empr AS VARCHAR), i.num_unid, i.num_sub_unid) AS lote_id,
-                   e.nomefantasia AS empreendimento,
-                   right('000' || rtrim(i.num_unid), 3) AS quadra, right('000' || rtrim(i.num_sub_unid), 3) AS lote,
-                   CAST(coalesce(i.vr_item, 0) AS {DEC}) AS vr_item, CAST(coalesce(i.vr_desc, 0) AS {DEC}) AS vr_desc,
-                   CAST(coalesce(i.vr_acrescimo, 0) AS {DEC}) AS vr_acrescimo
-            FROM l_xitemvenda i
-            JOIN l_xempreendimento e ON e.cod_pess_empr = i.cod_pess_empr
-            JOIN l_xsubunidade l ON l.cod_pess_empr = i.cod_pess_empr AND l.num_unid = i.num_unid
-                                 AND l.num_sub_unid = i.num_sub_unid""",
-        "broker": f"""
-            SELECT codcoligada, num_venda, idvendedor, codcfo, grpven FROM (
-              SELECT s.codcoligada, s.num_venda, s.idvendedor, p.codcfo, p.grpven,
-                     row_number() OVER (PARTITION BY s.codcoligada, s.num_venda ORDER BY s.idvendedor DESC) AS rn
-              FROM l_xvendedor s JOIN l_fcfo p ON p.codcoligada = s.codcolcfo AND p.codcfo = s.codcfo
-              WHERE p.grpven IN ({_in(s.broker_groups)})) WHERE rn = 1""",
-        "manager": f"""
-            SELECT codcoligada, num_venda, idvendedor, codcfo, grpven FROM (
-              SELECT s.codcoligada, s.num_venda, s.idvendedor, p.codcfo, p.grpven,
-                     row_number() OVER (PARTITION BY s.codcoligada, s.num_venda ORDER BY s.idvendedor DESC) AS rn
-              FROM l_xvendedor s JOIN l_fcfo p ON p.codcoligada = s.codcolcfo AND p.codcfo = s.codcfo
-              WHERE p.grpven IN ({_in(s.manager_groups)}) AND s.codcfo <> {_q(s.sales_director)}) WHERE rn = 1""",
-        "managers": f"""
-            SELECT codcoligada, codcfo, nome, nomefantasia, bairro, cidade, codetd, cep, codmunicipio, dtnascimento,
-                   CAST(date_part('year', DATE '{s.as_of}') - date_part('year', dtnascimento)
-                        - CASE WHEN (date_part('month', DATE '{s.as_of}'), date_part('day', DATE '{s.as_of}'))
-                                    < (date_part('month', dtnascimento), date_part('day', dtnascimento))
-                               THEN 1 ELSE 0 END AS INTEGER) AS idade
-            FROM l_fcfo p
-            WHERE p.codcfo <> {_q(s.sales_director)} AND EXISTS (SELECT 1 FROM manager m WHERE m.codcfo = p.codcfo)""",
-        "fact": f"""
-            SELECT s.num_venda AS venda_id, s.codcoligada AS coligada_id, s.num_cont AS contrato,
-                   s.cod_pess_empr AS empreendimento_id, s.codcfo AS cliente_id, s.dsc_sit_venda AS situacao,
-                   s.dat_venda AS data_venda, s.dat_cancela AS data_distrato, s.dat_quit AS data_quitacao,
-                   s.dsc_tipo_venda AS tipo_venda, s.situacao_financeira, s.modalidade_id, s.motivo_distrato_id,
-                   i.quadra_id, i.lote_id, coalesce(b.codcfo, '00000000') AS corretor_id,
-                   coalesce(m.codcfo, '00000000') AS gerente_id, d.localizacao_id AS local_venda_id,
-                   CAST(i.vr_item - i.vr_desc + i.vr_acrescimo AS {MONEY}) AS valor_venda,
-                   s.valor_recebido, s.valor_a_receber, s.valor_em_atraso, s.recebido_a_vista, s.parcelas_em_atraso,
-                   s.valor_em_atraso_financeiro, s.valor_em_atraso_permuta, s.parcelas_fixas, s.juros_fixos,
-                   s.data_ultimo_pagamento, s.venda_a_vista
-            FROM sales s
-            JOIN items i ON i.num_venda = s.num_venda
-            JOIN devs d ON d.cod_pess_empr = s.cod_pess_empr
-            LEFT JOIN broker b ON b.codcoligada = s.codcoligada AND b.num_venda = s.num_venda
-            LEFT JOIN manager m ON m.codcoligada = s.codcoligada AND m.num_venda = s.num_venda
-            WHERE s.cod_sit_venda <> 10""",
+        "as_of": s.as_of,
+        "uncleared_cutoff": s.uncleared_cutoff,
+        "early_receipt_days": s.early_receipt_days,
+        "upfront_payoff_days": s.upfront_payoff_days,
+        "min_sale_value": s.min_sale_value,
+        "excluded_development": s.excluded_development,
+        "lot_description_length": s.lot_description_length,
+        "special_cash_accounts": _in(s.special_cash_accounts),
+        "barter_components": _in(s.barter_components),
+        "barter_instalment_types": _in(s.barter_instalment_types),
+        "closing_pending_codes": _in(s.closing_pending_codes),
+        "development_code_min": lo,
+        "development_code_max": hi,
+        "development_code_exceptions": _in(s.development_code_exceptions),
+        "broker_groups": _in(s.broker_groups),
+        "manager_groups": _in(s.manager_groups),
+        "sales_director": _q(s.sales_director),
+        "excluded_customers": _in(s.excluded_customers),
+        "masked_nome": _mask("nome", s),
+        "masked_nomefantasia": _mask("nomefantasia", s),
+        "development_name": _dev_label(s),
     }
 
 
-def _features(s: Settings, study: bool) -> str:
-    dev_filter = "" if study else f"AND v.cod_pess_empr <> {s.excluded_development}"
-    return f"""
-        WITH v AS (SELECT DISTINCT num_venda, cod_pess_empr, codcolcfo, codcfo, valor_venda FROM xvenda),
-             i AS (SELECT DISTINCT num_venda, cod_pess_empr, num_unid, num_sub_unid FROM xitemvenda),
-             l AS (SELECT DISTINCT cod_pess_empr, num_unid, num_sub_unid, area FROM xsubunidade),
-             e AS (SELECT DISTINCT cod_pess_empr FROM xempreendimento),
-             g AS (
-               SELECT v.codcolcfo, v.codcfo, sum(v.valor_venda) AS valor, sum(l.area) AS area
-               FROM v JOIN i ON i.num_venda = v.num_venda
-                      JOIN l ON l.cod_pess_empr = i.cod_pess_empr AND l.num_unid = i.num_unid
-                            AND l.num_sub_unid = i.num_sub_unid
-                      JOIN e ON e.cod_pess_empr = v.cod_pess_empr
-               WHERE v.valor_venda > {s.min_sale_value} AND l.area > 0 {dev_filter}
-               GROUP BY v.codcolcfo, v.codcfo)
-        SELECT g.codcfo, CAST(g.valor * 10000 AS HUGEINT) AS _v, CAST(g.area * 10000 AS HUGEINT) AS _a
-        FROM g
-        WHERE EXISTS (SELECT 1 FROM fcfo f WHERE f.codcoligada = g.codcolcfo AND f.codcfo = g.codcfo)
-          AND g.codcfo NOT IN ({_in(s.excluded_customers)})"""
+# Named statements that other statements read, by the name they are read under.
+NAMED = {
+    "l_xempreendimento": extract.LANDED_DEVELOPMENTS_SQL,
+    "l_fcfo": extract.LANDED_PARTIES_SQL,
+    "l_xsubunidade": extract.LANDED_LOTS_SQL,
+    "l_xvenda": extract.LANDED_SALES_SQL,
+    "l_xitemvenda": extract.LANDED_SALE_ITEMS_SQL,
+    "l_xvendedor": extract.LANDED_SELLERS_SQL,
+    "l_xregracomponentevenda": extract.LANDED_INTEREST_RULES_SQL,
+    "l_xvendaparcela": extract.LANDED_INSTALMENTS_SQL,
+    "l_flan": extract.LANDED_LEDGER_SQL,
+    "l_flanintegracao": extract.LANDED_LEDGER_COMPONENTS_SQL,
+    "l_flanbaixa": extract.LANDED_SETTLEMENTS_SQL,
+    "l_fxcx": extract.LANDED_CASH_LINES_SQL,
+    "all_fxcx": extract.ALL_CASH_LINES_SQL,
+    "comp": ledger.COMPONENTS_BY_ENTRY_SQL,
+    "recv": ledger.RECEIVED_BY_ENTRY_SQL,
+    "rec0": ledger.RECEIVABLE_AMOUNTS_SQL,
+    "rec": ledger.RECEIVABLES_SQL,
+    "pay": ledger.PAYABLE_AMOUNTS_SQL,
+    "si": ledger.SALE_INSTALMENTS_SQL,
+    "er": ledger.EARLY_RECEIPTS_SQL,
+    "plan": ledger.CURRENT_PAYMENT_PLAN_SQL,
+    "ci": ledger.CONTRACT_INTEREST_SQL,
+    "sb0": ledger.SALE_BALANCE_TOTALS_SQL,
+    "sb": ledger.SALE_BALANCES_SQL,
+    "sales": sales.SALES_SQL,
+    "devs": property.DEVELOPMENTS_SQL,
+    "lots": property.LOTS_SQL,
+    "items": property.SALE_ITEMS_SQL,
+    "broker": parties.SALE_BROKER_SQL,
+    "manager": parties.SALE_MANAGER_SQL,
+    "managers": parties.MANAGERS_SQL,
+    "fact": marts.FACT_SALES_SQL,
+}
+
+
+def named_statements(s: Settings) -> dict[str, str]:
+    """Every named statement with its placeholders filled."""
+    p = params(s)
+    out = {name: sql.format(**p) for name, sql in NAMED.items()}
+    out["sv"] = ledger.SETTLEMENT_VALUES_SQL.format(**p, cash_lines="l_fxcx")
+    out["sv_all"] = ledger.SETTLEMENT_VALUES_SQL.format(**p, cash_lines="all_fxcx")
+    return out
 
 
 def _with(ctes: dict[str, str], names: list[str], body: str) -> str:
@@ -368,213 +136,80 @@ LEDGER = ["l_flanbaixa", "l_fxcx", "sv", "l_flan", "l_flanintegracao", "comp", "
 SALES = LEDGER + ["l_xvendaparcela", "si", "l_xvenda", "er", "plan", "l_xregracomponentevenda", "ci", "sb0", "sb", "sales"]
 PROPERTY = ["l_xempreendimento", "devs", "l_xsubunidade", "lots", "l_xitemvenda", "items"]
 SELLERS = ["l_fcfo", "l_xvendedor", "broker", "manager"]
+PAYABLES = ["l_flanbaixa", "l_fxcx", "sv", "l_flan", "recv", "pay"]
+FACT = SALES + PROPERTY + SELLERS + ["fact"]
+
+# Each query: the named statements it reads and its own statement.
+QUERIES: dict[str, tuple[list[str], str]] = {
+    "extract_developments": (["l_xempreendimento"], "SELECT * FROM l_xempreendimento"),
+    "extract_parties": (["l_fcfo"], "SELECT * FROM l_fcfo"),
+    "extract_lots": (["l_xsubunidade"], "SELECT * FROM l_xsubunidade"),
+    "extract_sales": (["l_xvenda"], "SELECT * FROM l_xvenda"),
+    "extract_sale_items": (["l_xitemvenda"], "SELECT * FROM l_xitemvenda"),
+    "extract_sellers": (["l_xvendedor"], "SELECT * FROM l_xvendedor"),
+    "extract_interest_rules": (["l_xregracomponentevenda"], "SELECT * FROM l_xregracomponentevenda"),
+    "extract_instalments": (["l_xvendaparcela"], "SELECT * FROM l_xvendaparcela"),
+    "extract_ledger": (["l_flan"], "SELECT * FROM l_flan"),
+    "extract_ledger_components": (["l_flanintegracao"], "SELECT * FROM l_flanintegracao"),
+    "extract_settlements": (["l_flanbaixa"], "SELECT * FROM l_flanbaixa"),
+    "extract_cash_lines": (["l_fxcx"], "SELECT * FROM l_fxcx"),
+    "interest_rules": (["l_xregracomponentevenda"], "SELECT * FROM l_xregracomponentevenda"),
+    "cash_lines": (["l_fxcx"], "SELECT * FROM l_fxcx"),
+    "settlement_values": (["l_flanbaixa", "l_fxcx", "sv"], "SELECT * FROM sv"),
+    "settlement_values_all_lines": (["l_flanbaixa", "all_fxcx", "sv_all"], "SELECT * FROM sv_all"),
+    "receivables": (LEDGER, "SELECT * FROM rec"),
+    "payables": (PAYABLES, ledger.PAYABLES_SQL),
+    "sale_instalments": (LEDGER + ["l_xvendaparcela", "si"], "SELECT * FROM si"),
+    "early_receipts": (LEDGER + ["l_xvendaparcela", "si", "l_xvenda", "er"], "SELECT * FROM er"),
+    "contract_interest": (
+        ["l_flan", "l_xvendaparcela", "l_xvenda", "plan", "l_xregracomponentevenda", "ci"],
+        "SELECT num_venda, juros_fixos, parcelas_fixas FROM ci",
+    ),
+    "sale_balances": (SALES[:-1], """
+        SELECT codcoligada, num_venda, quantidade_parcelas, valor_recebido, valor_a_receber, valor_em_atraso,
+               parcelas_em_atraso, valor_em_atraso_financeiro, valor_em_atraso_permuta, recebido_a_vista,
+               data_ultimo_pagamento, parcelas_fixas, juros_fixos FROM sb"""),
+    "sales": (SALES, "SELECT * FROM sales"),
+    "overdue_by_development": (SALES, sales.OVERDUE_BY_DEVELOPMENT_SQL),
+    "top_overdue_sales": (SALES, sales.TOP_OVERDUE_SALES_SQL),
+    "monthly_receipts": (["l_flanbaixa", "l_fxcx", "sv"], reports.MONTHLY_RECEIPTS_SQL),
+    "receivables_aging": (LEDGER, reports.RECEIVABLES_AGING_SQL),
+    "receipts_forecast": (LEDGER + ["l_xvendaparcela", "si", "l_xvenda"], reports.RECEIPTS_FORECAST_SQL),
+    "payables_open_by_company": (PAYABLES, reports.PAYABLES_OPEN_BY_COMPANY_SQL),
+    "cancellation_rate_by_development": (["l_xvenda"], sales.CANCELLATION_RATE_BY_DEVELOPMENT_SQL),
+    "developments": (["l_xempreendimento", "devs"], "SELECT * FROM devs"),
+    "lots": (["l_xsubunidade", "lots"], "SELECT * FROM lots"),
+    "sale_items": (PROPERTY, "SELECT * FROM items"),
+    "sale_broker": (SELLERS, "SELECT * FROM broker"),
+    "sale_manager": (SELLERS, "SELECT * FROM manager"),
+    "managers": (SELLERS + ["managers"], "SELECT * FROM managers"),
+    "dim_development": (["l_xempreendimento", "devs"], property.DIM_DEVELOPMENT_SQL),
+    "dim_lot": (["l_xsubunidade", "lots"], property.DIM_LOT_SQL),
+    "dim_manager": (SELLERS + ["managers"], parties.DIM_MANAGER_SQL),
+    "fact_sales": (FACT, "SELECT * FROM fact"),
+    "sales_by_development_month": (FACT, reports.SALES_BY_DEVELOPMENT_MONTH_SQL),
+    "top_brokers_by_development": (["l_xvenda"] + SELLERS, reports.TOP_BROKERS_BY_DEVELOPMENT_SQL),
+    "settlement_receipts_stream": (["l_flanbaixa", "l_fxcx", "sv"], receipts.SETTLEMENT_RECEIPTS_SQL),
+    "cleared_cash_daily_stream": (["l_fxcx"], receipts.CLEARED_CASH_DAILY_SQL),
+    "land_validation": ([f"l_{t}" for t in extract.EXTRACTS], validate.LAND_VALIDATION_SQL),
+}
 
 
 def statements(s: Settings = DEFAULT) -> dict[str, str]:
     """Reference SQL per query name, for the given settings."""
-    ctes = {**landed_ctes(s), **model_ctes(s)}
-
-    def w(names: list[str], body: str) -> str:
-        return _with(ctes, names, body)
-
-    out = {
-        "extract_developments": w(["l_xempreendimento"], "SELECT * FROM l_xempreendimento"),
-        "extract_parties": w(["l_fcfo"], "SELECT * FROM l_fcfo"),
-        "extract_lots": w(["l_xsubunidade"], "SELECT * FROM l_xsubunidade"),
-        "extract_sales": w(["l_xvenda"], "SELECT * FROM l_xvenda"),
-        "extract_sale_items": w(["l_xitemvenda"], "SELECT * FROM l_xitemvenda"),
-        "extract_sellers": w(["l_xvendedor"], "SELECT * FROM l_xvendedor"),
-        "extract_interest_rules": w(["l_xregracomponentevenda"], "SELECT * FROM l_xregracomponentevenda"),
-        "extract_instalments": w(["l_xvendaparcela"], "SELECT * FROM l_xvendaparcela"),
-        "extract_ledger": w(["l_flan"], "SELECT * FROM l_flan"),
-        "extract_ledger_components": w(["l_flanintegracao"], "SELECT * FROM l_flanintegracao"),
-        "extract_settlements": w(["l_flanbaixa"], "SELECT * FROM l_flanbaixa"),
-        "extract_cash_lines": w(["l_fxcx"], "SELECT * FROM l_fxcx"),
-        "interest_rules": w(["l_xregracomponentevenda"], "SELECT * FROM l_xregracomponentevenda"),
-        "cash_lines": w(["l_fxcx"], "SELECT * FROM l_fxcx"),
-        "settlement_values": w(["l_flanbaixa", "l_fxcx", "sv"], "SELECT * FROM sv"),
-        "settlement_values_all_lines": w(["l_flanbaixa", "all_fxcx", "sv_all"], "SELECT * FROM sv_all"),
-        "receivables": w(LEDGER, "SELECT * FROM rec"),
-        "payables": w(["l_flanbaixa", "l_fxcx", "sv", "l_flan", "recv", "pay"], f"""
-            SELECT *, CAST(CASE WHEN statuslan IN (1, 2) THEN 0 ELSE valor - valor_pago END AS {MONEY}) AS valor_aberto
-            FROM pay"""),
-        "sale_instalments": w(LEDGER + ["l_xvendaparcela", "si"], "SELECT * FROM si"),
-        "early_receipts": w(LEDGER + ["l_xvendaparcela", "si", "l_xvenda", "er"], "SELECT * FROM er"),
-        "contract_interest": w(
-            ["l_flan", "l_xvendaparcela", "l_xvenda", "plan", "l_xregracomponentevenda", "ci"],
-            "SELECT num_venda, juros_fixos, parcelas_fixas FROM ci",
-        ),
-        "sale_balances": w(SALES[:-1], """
-            SELECT codcoligada, num_venda, quantidade_parcelas, valor_recebido, valor_a_receber, valor_em_atraso,
-                   parcelas_em_atraso, valor_em_atraso_financeiro, valor_em_atraso_permuta, recebido_a_vista,
-                   data_ultimo_pagamento, parcelas_fixas, juros_fixos FROM sb"""),
-        "sales": w(SALES, "SELECT * FROM sales"),
-        "overdue_by_development": w(SALES, f"""
-            SELECT cod_pess_empr, count(*) AS sales, count(*) FILTER (WHERE valor_em_atraso > 0) AS overdue_sales,
-                   CAST(sum(valor_em_atraso) AS {MONEY}) AS valor_em_atraso,
-                   CAST(sum(valor_em_atraso_financeiro) AS {MONEY}) AS valor_em_atraso_financeiro,
-                   CAST(sum(valor_em_atraso_permuta) AS {MONEY}) AS valor_em_atraso_permuta,
-                   CAST(sum(valor_a_receber) AS {MONEY}) AS valor_a_receber
-            FROM sales GROUP BY cod_pess_empr"""),
-        "top_overdue_sales": w(SALES, """
-            SELECT CAST(row_number() OVER (ORDER BY valor_em_atraso DESC, num_venda) AS INTEGER) AS rank,
-                   num_venda, codcoligada, cod_pess_empr, codcfo, valor_em_atraso, parcelas_em_atraso
-            FROM sales WHERE valor_em_atraso > 0 ORDER BY valor_em_atraso DESC, num_venda LIMIT 20"""),
-        "monthly_receipts": w(["l_flanbaixa", "l_fxcx", "sv"], f"""
-            SELECT codcoligada, CAST(date_trunc('month', data_baixa) AS DATE) AS month, count(*) AS settlements,
-                   CAST(sum(valor) AS {MONEY}) AS valor
-            FROM sv GROUP BY 1, 2"""),
-        "receivables_aging": w(LEDGER, f"""
-            SELECT codcoligada, bucket, count(*) AS entries, CAST(sum(valor_aberto) AS {MONEY}) AS valor_aberto FROM (
-              SELECT codcoligada, valor_aberto,
-                     CASE WHEN d <= 0 THEN 'not_due' WHEN d <= 30 THEN '001-030' WHEN d <= 90 THEN '031-090'
-                          WHEN d <= 180 THEN '091-180' WHEN d <= 365 THEN '181-365' ELSE '366+' END AS bucket
-              FROM (SELECT *, DATE '{s.as_of}' - datavencimento AS d FROM rec WHERE valor_aberto <> 0))
-            GROUP BY 1, 2"""),
-        "receipts_forecast": w(LEDGER + ["l_xvendaparcela", "si", "l_xvenda"], f"""
-            SELECT codcoligada, CAST(date_trunc('month', datavencimento) AS DATE) AS month, count(*) AS instalments,
-                   CAST(sum(valor_aberto) AS {MONEY}) AS valor_aberto,
-                   CAST(sum(CASE WHEN permuta = 'Não' THEN valor_aberto ELSE 0 END) AS {MONEY})
-                       AS valor_aberto_financeiro,
-                   CAST(sum(CASE WHEN permuta = 'Sim' THEN valor_aberto ELSE 0 END) AS {MONEY}) AS valor_aberto_permuta,
-                   CAST(sum(CASE WHEN datavencimento < DATE '{s.as_of}' THEN valor_aberto ELSE 0 END) AS {MONEY})
-                       AS valor_vencido,
-                   CAST(sum(CASE WHEN datavencimento < DATE '{s.as_of}' THEN 0 ELSE valor_aberto END) AS {MONEY})
-                       AS valor_a_vencer
-            FROM si WHERE statuslan <> 2 AND valor_aberto <> 0
-              AND EXISTS (SELECT 1 FROM l_xvenda v WHERE v.codcoligada = si.codcoligada AND v.num_venda = si.numvenda)
-            GROUP BY 1, 2"""),
-        "payables_open_by_company": w(["l_flanbaixa", "l_fxcx", "sv", "l_flan", "recv", "pay"], f"""
-            SELECT codcoligada, count(*) AS entries,
-                   count(*) FILTER (WHERE va <> 0) AS open_entries, CAST(sum(valor) AS {MONEY}) AS valor,
-                   CAST(sum(valor_pago) AS {MONEY}) AS valor_pago, CAST(sum(va) AS {MONEY}) AS valor_aberto
-            FROM (SELECT *, CASE WHEN statuslan IN (1, 2) THEN 0 ELSE valor - valor_pago END AS va FROM pay)
-            GROUP BY codcoligada"""),
-        "cancellation_rate_by_development": w(["l_xvenda"], """
-            SELECT cod_pess_empr, CAST(year(dat_venda) AS INTEGER) AS year,
-                   count(*) FILTER (WHERE cod_sit_venda IS NOT NULL AND cod_sit_venda <> 10) AS sales,
-                   count(*) FILTER (WHERE cod_sit_venda IS NOT NULL AND cod_sit_venda <> 10 AND cod_sit_venda >= 60)
-                       AS cancelled,
-                   CAST(CASE WHEN count(*) FILTER (WHERE cod_sit_venda IS NOT NULL AND cod_sit_venda <> 10) > 0
-                        THEN count(*) FILTER (WHERE cod_sit_venda IS NOT NULL AND cod_sit_venda <> 10
-                                              AND cod_sit_venda >= 60)
-                             / count(*) FILTER (WHERE cod_sit_venda IS NOT NULL AND cod_sit_venda <> 10)
-                        END AS DOUBLE) AS rate
-            FROM l_xvenda GROUP BY 1, 2"""),
-        "developments": w(["l_xempreendimento", "devs"], "SELECT * FROM devs"),
-        "lots": w(["l_xsubunidade", "lots"], "SELECT * FROM lots"),
-        "sale_items": w(PROPERTY, "SELECT * FROM items"),
-        "sale_broker": w(SELLERS, "SELECT * FROM broker"),
-        "sale_manager": w(SELLERS, "SELECT * FROM manager"),
-        "managers": w(SELLERS + ["managers"], "SELECT * FROM managers"),
-        "dim_development": w(["l_xempreendimento", "devs"], """
-            SELECT cod_pess_empr AS empreendimento_id, codcoligada AS coligada_id, nomefantasia AS nome_fantasia,
-                   nome, sigla, localizacao_id FROM devs"""),
-        "dim_lot": w(["l_xsubunidade", "lots"], f"""
-            SELECT lote_id, cod_pess_empr AS empreendimento_id, quadra_id, num_unid AS quadra, num_sub_unid AS lote,
-                   descricao, area AS area_lote, dsc_sit_sub_unid AS situacao_lote, CAST(0 AS {DEC}) AS preco_venda
-            FROM lots"""),
-        "dim_manager": w(SELLERS + ["managers"], """
-            SELECT DISTINCT * FROM (
-              SELECT codcfo AS gerente_id, nome, nomefantasia AS nome_fantasia, cidade, codetd AS estado FROM managers
-              UNION ALL SELECT '00000000', 'Não Definido', 'Não Definido', 'Não Definido', 'ND')"""),
-        "fact_sales": w(SALES + PROPERTY + SELLERS + ["fact"], "SELECT * FROM fact"),
-        "sales_by_development_month": w(SALES + PROPERTY + SELLERS + ["fact"], f"""
-            SELECT empreendimento_id, CAST(date_trunc('month', data_venda) AS DATE) AS month,
-                   count(DISTINCT venda_id) AS sales, count(*) AS lots, CAST(sum(valor_venda) AS {MONEY}) AS valor_venda
-            FROM fact GROUP BY 1, 2"""),
-        "top_brokers_by_development": w(["l_xvenda"] + SELLERS, """
-            SELECT cod_pess_empr, CAST(rank AS INTEGER) AS rank, codcfo, sales FROM (
-              SELECT cod_pess_empr, codcfo, sales,
-                     row_number() OVER (PARTITION BY cod_pess_empr ORDER BY sales DESC, codcfo) AS rank
-              FROM (SELECT v.cod_pess_empr, b.codcfo, count(*) AS sales
-                    FROM l_xvenda v JOIN broker b ON b.codcoligada = v.codcoligada AND b.num_venda = v.num_venda
-                    WHERE v.cod_sit_venda <> 10 AND v.cod_pess_empr IS NOT NULL
-                    GROUP BY 1, 2))
-            WHERE rank <= 3"""),
-        # Both sums are positive with 4 decimals; cents = floor((200 v + a) / 2 a) rounds half up exactly.
-        "customer_features": f"""
-            SELECT codcfo, CAST((200 * _v + _a) // (2 * _a) AS DECIMAL(38,0)) / 100 AS valorm2
-            FROM ({_features(s, study=False)})""",
-        "customer_features_study": f"""
-            SELECT codcfo, CAST((200 * _v + _a) // (2 * _a) AS DECIMAL(38,0)) / 100 AS valorm2
-            FROM ({_features(s, study=True)})""",
-        "settlement_receipts_stream": w(["l_flanbaixa", "l_fxcx", "sv"], f"""
-            SELECT codcoligada, idlan, count(*) AS settlements, CAST(sum(valor) AS {MONEY}) AS received,
-                   max(data_baixa) AS last_data_baixa
-            FROM sv GROUP BY codcoligada, idlan"""),
-        "cleared_cash_daily_stream": w(["l_fxcx"], f"""
-            SELECT codcoligada, datacompensacao AS day, count(*) AS lines,
-                   CAST(coalesce(sum(valor) FILTER (WHERE valor > 0), 0) AS {MONEY}) AS inflow,
-                   CAST(coalesce(sum(valor) FILTER (WHERE valor < 0), 0) AS {MONEY}) AS outflow,
-                   CAST(coalesce(sum(valor), 0) AS {MONEY}) AS net
-            FROM l_fxcx GROUP BY codcoligada, datacompensacao"""),
-        "land_validation": w([f"l_{t}" for t in RAW_TABLES], _validation_sql()),
-        "null_counts": _null_counts_sql(),
-        "table_shape": _table_shape_sql(),
-        "describe_table": _describe_sql(),
-    }
-    for name in ("customer_features", "customer_features_study"):
-        out[name] = f"SELECT codcfo, CAST(valorm2 AS DECIMAL(38,2)) AS valorm2 FROM ({out[name]})"
+    ctes = named_statements(s)
+    p = params(s)
+    out = {name: _with(ctes, names, body.format(**p)) for name, (names, body) in QUERIES.items()}
+    out["customer_features"] = segment.CUSTOMER_FEATURES_SQL.format(
+        development_filter=f"AND v.cod_pess_empr <> {s.excluded_development}", **p
+    )
+    out["customer_features_study"] = segment.CUSTOMER_FEATURES_SQL.format(development_filter="", **p)
+    out["null_counts"] = warehouse.NULL_COUNTS_SQL
+    out["table_shape"] = warehouse.TABLE_SHAPE_SQL
+    out["describe_table"] = warehouse.DESCRIBE_SETTLEMENTS_SQL
     return out
 
 
-def _validation_sql() -> str:
-    parts = []
-    for table, spec in LANDED.items():
-        lt = f"l_{table}"
-        checks = [("null_key", k, f"{k} IS NULL") for k in spec.key]
-        checks += [("too_long", c, f"length({c}) > {n}") for c, n in spec.max_length.items()]
-        checks += [("null_amount", c, f"{c} IS NULL") for c in spec.required]
-        for rule, col, cond in checks:
-            parts.append(
-                f"SELECT '{table}' AS table_name, '{rule}' AS rule, '{col}' AS column_name, count(*) AS bad_rows "
-                f"FROM {lt} WHERE {cond} HAVING count(*) > 0"
-            )
-        keys = ", ".join(spec.key)
-        parts.append(
-            f"SELECT '{table}', 'duplicate_key', '{','.join(spec.key)}', CAST(sum(n) AS BIGINT) FROM "
-            f"(SELECT count(*) AS n FROM {lt} GROUP BY {keys} HAVING count(*) > 1) HAVING count(*) > 0"
-        )
-    return "\nUNION ALL\n".join(parts)
-
-
-def _null_counts_sql() -> str:
-    parts = []
-    for table in RAW_TABLES:
-        for f in raw_schema(table).fields:
-            parts.append(
-                f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, "
-                f"count(*) FILTER (WHERE {f.name} IS NULL) AS nulls FROM {table}"
-            )
-    return "\nUNION ALL\n".join(parts)
-
-
-def _table_shape_sql() -> str:
-    parts = []
-    for table in RAW_TABLES:
-        schema = raw_schema(table)
-        types = ",".join(f"{f.name}:{f.dataType.simpleString()}" for f in schema.fields)
-        parts.append(
-            f"SELECT '{table}' AS table_name, count(*) AS row_count, CAST({len(schema.fields)} AS INTEGER) "
-            f"AS column_count, '{types}' AS column_types FROM {table}"
-        )
-    return "\nUNION ALL\n".join(parts)
-
-
-def _describe_sql() -> str:
-    parts = []
-    for f in raw_schema("flanbaixa").fields:
-        if f.dataType.simpleString() in ("int", "bigint", "decimal(15,4)"):
-            x = f"CAST({f.name} AS DOUBLE)"
-            parts.append(
-                f"SELECT '{f.name}' AS column_name, count({x}) AS count, avg({x}) AS mean, stddev_samp({x}) AS std, "
-                f"min({x}) AS min, quantile_cont({x}, 0.25) AS p25, quantile_cont({x}, 0.5) AS p50, "
-                f"quantile_cont({x}, 0.75) AS p75, max({x}) AS max FROM flanbaixa"
-            )
-    return "\nUNION ALL\n".join(parts)
-
-
 def all_sql(s: Settings = DEFAULT) -> dict[str, str]:
     """Every reference statement with the default settings."""
     return statements(s)

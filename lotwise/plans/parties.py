@@ -192,3 +192,48 @@ def dim_customer(customer_rows: DataFrame, details: DataFrame | None = None) ->
         upper_decode("cod_sexo", {"M": "Masculino", "F": "Feminino"}, UNDEFINED).alias("sexo"),
         upper_decode("pg_aluguel", {"S": "Sim", "N": "Não"}, "ND").alias("paga_aluguel"),
     )
+
+
+# Reference SQL for DuckDB over the raw extracts (registered as views under their
+# names).  Placeholders in braces are filled from the settings; names such as
+# ``l_flan`` or ``sv`` are the statements above or in sibling modules, joined into
+# one statement by ``lotwise.plans.oracles``.
+
+# Broker credited with each sale: highest seller id among brokers.
+SALE_BROKER_SQL = """
+SELECT codcoligada, num_venda, idvendedor, codcfo, grpven FROM (
+  SELECT s.codcoligada, s.num_venda, s.idvendedor, p.codcfo, p.grpven,
+         row_number() OVER (PARTITION BY s.codcoligada, s.num_venda ORDER BY s.idvendedor DESC) AS rn
+  FROM l_xvendedor s JOIN l_fcfo p ON p.codcoligada = s.codcolcfo AND p.codcfo = s.codcfo
+  WHERE p.grpven IN ({broker_groups})) WHERE rn = 1
+"""
+
+
+# Manager credited with each sale, the sales director left out.
+SALE_MANAGER_SQL = """
+SELECT codcoligada, num_venda, idvendedor, codcfo, grpven FROM (
+  SELECT s.codcoligada, s.num_venda, s.idvendedor, p.codcfo, p.grpven,
+         row_number() OVER (PARTITION BY s.codcoligada, s.num_venda ORDER BY s.idvendedor DESC) AS rn
+  FROM l_xvendedor s JOIN l_fcfo p ON p.codcoligada = s.codcolcfo AND p.codcfo = s.codcfo
+  WHERE p.grpven IN ({manager_groups}) AND s.codcfo <> {sales_director}) WHERE rn = 1
+"""
+
+
+# Parties credited as manager, with their age.
+MANAGERS_SQL = """
+SELECT codcoligada, codcfo, nome, nomefantasia, bairro, cidade, codetd, cep, codmunicipio, dtnascimento,
+       CAST(date_part('year', DATE '{as_of}') - date_part('year', dtnascimento)
+            - CASE WHEN (date_part('month', DATE '{as_of}'), date_part('day', DATE '{as_of}'))
+                        < (date_part('month', dtnascimento), date_part('day', dtnascimento))
+                   THEN 1 ELSE 0 END AS INTEGER) AS idade
+FROM l_fcfo p
+WHERE p.codcfo <> {sales_director} AND EXISTS (SELECT 1 FROM manager m WHERE m.codcfo = p.codcfo)
+"""
+
+
+# Manager dimension with an unknown member (from managers).
+DIM_MANAGER_SQL = """
+SELECT DISTINCT * FROM (
+  SELECT codcfo AS gerente_id, nome, nomefantasia AS nome_fantasia, cidade, codetd AS estado FROM managers
+  UNION ALL SELECT '00000000', 'Não Definido', 'Não Definido', 'Não Definido', 'ND')
+"""

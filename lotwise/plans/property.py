@@ -132,3 +132,62 @@ def dim_block(block_rows: DataFrame) -> DataFrame:
         F.col("dsc_local").alias("descricao"),
         F.col("qtd_sub_unid").alias("qtd_lotes"),
     )
+
+
+# Reference SQL for DuckDB over the raw extracts (registered as views under their
+# names).  Placeholders in braces are filled from the settings; names such as
+# ``l_flan`` or ``sv`` are the statements above or in sibling modules, joined into
+# one statement by ``lotwise.plans.oracles``.
+
+# Developments with location key and short code.
+DEVELOPMENTS_SQL = """
+SELECT *, concat_ws('|', coalesce(uf, ''), coalesce(codmunicipio, '')) AS localizacao_id,
+       CASE WHEN cod_pess_empr BETWEEN {development_code_min} AND {development_code_max}
+                 AND cod_pess_empr NOT IN ({development_code_exceptions})
+            THEN 'EMP ' || lpad(CAST(cod_pess_empr AS VARCHAR), 2, '0') ELSE 'Outros' END AS sigla
+FROM l_xempreendimento
+"""
+
+
+# Lots with block and lot keys and padded numbers.
+LOTS_SQL = """
+SELECT cod_pess_empr,
+       concat_ws('|', CAST(cod_pess_empr AS VARCHAR), num_unid) AS quadra_id,
+       concat_ws('|', CAST(cod_pess_empr AS VARCHAR), num_unid, num_sub_unid) AS lote_id,
+       right('000' || rtrim(coalesce(num_unid, '')), 3) AS num_unid,
+       right('000' || rtrim(coalesce(num_sub_unid, '')), 3) AS num_sub_unid,
+       descricao, area, cod_sit_sub_unid, dsc_sit_sub_unid, cod_prefeitura,
+       codcoltabprecosubunid, numtabprecosubunid
+FROM l_xsubunidade
+"""
+
+
+# Sold lots whose development and lot exist.
+SALE_ITEMS_SQL = """
+SELECT i.num_venda,
+       concat_ws('|', CAST(i.cod_pess_empr AS VARCHAR), i.num_unid) AS quadra_id,
+       concat_ws('|', CAST(i.cod_pess_empr AS VARCHAR), i.num_unid, i.num_sub_unid) AS lote_id,
+       e.nomefantasia AS empreendimento,
+       right('000' || rtrim(i.num_unid), 3) AS quadra, right('000' || rtrim(i.num_sub_unid), 3) AS lote,
+       CAST(coalesce(i.vr_item, 0) AS DECIMAL(15,4)) AS vr_item, CAST(coalesce(i.vr_desc, 0) AS DECIMAL(15,4)) AS vr_desc,
+       CAST(coalesce(i.vr_acrescimo, 0) AS DECIMAL(15,4)) AS vr_acrescimo
+FROM l_xitemvenda i
+JOIN l_xempreendimento e ON e.cod_pess_empr = i.cod_pess_empr
+JOIN l_xsubunidade l ON l.cod_pess_empr = i.cod_pess_empr AND l.num_unid = i.num_unid
+                     AND l.num_sub_unid = i.num_sub_unid
+"""
+
+
+# Development dimension (from devs).
+DIM_DEVELOPMENT_SQL = """
+SELECT cod_pess_empr AS empreendimento_id, codcoligada AS coligada_id, nomefantasia AS nome_fantasia,
+       nome, sigla, localizacao_id FROM devs
+"""
+
+
+# Lot dimension (from lots).
+DIM_LOT_SQL = """
+SELECT lote_id, cod_pess_empr AS empreendimento_id, quadra_id, num_unid AS quadra, num_sub_unid AS lote,
+       descricao, area AS area_lote, dsc_sit_sub_unid AS situacao_lote, CAST(0 AS DECIMAL(15,4)) AS preco_venda
+FROM lots
+"""

@@ -114,3 +114,75 @@ def sales_by_development_month(fact: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lots"),
         money(F.sum("valor_venda")).alias("valor_venda"),
     )
+
+
+# Reference SQL for DuckDB over the raw extracts (registered as views under their
+# names).  Placeholders in braces are filled from the settings; names such as
+# ``l_flan`` or ``sv`` are the statements above or in sibling modules, joined into
+# one statement by ``lotwise.plans.oracles``.
+
+# Money recognised per company and month of settlement (from sv).
+MONTHLY_RECEIPTS_SQL = """
+SELECT codcoligada, CAST(date_trunc('month', data_baixa) AS DATE) AS month, count(*) AS settlements,
+       CAST(sum(valor) AS DECIMAL(38,4)) AS valor
+FROM sv GROUP BY 1, 2
+"""
+
+
+# Open receivables per company by days overdue (from rec).
+RECEIVABLES_AGING_SQL = """
+SELECT codcoligada, bucket, count(*) AS entries, CAST(sum(valor_aberto) AS DECIMAL(38,4)) AS valor_aberto FROM (
+  SELECT codcoligada, valor_aberto,
+         CASE WHEN d <= 0 THEN 'not_due' WHEN d <= 30 THEN '001-030' WHEN d <= 90 THEN '031-090'
+              WHEN d <= 180 THEN '091-180' WHEN d <= 365 THEN '181-365' ELSE '366+' END AS bucket
+  FROM (SELECT *, DATE '{as_of}' - datavencimento AS d FROM rec WHERE valor_aberto <> 0))
+GROUP BY 1, 2
+"""
+
+
+# Money still expected per company and month of due date (from si).
+RECEIPTS_FORECAST_SQL = """
+SELECT codcoligada, CAST(date_trunc('month', datavencimento) AS DATE) AS month, count(*) AS instalments,
+       CAST(sum(valor_aberto) AS DECIMAL(38,4)) AS valor_aberto,
+       CAST(sum(CASE WHEN permuta = 'Não' THEN valor_aberto ELSE 0 END) AS DECIMAL(38,4))
+           AS valor_aberto_financeiro,
+       CAST(sum(CASE WHEN permuta = 'Sim' THEN valor_aberto ELSE 0 END) AS DECIMAL(38,4)) AS valor_aberto_permuta,
+       CAST(sum(CASE WHEN datavencimento < DATE '{as_of}' THEN valor_aberto ELSE 0 END) AS DECIMAL(38,4))
+           AS valor_vencido,
+       CAST(sum(CASE WHEN datavencimento < DATE '{as_of}' THEN 0 ELSE valor_aberto END) AS DECIMAL(38,4))
+           AS valor_a_vencer
+FROM si WHERE statuslan <> 2 AND valor_aberto <> 0
+  AND EXISTS (SELECT 1 FROM l_xvenda v WHERE v.codcoligada = si.codcoligada AND v.num_venda = si.numvenda)
+GROUP BY 1, 2
+"""
+
+
+# Open payables per company (from pay).
+PAYABLES_OPEN_BY_COMPANY_SQL = """
+SELECT codcoligada, count(*) AS entries,
+       count(*) FILTER (WHERE va <> 0) AS open_entries, CAST(sum(valor) AS DECIMAL(38,4)) AS valor,
+       CAST(sum(valor_pago) AS DECIMAL(38,4)) AS valor_pago, CAST(sum(va) AS DECIMAL(38,4)) AS valor_aberto
+FROM (SELECT *, CASE WHEN statuslan IN (1, 2) THEN 0 ELSE valor - valor_pago END AS va FROM pay)
+GROUP BY codcoligada
+"""
+
+
+# The three brokers with most non-draft sales per development.
+TOP_BROKERS_BY_DEVELOPMENT_SQL = """
+SELECT cod_pess_empr, CAST(rank AS INTEGER) AS rank, codcfo, sales FROM (
+  SELECT cod_pess_empr, codcfo, sales,
+         row_number() OVER (PARTITION BY cod_pess_empr ORDER BY sales DESC, codcfo) AS rank
+  FROM (SELECT v.cod_pess_empr, b.codcfo, count(*) AS sales
+        FROM l_xvenda v JOIN broker b ON b.codcoligada = v.codcoligada AND b.num_venda = v.num_venda
+        WHERE v.cod_sit_venda <> 10 AND v.cod_pess_empr IS NOT NULL
+        GROUP BY 1, 2))
+WHERE rank <= 3
+"""
+
+
+# Sold lots and sale value per development and month (from fact).
+SALES_BY_DEVELOPMENT_MONTH_SQL = """
+SELECT empreendimento_id, CAST(date_trunc('month', data_venda) AS DATE) AS month,
+       count(DISTINCT venda_id) AS sales, count(*) AS lots, CAST(sum(valor_venda) AS DECIMAL(38,4)) AS valor_venda
+FROM fact GROUP BY 1, 2
+"""

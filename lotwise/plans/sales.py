@@ -142,3 +142,76 @@ def approx_distinct_buyers_by_development(landed_sales: DataFrame, rsd: float =
     return landed_sales.groupBy("cod_pess_empr").agg(
         F.approx_count_distinct("codcfo", rsd).cast("bigint").alias("buyers")
     )
+
+
+# Reference SQL for DuckDB over the raw extracts (registered as views under their
+# names).  Placeholders in braces are filled from the settings; names such as
+# ``l_flan`` or ``sv`` are the statements above or in sibling modules, joined into
+# one statement by ``lotwise.plans.oracles``.
+
+# Every landed sale with labels, balances, flags and delinquency.
+SALES_SQL = """
+SELECT v.num_venda, v.codcoligada, v.num_cont, v.cod_pess_empr, v.dat_venda, v.dat_cancela, v.dat_quit,
+       v.codcfo, v.cod_sit_venda, v.cod_mod_venda, CAST(NULL AS VARCHAR) AS dsc_sit_venda,
+       coalesce(v.tipven, '1') AS tipven, CAST(coalesce(v.cod_mod_venda, 0) AS INTEGER) AS modalidade_id,
+       CASE WHEN coalesce(v.tipven, '1') IN ('1', '7') THEN 'Venda Normal'
+            WHEN coalesce(v.tipven, '1') = '2' THEN 'Desmembramento'
+            WHEN coalesce(v.tipven, '1') = '3' THEN 'Unificação'
+            WHEN coalesce(v.tipven, '1') IN ('4', '5') THEN 'Troca de Lote'
+            WHEN coalesce(v.tipven, '1') = '6' THEN 'Doação'
+            WHEN coalesce(v.tipven, '1') = '8' THEN 'Parceria (Permuta)'
+            ELSE 'Outros Fins' END AS dsc_tipo_venda,
+       CAST(0 AS INTEGER) AS motivo_distrato_id,
+       CAST(coalesce(sb.valor_recebido, 0) AS DECIMAL(38,4)) AS valor_recebido,
+       CAST(coalesce(sb.valor_a_receber, 0) AS DECIMAL(38,4)) AS valor_a_receber,
+       CAST(coalesce(sb.valor_em_atraso, 0) AS DECIMAL(38,4)) AS valor_em_atraso,
+       CAST(coalesce(sb.parcelas_em_atraso, 0) AS BIGINT) AS parcelas_em_atraso,
+       CAST(coalesce(sb.recebido_a_vista, 0) AS DECIMAL(38,4)) AS recebido_a_vista,
+       CAST(coalesce(sb.valor_em_atraso_financeiro, 0) AS DECIMAL(38,4)) AS valor_em_atraso_financeiro,
+       CAST(coalesce(sb.valor_em_atraso_permuta, 0) AS DECIMAL(38,4)) AS valor_em_atraso_permuta,
+       sb.parcelas_fixas, sb.juros_fixos,
+       CASE WHEN sb.data_ultimo_pagamento = DATE '1900-01-01' THEN NULL ELSE sb.data_ultimo_pagamento END
+            AS data_ultimo_pagamento,
+       v.cod_sit_venda = 40 AS venda_ativa, v.cod_sit_venda = 50 AS venda_quitada,
+       v.cod_sit_venda >= 60 AS venda_distratada,
+       CASE WHEN v.dat_quit IS NULL THEN 'Não'
+            WHEN (v.dat_quit - v.dat_venda) <= {upfront_payoff_days} OR sb.quantidade_parcelas <= 1
+            THEN 'Sim' ELSE 'ND' END AS venda_a_vista,
+       CASE WHEN coalesce(sb.valor_em_atraso, 0) > 0 THEN 'Inadimplente' ELSE 'Adimplente' END
+            AS situacao_financeira
+FROM l_xvenda v LEFT JOIN sb ON sb.codcoligada = v.codcoligada AND sb.num_venda = v.num_venda
+"""
+
+
+# Overdue amounts and sales per development (from sales).
+OVERDUE_BY_DEVELOPMENT_SQL = """
+SELECT cod_pess_empr, count(*) AS sales, count(*) FILTER (WHERE valor_em_atraso > 0) AS overdue_sales,
+       CAST(sum(valor_em_atraso) AS DECIMAL(38,4)) AS valor_em_atraso,
+       CAST(sum(valor_em_atraso_financeiro) AS DECIMAL(38,4)) AS valor_em_atraso_financeiro,
+       CAST(sum(valor_em_atraso_permuta) AS DECIMAL(38,4)) AS valor_em_atraso_permuta,
+       CAST(sum(valor_a_receber) AS DECIMAL(38,4)) AS valor_a_receber
+FROM sales GROUP BY cod_pess_empr
+"""
+
+
+# The twenty sales with the largest overdue amount (from sales).
+TOP_OVERDUE_SALES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY valor_em_atraso DESC, num_venda) AS INTEGER) AS rank,
+       num_venda, codcoligada, cod_pess_empr, codcfo, valor_em_atraso, parcelas_em_atraso
+FROM sales WHERE valor_em_atraso > 0 ORDER BY valor_em_atraso DESC, num_venda LIMIT 20
+"""
+
+
+# Share of sales cancelled per development and year.
+CANCELLATION_RATE_BY_DEVELOPMENT_SQL = """
+SELECT cod_pess_empr, CAST(year(dat_venda) AS INTEGER) AS year,
+       count(*) FILTER (WHERE cod_sit_venda IS NOT NULL AND cod_sit_venda <> 10) AS sales,
+       count(*) FILTER (WHERE cod_sit_venda IS NOT NULL AND cod_sit_venda <> 10 AND cod_sit_venda >= 60)
+           AS cancelled,
+       CAST(CASE WHEN count(*) FILTER (WHERE cod_sit_venda IS NOT NULL AND cod_sit_venda <> 10) > 0
+            THEN count(*) FILTER (WHERE cod_sit_venda IS NOT NULL AND cod_sit_venda <> 10
+                                  AND cod_sit_venda >= 60)
+                 / count(*) FILTER (WHERE cod_sit_venda IS NOT NULL AND cod_sit_venda <> 10)
+            END AS DOUBLE) AS rate
+FROM l_xvenda GROUP BY 1, 2
+"""

@@ -223,3 +223,33 @@ def approx_cluster_quartiles(clustering: DataFrame, accuracy: int = 10_000) -> D
         F.col("_q")[1].alias("p50"),
         F.col("_q")[2].alias("p75"),
     )
+
+
+# Reference SQL for DuckDB over the raw extracts (registered as views under their
+# names).  Placeholders in braces are filled from the settings; names such as
+# ``l_flan`` or ``sv`` are the statements above or in sibling modules, joined into
+# one statement by ``lotwise.plans.oracles``.
+
+# Price paid per m2 per customer; {development_filter} leaves out the excluded development or nothing.
+# Both sums are positive with 4 decimals; cents = floor((200 v + a) / 2 a) rounds half up exactly.
+CUSTOMER_FEATURES_SQL = """
+SELECT codcfo, CAST(valorm2 AS DECIMAL(38,2)) AS valorm2 FROM (
+  SELECT codcfo, CAST((200 * _v + _a) // (2 * _a) AS DECIMAL(38,0)) / 100 AS valorm2
+  FROM (
+    WITH v AS (SELECT DISTINCT num_venda, cod_pess_empr, codcolcfo, codcfo, valor_venda FROM xvenda),
+         i AS (SELECT DISTINCT num_venda, cod_pess_empr, num_unid, num_sub_unid FROM xitemvenda),
+         l AS (SELECT DISTINCT cod_pess_empr, num_unid, num_sub_unid, area FROM xsubunidade),
+         e AS (SELECT DISTINCT cod_pess_empr FROM xempreendimento),
+         g AS (
+           SELECT v.codcolcfo, v.codcfo, sum(v.valor_venda) AS valor, sum(l.area) AS area
+           FROM v JOIN i ON i.num_venda = v.num_venda
+                  JOIN l ON l.cod_pess_empr = i.cod_pess_empr AND l.num_unid = i.num_unid
+                        AND l.num_sub_unid = i.num_sub_unid
+                  JOIN e ON e.cod_pess_empr = v.cod_pess_empr
+           WHERE v.valor_venda > {min_sale_value} AND l.area > 0 {development_filter}
+           GROUP BY v.codcolcfo, v.codcfo)
+    SELECT g.codcfo, CAST(g.valor * 10000 AS HUGEINT) AS _v, CAST(g.area * 10000 AS HUGEINT) AS _a
+    FROM g
+    WHERE EXISTS (SELECT 1 FROM fcfo f WHERE f.codcoligada = g.codcolcfo AND f.codcfo = g.codcfo)
+      AND g.codcfo NOT IN ({excluded_customers})))
+"""

@@ -110,3 +110,26 @@ def current_totals(spark: SparkSession, output_dir: str, keys: list[str], merge:
         agg = F.sum(col) if how == "sum" else F.max(col)
         aggs.append((money(agg) if dict(df.dtypes)[col].startswith("decimal") else agg).alias(col))
     return df.groupBy(*keys).agg(*aggs)
+
+
+# Reference SQL for DuckDB over the raw extracts (registered as views under their
+# names).  Placeholders in braces are filled from the settings; names such as
+# ``l_flan`` or ``sv`` are the statements above or in sibling modules, joined into
+# one statement by ``lotwise.plans.oracles``.
+
+# Receipt totals per ledger entry (from sv).
+SETTLEMENT_RECEIPTS_SQL = """
+SELECT codcoligada, idlan, count(*) AS settlements, CAST(sum(valor) AS DECIMAL(38,4)) AS received,
+       max(data_baixa) AS last_data_baixa
+FROM sv GROUP BY codcoligada, idlan
+"""
+
+
+# Cleared cash per company and day.
+CLEARED_CASH_DAILY_SQL = """
+SELECT codcoligada, datacompensacao AS day, count(*) AS lines,
+       CAST(coalesce(sum(valor) FILTER (WHERE valor > 0), 0) AS DECIMAL(38,4)) AS inflow,
+       CAST(coalesce(sum(valor) FILTER (WHERE valor < 0), 0) AS DECIMAL(38,4)) AS outflow,
+       CAST(coalesce(sum(valor), 0) AS DECIMAL(38,4)) AS net
+FROM l_fxcx GROUP BY codcoligada, datacompensacao
+"""

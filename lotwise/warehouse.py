@@ -19,7 +19,7 @@ from lotwise.operators import profile
 from lotwise.plans import ledger, marts, parties, property, reports, segment
 from lotwise.plans import sales as sales_plans
 from lotwise.plans.validate import land_validation as validate_landed
-from lotwise.schemas import RAW_TABLES
+from lotwise.schemas import RAW_TABLES, raw_schema
 from lotwise.sources.landed import LandedTables
 
 
@@ -513,3 +513,48 @@ def build_warehouse(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame
     jobs.nightly_extract(spark, base_dir, snapshots, settings)
     jobs.customer_segmentation(spark, base_dir, clusters, settings)
     return jobs.build_warehouse(spark, snapshots, clusters, marts_root, settings)
+
+
+def _null_counts_sql() -> str:
+    parts = []
+    for table in RAW_TABLES:
+        for f in raw_schema(table).fields:
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, "
+                f"count(*) FILTER (WHERE {f.name} IS NULL) AS nulls FROM {table}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+def _table_shape_sql() -> str:
+    parts = []
+    for table in RAW_TABLES:
+        schema = raw_schema(table)
+        types = ",".join(f"{f.name}:{f.dataType.simpleString()}" for f in schema.fields)
+        parts.append(
+            f"SELECT '{table}' AS table_name, count(*) AS row_count, CAST({len(schema.fields)} AS INTEGER) "
+            f"AS column_count, '{types}' AS column_types FROM {table}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+def _describe_sql() -> str:
+    parts = []
+    for f in raw_schema("flanbaixa").fields:
+        if f.dataType.simpleString() in ("int", "bigint", "decimal(15,4)"):
+            x = f"CAST({f.name} AS DOUBLE)"
+            parts.append(
+                f"SELECT '{f.name}' AS column_name, count({x}) AS count, avg({x}) AS mean, stddev_samp({x}) AS std, "
+                f"min({x}) AS min, quantile_cont({x}, 0.25) AS p25, quantile_cont({x}, 0.5) AS p50, "
+                f"quantile_cont({x}, 0.75) AS p75, max({x}) AS max FROM flanbaixa"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+# Reference SQL for DuckDB over the raw extracts (registered as views under their names).
+# NULLs per column of every raw extract.
+NULL_COUNTS_SQL = _null_counts_sql()
+# Row count, column count and column types of every raw extract.
+TABLE_SHAPE_SQL = _table_shape_sql()
+# Count, mean, deviation, extremes and quartiles of each numeric settlement column.
+DESCRIBE_SETTLEMENTS_SQL = _describe_sql()
