@@ -98,6 +98,11 @@ class Settings:
     # Skew handling: a join key with more rows than this is spread over salts
     # of about this many rows each.
     hot_rows_per_bucket: int = 1_000_000
+    # Landed tables written bucketed by their ledger-entry key, so the
+    # receivables chain joins and aggregates them without a shuffle.  None
+    # takes the session's spark.sql.shuffle.partitions when the snapshot is
+    # written (the count is stored with the table, so readers never guess it).
+    snapshot_buckets: int | None = None
     # Salt of the name masking; change it to draw a different set of names.
     mask_salt: str = "lotwise"
     # Longest lot description kept on landing.

@@ -23,6 +23,17 @@ CLUSTER_TABLE = "clientes_clustering"
 MARTS = ("dim_development", "dim_lot", "dim_customer_tier", "dim_manager", "fact_sales")
 
 
+# Landed tables stored bucketed by the ledger-entry key the receivables chain
+# joins and aggregates on.  The keys are entry ids, never hot, so the buckets
+# are even.  Tables keyed by cash line or development are left unbucketed:
+# one placeholder line or one development can hold a third of their rows.
+SNAPSHOT_BUCKETING = {
+    "flan": ("codcoligada", "idlan"),
+    "flanintegracao": ("codcoligada", "idlan"),
+    "xvendaparcela": ("codcollan", "idlan"),
+}
+
+
 class LandingError(RuntimeError):
     """A landed table broke its declared schema; nothing was published."""
 
@@ -51,8 +62,13 @@ def nightly_extract(
     names = list(tables)
     plans = {name: source.landed(name) for name in names}
 
+    buckets = settings.snapshot_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+
     def land(name: str) -> int:
-        return publish.write_counted(plans[name], os.path.join(run_dir, name), mode="errorifexists")
+        path = os.path.join(run_dir, name)
+        if name in SNAPSHOT_BUCKETING:
+            return publish.write_bucketed(plans[name], path, SNAPSHOT_BUCKETING[name], buckets)
+        return publish.write_counted(plans[name], path, mode="errorifexists")
 
     # The tables are independent, so their writes run as concurrent Spark jobs.
     with ThreadPoolExecutor(max_workers=min(4, len(names))) as pool:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.config import DEFAULT, Settings
 from lotwise.plans import extract
+from lotwise.sources.publish import read_table
 from lotwise.sources.tables import read_raw
 
 
@@ -56,7 +57,11 @@ class LandedTables:
 
 
 class SnapshotTables(LandedTables):
-    """Landed tables read from a published snapshot folder instead of raw extracts."""
+    """Landed tables read from a published snapshot folder instead of raw extracts.
+
+    Tables the snapshot stored bucketed come back with their bucketing, so the
+    ledger chain joins them on the entry key without shuffling them again.
+    """
 
     def __init__(self, spark: SparkSession, snapshot_dir: str, raw_dir: str | None = None,
                  settings: Settings = DEFAULT):
@@ -67,7 +72,7 @@ class SnapshotTables(LandedTables):
         if name not in self._landed:
             import os
 
-            self._landed[name] = self.spark.read.parquet(os.path.join(self.snapshot_dir, name))
+            self._landed[name] = read_table(self.spark, os.path.join(self.snapshot_dir, name))
         return self._landed[name]
 
     def counting_rows(self, name: str) -> DataFrame:
