@@ -175,6 +175,7 @@ QUERIES: dict[str, tuple[list[str], str]] = {
     "monthly_receipts": (["l_flanbaixa", "l_fxcx", "sv"], reports.MONTHLY_RECEIPTS_SQL),
     "receivables_aging": (LEDGER, reports.RECEIVABLES_AGING_SQL),
     "receipts_forecast": (LEDGER + ["l_xvendaparcela", "si", "l_xvenda"], reports.RECEIPTS_FORECAST_SQL),
+    "receipt_punctuality": (LEDGER, reports.RECEIPT_PUNCTUALITY_SQL),
     "payables_open_by_company": (PAYABLES, reports.PAYABLES_OPEN_BY_COMPANY_SQL),
     "cancellation_rate_by_development": (["l_xvenda"], sales.CANCELLATION_RATE_BY_DEVELOPMENT_SQL),
     "developments": (["l_xempreendimento", "devs"], "SELECT * FROM devs"),

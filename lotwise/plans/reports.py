@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lotwise.functions.columns import money, month_start
+from lotwise.operators.joins import DEFAULT_ROWS_PER_BUCKET, salted_lookup_join
 
 
 def monthly_receipts(values: DataFrame) -> DataFrame:
@@ -77,6 +78,48 @@ def receipts_forecast(instalments: DataFrame, sales: DataFrame, as_of: dt.date)
     )
 
 
+def receipt_punctuality(
+    receivable: DataFrame,
+    values: DataFrame,
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    hot_source: DataFrame | None = None,
+) -> DataFrame:
+    """Money received on time and late per company and month of due date.
+
+    A settlement is on time when its effective date is on or before its
+    entry's due date.  Each settlement meets its entry's due date through the
+    skew-safe lookup join (``hot_source`` holds the settlements' entry keys for
+    counting), then everything is summed per (company, month), so the two
+    received columns of a group add up to its entries' amount received.
+    """
+    keys = ["codcoligada", "idlan"]
+    due = receivable.select(*keys, "datavencimento")
+    timed = salted_lookup_join(
+        values.select(*keys, "data_baixa", "valor"), due, keys, keys, how="inner",
+        rows_per_bucket=rows_per_bucket, hot_source=hot_source,
+    )
+    on_time = F.col("data_baixa") <= F.col("datavencimento")
+    month = month_start("datavencimento").alias("month")
+    paid = timed.groupBy("codcoligada", month).agg(
+        F.sum(F.when(on_time, F.col("valor")).otherwise(F.lit(0))).alias("_no_prazo"),
+        F.sum(F.when(on_time, F.lit(0)).otherwise(F.col("valor"))).alias("_com_atraso"),
+    )
+    owed = receivable.groupBy("codcoligada", month).agg(
+        F.count(F.lit(1)).alias("entries"),
+        money(F.sum("valor")).alias("valor"),
+        money(F.sum("valor_aberto")).alias("valor_aberto"),
+    )
+    return owed.join(paid, ["codcoligada", "month"], "left").select(
+        "codcoligada",
+        "month",
+        "entries",
+        "valor",
+        money(F.coalesce(F.col("_no_prazo"), F.lit(0))).alias("valor_recebido_no_prazo"),
+        money(F.coalesce(F.col("_com_atraso"), F.lit(0))).alias("valor_recebido_com_atraso"),
+        "valor_aberto",
+    )
+
+
 def payables_open_by_company(payable: DataFrame) -> DataFrame:
     """Open payables per company: entries, open entries and amounts."""
     return payable.groupBy("codcoligada").agg(
@@ -157,6 +200,23 @@ GROUP BY 1, 2
 """
 
 
+# Money received on time and late per company and month of due date (from sv and rec).
+RECEIPT_PUNCTUALITY_SQL = """
+SELECT r.codcoligada, CAST(date_trunc('month', r.datavencimento) AS DATE) AS month, count(*) AS entries,
+       CAST(sum(r.valor) AS DECIMAL(38,4)) AS valor,
+       CAST(coalesce(sum(t.no_prazo), 0) AS DECIMAL(38,4)) AS valor_recebido_no_prazo,
+       CAST(coalesce(sum(t.com_atraso), 0) AS DECIMAL(38,4)) AS valor_recebido_com_atraso,
+       CAST(sum(r.valor_aberto) AS DECIMAL(38,4)) AS valor_aberto
+FROM rec r LEFT JOIN (
+  SELECT s.codcoligada, s.idlan,
+         sum(CASE WHEN s.data_baixa <= x.datavencimento THEN s.valor ELSE 0 END) AS no_prazo,
+         sum(CASE WHEN s.data_baixa <= x.datavencimento THEN 0 ELSE s.valor END) AS com_atraso
+  FROM sv s JOIN rec x ON x.codcoligada = s.codcoligada AND x.idlan = s.idlan
+  GROUP BY s.codcoligada, s.idlan) t ON t.codcoligada = r.codcoligada AND t.idlan = r.idlan
+GROUP BY 1, 2
+"""
+
+
 # Open payables per company (from pay).
 PAYABLES_OPEN_BY_COMPANY_SQL = """
 SELECT codcoligada, count(*) AS entries,

@@ -247,6 +247,17 @@ def receipts_forecast(spark: SparkSession, base_dir: str, as_of=None) -> DataFra
     return reports.receipts_forecast(wh.sale_instalments, wh.landed("xvenda"), wh.settings.as_of)
 
 
+def receipt_punctuality(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Money received on time and late per company and month of due date."""
+    wh = _wh(spark, base_dir, as_of)
+    return reports.receipt_punctuality(
+        wh.receivables,
+        wh.settlement_values,
+        wh.settings.hot_rows_per_bucket,
+        hot_source=wh.tables.counting_rows("flanbaixa").select("codcoligada", "idlan"),
+    )
+
+
 def cancellation_rate_by_development(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Share of sales cancelled per development and year of sale."""
     return sales_plans.cancellation_rate_by_development(_wh(spark, base_dir, as_of).landed("xvenda"))

@@ -50,6 +50,17 @@ def test_receipts_forecast_adds_up_to_sale_balances(spark, odd):
     assert all(r["gap"] == 0 and r["split"] == 0 for r in months.collect())
 
 
+def test_receipt_punctuality_splits_what_was_received(spark, odd):
+    months = warehouse.receipt_punctuality(spark, odd).groupBy("codcoligada").agg(
+        F.sum(F.col("valor_recebido_no_prazo") + F.col("valor_recebido_com_atraso")).alias("recebido"),
+        F.sum("entries").alias("entries"),
+    )
+    entries = warehouse.receivables(spark, odd).groupBy("codcoligada").agg(
+        F.sum("valor_recebido").alias("recebido"), F.count(F.lit(1)).alias("entries")
+    )
+    assert canon_rows(months.collect()) == canon_rows(entries.collect())
+
+
 def test_monthly_receipts_total(spark, odd):
     total = warehouse.monthly_receipts(spark, odd).agg(F.sum("valor")).first()[0]
     assert total == warehouse.settlement_values(spark, odd).agg(F.sum("valor")).first()[0]

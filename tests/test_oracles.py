@@ -29,7 +29,7 @@ def test_query_matches_reference_sql(spark, name, folder):
 
 
 DATE_SENSITIVE = ["settlement_values", "receivables", "sale_balances", "sales", "overdue_by_development",
-                  "receivables_aging", "receipts_forecast", "managers", "fact_sales"]
+                  "receivables_aging", "receipts_forecast", "receipt_punctuality", "managers", "fact_sales"]
 
 
 @pytest.mark.parametrize("name", DATE_SENSITIVE)
@@ -58,3 +58,18 @@ def test_salted_joins_on_real_hot_keys(spark, name):
     cols, expected = duck_rows(base, STATEMENTS[name])
     got = df.collect()
     assert canon_rows(got) == canon_rows(expected), diff(got, expected)
+
+
+def test_receipt_punctuality_with_hot_entries(spark):
+    """Entries with more than one settlement count as hot, so their settlements are spread over salts."""
+    from lotwise.plans import reports
+    from lotwise.warehouse import Warehouse
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    wh = Warehouse.from_dir(spark, base)
+    refs = wh.tables.counting_rows("flanbaixa").select("codcoligada", "idlan")
+    df = reports.receipt_punctuality(wh.receivables, wh.settlement_values, rows_per_bucket=1, hot_source=refs)
+    assert "_salt" in df._jdf.queryExecution().optimizedPlan().toString()
+    cols, expected = duck_rows(base, STATEMENTS["receipt_punctuality"])
+    got = df.collect()
+    assert canon_rows(got) == canon_rows(expected), diff(got, expected)
