@@ -41,11 +41,15 @@ COMPANY_TRADES = (
 COMPANY_FORMS = ("Ltda.", "S.A.", "ME", "EIRELI", "e Filhos", "S/A")
 
 
-def _pick(words: Sequence[str], digest: Column, slot: int) -> Column:
-    """Choose a word with 8 hex digits of the digest; ``slot`` selects which 8."""
+def _word_array(words: Sequence[str]) -> Column:
+    return F.array(*[F.lit(w) for w in words])
+
+
+def _pick(words: Column, size: int, digest: Column, slot: int) -> Column:
+    """Choose one of ``size`` words with 8 hex digits of the digest; ``slot`` selects which 8."""
     chunk = F.substring(digest, 1 + 8 * slot, 8)
-    index = F.pmod(F.conv(chunk, 16, 10).cast("bigint"), F.lit(len(words)))
-    return F.element_at(F.array(*[F.lit(w) for w in words]), (index + 1).cast("int"))
+    index = F.pmod(F.conv(chunk, 16, 10).cast("bigint"), F.lit(size))
+    return F.element_at(words, (index + 1).cast("int"))
 
 
 def masked_name(
@@ -60,10 +64,18 @@ def masked_name(
         "|", F.lit(salt), F.lit(column), *[F.coalesce(c.cast("string"), F.lit("")) for c in key_cols]
     )
     digest = F.sha2(seed, 256)
+    first, surnames = _word_array(FIRST_NAMES), _word_array(SURNAMES)
+    trades, forms = _word_array(COMPANY_TRADES), _word_array(COMPANY_FORMS)
     person = F.concat_ws(
-        " ", _pick(FIRST_NAMES, digest, 0), _pick(SURNAMES, digest, 1), _pick(SURNAMES, digest, 2)
+        " ",
+        _pick(first, len(FIRST_NAMES), digest, 0),
+        _pick(surnames, len(SURNAMES), digest, 1),
+        _pick(surnames, len(SURNAMES), digest, 2),
     )
     company = F.concat_ws(
-        " ", _pick(SURNAMES, digest, 3), _pick(COMPANY_TRADES, digest, 4), _pick(COMPANY_FORMS, digest, 5)
+        " ",
+        _pick(surnames, len(SURNAMES), digest, 3),
+        _pick(trades, len(COMPANY_TRADES), digest, 4),
+        _pick(forms, len(COMPANY_FORMS), digest, 5),
     )
     return F.when(kind == F.lit("J"), company).otherwise(person)
