@@ -176,6 +176,7 @@ QUERIES: dict[str, tuple[list[str], str]] = {
     "receivables_aging": (LEDGER, reports.RECEIVABLES_AGING_SQL),
     "receipts_forecast": (LEDGER + ["l_xvendaparcela", "si", "l_xvenda"], reports.RECEIPTS_FORECAST_SQL),
     "receipt_punctuality": (LEDGER, reports.RECEIPT_PUNCTUALITY_SQL),
+    "aging_by_development": (LEDGER + ["l_xvendaparcela", "si", "l_xvenda"], reports.AGING_BY_DEVELOPMENT_SQL),
     "payables_open_by_company": (PAYABLES, reports.PAYABLES_OPEN_BY_COMPANY_SQL),
     "cancellation_rate_by_development": (["l_xvenda"], sales.CANCELLATION_RATE_BY_DEVELOPMENT_SQL),
     "developments": (["l_xempreendimento", "devs"], "SELECT * FROM devs"),

@@ -78,6 +78,28 @@ def receipts_forecast(instalments: DataFrame, sales: DataFrame, as_of: dt.date)
     )
 
 
+def aging_by_development(instalments: DataFrame, sales: DataFrame, as_of: dt.date) -> DataFrame:
+    """Open instalment amounts per development by how long they are overdue on ``as_of``.
+
+    It takes the instalments the sale balances count (entry not cancelled,
+    sale landed), so a development's buckets add up to its sales' amount
+    still to receive and every bucket but ``not_due`` to their overdue amount.
+    The join is on the sale key, never on the development, so a development
+    holding a large share of the sales does not load one task; the grouping by
+    development is a sum that combines on each partition first.
+    """
+    sale_dev = sales.select("codcoligada", F.col("num_venda").alias("numvenda"), "cod_pess_empr")
+    aberto = F.col("valor_aberto")
+    open_instalments = instalments.filter(
+        (F.col("statuslan") != 2) & aberto.isNotNull() & (aberto != 0)
+    ).join(sale_dev, ["codcoligada", "numvenda"], "inner")
+    days = F.datediff(F.lit(as_of), F.col("datavencimento"))
+    return open_instalments.groupBy("cod_pess_empr", aging_bucket(days).alias("bucket")).agg(
+        F.count(F.lit(1)).alias("instalments"),
+        money(F.sum(aberto)).alias("valor_aberto"),
+    )
+
+
 def receipt_punctuality(
     receivable: DataFrame,
     values: DataFrame,
@@ -200,6 +222,18 @@ GROUP BY 1, 2
 """
 
 
+# Open instalment amounts per development by days overdue (from si and l_xvenda).
+AGING_BY_DEVELOPMENT_SQL = """
+SELECT cod_pess_empr, bucket, count(*) AS instalments, CAST(sum(valor_aberto) AS DECIMAL(38,4)) AS valor_aberto FROM (
+  SELECT v.cod_pess_empr, i.valor_aberto,
+         CASE WHEN d <= 0 THEN 'not_due' WHEN d <= 30 THEN '001-030' WHEN d <= 90 THEN '031-090'
+              WHEN d <= 180 THEN '091-180' WHEN d <= 365 THEN '181-365' ELSE '366+' END AS bucket
+  FROM (SELECT *, DATE '{as_of}' - datavencimento AS d FROM si WHERE statuslan <> 2 AND valor_aberto <> 0) i
+  JOIN l_xvenda v ON v.codcoligada = i.codcoligada AND v.num_venda = i.numvenda)
+GROUP BY 1, 2
+"""
+
+
 # Money received on time and late per company and month of due date (from sv and rec).
 RECEIPT_PUNCTUALITY_SQL = """
 SELECT r.codcoligada, CAST(date_trunc('month', r.datavencimento) AS DATE) AS month, count(*) AS entries,

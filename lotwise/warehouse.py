@@ -247,6 +247,12 @@ def receipts_forecast(spark: SparkSession, base_dir: str, as_of=None) -> DataFra
     return reports.receipts_forecast(wh.sale_instalments, wh.landed("xvenda"), wh.settings.as_of)
 
 
+def aging_by_development(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Open instalment amounts per development by days overdue."""
+    wh = _wh(spark, base_dir, as_of)
+    return reports.aging_by_development(wh.sale_instalments, wh.landed("xvenda"), wh.settings.as_of)
+
+
 def receipt_punctuality(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Money received on time and late per company and month of due date."""
     wh = _wh(spark, base_dir, as_of)

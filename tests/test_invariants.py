@@ -61,6 +61,21 @@ def test_receipt_punctuality_splits_what_was_received(spark, odd):
     assert canon_rows(months.collect()) == canon_rows(entries.collect())
 
 
+def test_aging_by_development_adds_up_to_overdue_by_development(spark, odd):
+    buckets = warehouse.aging_by_development(spark, odd).groupBy("cod_pess_empr").agg(
+        F.sum("valor_aberto").alias("aberto"),
+        F.sum(F.when(F.col("bucket") != "not_due", F.col("valor_aberto")).otherwise(F.lit(0))).alias("vencido"),
+    )
+    devs = warehouse.overdue_by_development(spark, odd).select(
+        "cod_pess_empr", F.col("valor_a_receber").alias("aberto"), F.col("valor_em_atraso").alias("vencido")
+    )
+
+    def nonzero(df):
+        return df.filter((F.col("aberto") != 0) | (F.col("vencido") != 0))
+
+    assert canon_rows(nonzero(buckets).collect()) == canon_rows(nonzero(devs).collect())
+
+
 def test_monthly_receipts_total(spark, odd):
     total = warehouse.monthly_receipts(spark, odd).agg(F.sum("valor")).first()[0]
     assert total == warehouse.settlement_values(spark, odd).agg(F.sum("valor")).first()[0]

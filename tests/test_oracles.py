@@ -29,7 +29,7 @@ def test_query_matches_reference_sql(spark, name, folder):
 
 
 DATE_SENSITIVE = ["settlement_values", "receivables", "sale_balances", "sales", "overdue_by_development",
-                  "receivables_aging", "receipts_forecast", "receipt_punctuality", "managers", "fact_sales"]
+                  "receivables_aging", "receipts_forecast", "receipt_punctuality", "aging_by_development", "managers", "fact_sales"]
 
 
 @pytest.mark.parametrize("name", DATE_SENSITIVE)
