@@ -5,9 +5,10 @@ sends every left row of a key to one task.  When a key is hot - a placeholder
 cash line shared by migrated settlements, say, or the sales director among
 sellers - that task receives a large share of the whole table.
 
-``salted_lookup_join`` first finds the hot keys with a partial aggregate over
-the key columns only (a pruned scan when ``hot_source`` is given) and brings
-at most ``max_hot_keys`` of them to the driver - a bounded list.  Without hot
+``salted_lookup_join`` first finds the hot keys on the key columns only (a
+pruned scan when ``hot_source`` is given): candidates from a small seeded
+sample, then exact counts for the candidates alone, so at most
+``max_hot_keys`` keys reach the driver - a bounded list.  Without hot
 keys it is a plain equi-join.  Otherwise each hot key's left rows are spread
 over as many salts as it needs to give every task about ``rows_per_bucket``
 rows (capped at ``max_buckets``), by a deterministic hash of the row, and only
@@ -32,6 +33,22 @@ DEFAULT_MAX_BUCKETS = 4_096
 DEFAULT_MAX_HOT_KEYS = 1_000
 
 
+# A key at the hot threshold is expected to leave this many rows in the sample
+# that finds candidates; keys with fewer than half of that are not candidates.
+SAMPLED_ROWS_AT_THRESHOLD = 100
+
+
+def _count_over(keyed: DataFrame, keys: Sequence[str], floor: int, limit: int) -> list:
+    return (
+        keyed.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .filter(F.col("_rows") > floor)
+        .orderBy(F.col("_rows").desc())
+        .limit(limit)
+        .collect()
+    )
+
+
 def hot_keys(
     df: DataFrame,
     keys: Sequence[str],
@@ -40,17 +57,31 @@ def hot_keys(
 ) -> list[tuple]:
     """Keys holding more than ``hot_rows`` rows, the largest ``max_hot_keys`` of them.
 
-    Each returned tuple is the key values followed by the key's row count.
+    Each returned tuple is the key values followed by the key's exact row count.
+    Grouping the whole key column would shuffle one partial count per distinct
+    key and task, which for mostly unique keys is as large as the column.
+    Candidates are therefore found on a seeded sample sized so that a key at
+    the threshold leaves about ``SAMPLED_ROWS_AT_THRESHOLD`` rows, and only the
+    candidates (at most ``max_hot_keys``) are counted exactly, on a scan
+    filtered by a broadcast of their keys.  A key the sample misses is only
+    left unsalted; join results never depend on which keys are hot.  When the
+    threshold is so low that the sample would be the whole table, every key is
+    counted exactly.
     """
-    rows = (
-        df.select(*keys)
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .filter(F.col("_rows") > hot_rows)
-        .orderBy(F.col("_rows").desc())
-        .limit(max_hot_keys)
-        .collect()
-    )
+    keyed = df.select(*keys)
+    fraction = SAMPLED_ROWS_AT_THRESHOLD / hot_rows
+    if fraction >= 1.0:
+        rows = _count_over(keyed, keys, hot_rows, max_hot_keys)
+    else:
+        sampled = _count_over(
+            keyed.sample(fraction=fraction, seed=17), keys, SAMPLED_ROWS_AT_THRESHOLD // 2 - 1, max_hot_keys
+        )
+        if not sampled:
+            return []
+        candidates = df.sparkSession.createDataFrame(
+            [tuple(r[k] for k in keys) for r in sampled], keyed.schema
+        )
+        rows = _count_over(keyed.join(F.broadcast(candidates), list(keys), "left_semi"), keys, hot_rows, max_hot_keys)
     return [tuple(r[k] for k in keys) + (r["_rows"],) for r in rows]
 
 

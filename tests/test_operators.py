@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotwise.operators.groups import latest_per_group
-from lotwise.operators.joins import salted_lookup_join
+from lotwise.operators.joins import hot_keys, salted_lookup_join
 from lotwise.operators.quantiles import exact_percentiles
 
 
@@ -27,6 +27,20 @@ def test_salted_join_equals_plain_join(spark, how):
     assert sorted(salted.select("id", "k", "x", "label").collect()) == sorted(plain.collect())
 
 
+def test_hot_keys_found_on_a_sample_with_exact_counts(spark):
+    # Key 1 holds 30,000 rows, key 2 holds 12,000, key 3 holds 5,000 (below the
+    # threshold of 10,000); every other key is unique.
+    rows = [(1,)] * 30_000 + [(2,)] * 12_000 + [(3,)] * 5_000 + [(k,) for k in range(100, 40_100)]
+    df = spark.createDataFrame(rows, "k int").repartition(8)
+    assert hot_keys(df, ["k"], hot_rows=10_000) == [(1, 30_000), (2, 12_000)]
+    exact = sorted(
+        (r["k"], r["n"])
+        for r in df.groupBy("k").agg(F.count(F.lit(1)).alias("n")).filter("n > 4000").collect()
+    )
+    assert sorted(hot_keys(df, ["k"], hot_rows=4_000)) == exact
+    assert hot_keys(df, ["k"], hot_rows=50_000) == []
+
+
 def test_latest_per_group(spark):
     df = spark.createDataFrame([(1, 1, "a"), (1, 3, "b"), (1, 2, "c"), (2, 5, "d")], "g int, o int, v string")
     got = {r.g: (r.o, r.v) for r in latest_per_group(df, ["g"], "o", ["v"]).collect()}
