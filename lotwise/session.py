@@ -43,21 +43,18 @@ def build_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local run or a test), a fresh private folder
-    is created and recorded in the session, so later calls agree.
+    A session without that setting keeps the folder it already checkpoints to;
+    a local run or a test that has none gets a fresh private folder.
     """
+    context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(
-                f"{CHECKPOINT_CONF} must name a shared folder when running on a cluster"
-            )
-        root = tempfile.mkdtemp(prefix="lotwise-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+    if context.getCheckpointDir() is None:
+        if not root:
+            if not context.master.startswith("local"):
+                raise RuntimeError(f"{CHECKPOINT_CONF} must name a shared folder when running on a cluster")
+            root = tempfile.mkdtemp(prefix="lotwise-ckpt-")
+        context.setCheckpointDir(root)
+    return root or context.getCheckpointDir()
 
 
 def new_run_dir(spark: SparkSession, purpose: str) -> str:

@@ -7,7 +7,6 @@ variable, which holds sf0.001, sf0.01 and sf0.1.
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
@@ -22,8 +21,6 @@ def data_root() -> str:
 def spark():
     session = build_session(master="local[4]", app="lotwise-tests", partitions=8)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="lotwise-test-ckpt-"))
     yield session
     session.stop()
 
