@@ -22,12 +22,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotwise.llm.batches import slices
 from lotwise.session import checkpoint_root
 
 MIN_CHARS = 10
@@ -117,7 +117,7 @@ def suspected_lines(
     shared = docs.sparkSession.sparkContext.broadcast(seen_twice)
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             keys = [_long_keys(t, min_chars) for t in batch.column(1).to_pylist()]
             flat = [k for ks in keys for k in ks]
             found = np.ones(len(flat), bool)
@@ -136,15 +136,13 @@ def suspected_lines(
     return ids.mapInArrow(suspects, f"doc_id {ids.schema['doc_id'].dataType.simpleString()}, line binary")
 
 
-def _without(texts: pd.Series, dropped: pd.Series) -> pd.DataFrame:
-    rows = []
-    for text, digests in zip(texts, dropped):
-        lines, gone = (text or b"").split(b"\n"), set(() if digests is None else digests)
-        kept = lines
-        if gone:
-            kept = [x for x, key in zip(lines, line_keys(text)) if xxhash.xxh3_128_digest(key) not in gone]
-        rows.append((b"\n".join(kept), len(lines), len(lines) - len(kept)))
-    return pd.DataFrame(rows, columns=["text", "n_lines", "n_dropped"])
+def _without(text: bytes | None, dropped: list[bytes] | None) -> tuple[bytes, int, int]:
+    """The text without the lines of the dropped digests, its lines before that and the lines dropped."""
+    lines = kept = (text or b"").split(b"\n")
+    if dropped:
+        gone = set(dropped)
+        kept = [x for x, key in zip(lines, line_keys(text)) if xxhash.xxh3_128_digest(key) not in gone]
+    return b"\n".join(kept), len(lines), len(lines) - len(kept)
 
 
 def drop_repeated_lines(
@@ -165,13 +163,16 @@ def drop_repeated_lines(
         .groupBy(F.col("doc_id").alias("_doc"))
         .agg(F.collect_set("line").alias("_gone"))
     )
-    without = F.pandas_udf(_without, "struct<text: binary, n_lines: bigint, n_dropped: bigint>")
-    kept = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    cleaned = docs.join(gone, F.col(doc_id) == F.col("_doc"), "left").select(
-        *kept, without(F.col(text).cast("binary"), F.col("_gone")).alias("_cleaned")
-    )
-    return cleaned.select(
-        *[F.col("_cleaned.text").cast("string").alias(c) if c == text else F.col(c) for c in kept],
-        "_cleaned.n_lines",
-        "_cleaned.n_dropped",
-    )
+    joined = docs.join(gone, F.col(doc_id) == F.col("_doc"), "left")
+    kept = [c for c in docs.columns if c not in (text, "n_lines", "n_dropped")]
+    out = docs.select(*kept, text).schema.add("n_lines", "long").add("n_dropped", "long")
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            *others, texts, dropped = batch.columns
+            cleaned = [_without(*row) for row in zip(texts.cast(pa.binary()).to_pylist(), dropped.to_pylist())]
+            new = [pa.array(c, kind) for c, kind in zip(zip(*cleaned), (pa.binary(), pa.int64(), pa.int64()))]
+            yield pa.RecordBatch.from_arrays([*others, new[0].cast(pa.string()), *new[1:]], out.names)
+
+    order = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    return joined.select(*kept, text, "_gone").mapInArrow(clean, out).select(*order, "n_lines", "n_dropped")

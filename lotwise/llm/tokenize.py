@@ -17,10 +17,11 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from lotwise.llm.batches import slices
 
 # Split pattern that belongs to the 50k byte-level rank files.
 SPLIT_PATTERN = (
@@ -83,17 +84,19 @@ def _read(path: str) -> bytes:
 
 
 def encode(docs: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN, text: str = "text") -> DataFrame:
-    """``docs`` with ``n_tokens`` and ``token_ids`` of the whole ``text``."""
+    """``docs`` with the whole ``text`` replaced by ``n_tokens`` and ``token_ids``."""
     ranks = docs.sparkSession.sparkContext.broadcast(_read(rank_file))
+    kept = [c for c in docs.columns if c not in (text, "n_tokens", "token_ids")]
 
-    @F.pandas_udf("struct<n_tokens: bigint, token_ids: binary>")
-    def tokens(texts: pd.Series) -> pd.DataFrame:
-        ids = [encode_text(t or "", ranks.value, pattern) for t in texts]
-        return pd.DataFrame({"n_tokens": [len(i) for i in ids], "token_ids": [i.astype("<u4").tobytes() for i in ids]})
+    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            ids = [encode_text(t or "", ranks.value, pattern) for t in batch.column(len(kept)).to_pylist()]
+            counts = pa.array([len(i) for i in ids], pa.int64())
+            packed = pa.array([i.astype("<u4", copy=False).data for i in ids], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], counts, packed], [*kept, "n_tokens", "token_ids"])
 
-    encoded = tokens(F.coalesce(F.col(text), F.lit("")))
-    kept = [c for c in docs.columns if c not in ("n_tokens", "token_ids")]
-    return docs.select(*kept, encoded.alias("_encoded")).select(*kept, "_encoded.*")
+    schema = docs.select(*kept).schema.add("n_tokens", "long").add("token_ids", "binary")
+    return docs.select(*kept, text).mapInArrow(tokens, schema)
 
 
 def decode(tokens: DataFrame, rank_file: str, ids: str = "token_ids") -> DataFrame:
@@ -103,10 +106,13 @@ def decode(tokens: DataFrame, rank_file: str, ids: str = "token_ids") -> DataFra
     within a character.
     """
     ranks = tokens.sparkSession.sparkContext.broadcast(_read(rank_file))
+    kept = [c for c in tokens.columns if c != "decoded"]
 
-    @F.pandas_udf("binary")
-    def decoded(packed: pd.Series) -> pd.Series:
+    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(ranks.value, SPLIT_PATTERN)
-        return pd.Series([encoder.decode_bytes(np.frombuffer(p or b"", "<u4").tolist()) for p in packed])
+        for batch in slices(batches):
+            packed = batch.column(kept.index(ids)).to_pylist()
+            texts = [encoder.decode_bytes(np.frombuffer(p or b"", "<u4").tolist()) for p in packed]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*kept, "decoded"])
 
-    return tokens.withColumn("decoded", decoded(F.col(ids)))
+    return tokens.select(*kept).mapInArrow(decoded, tokens.select(*kept).schema.add("decoded", "binary"))
