@@ -29,8 +29,7 @@ def rank_file(name: str = "byte_bpe_50k.tiktoken") -> str:
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of the token ids and of the bytes decoded from them, per document."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
-    encoded = tokenize.encode(docs, rank_file())
-    return tokenize.decode(encoded, rank_file()).select(
+    return tokenize.encode(docs, rank_file(), decoded=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -83,19 +83,34 @@ def _read(path: str) -> bytes:
         return file.read()
 
 
-def encode(docs: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN, text: str = "text") -> DataFrame:
-    """``docs`` with the whole ``text`` replaced by ``n_tokens`` and ``token_ids``."""
+def decode_ids(packed: bytes | None, rank_file: bytes) -> bytes:
+    """The bytes that packed token ids stand for."""
+    return _encoder(rank_file, SPLIT_PATTERN).decode_bytes(np.frombuffer(packed or b"", "<u4").tolist())
+
+
+def encode(
+    docs: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN, text: str = "text", decoded: bool = False
+) -> DataFrame:
+    """``docs`` with the whole ``text`` replaced by ``n_tokens`` and ``token_ids``.
+
+    With ``decoded``, a column of that name holds what the ids decode to, made
+    in the same pass, to prove that a corpus can be restored from its tokens.
+    """
     ranks = docs.sparkSession.sparkContext.broadcast(_read(rank_file))
-    kept = [c for c in docs.columns if c not in (text, "n_tokens", "token_ids")]
+    kept = [c for c in docs.columns if c not in (text, "n_tokens", "token_ids", "decoded")]
+    schema = docs.select(*kept).schema.add("n_tokens", "long").add("token_ids", "binary")
+    if decoded:
+        schema = schema.add("decoded", "binary")
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             ids = [encode_text(t or "", ranks.value, pattern) for t in batch.column(len(kept)).to_pylist()]
-            counts = pa.array([len(i) for i in ids], pa.int64())
-            packed = pa.array([i.astype("<u4", copy=False).data for i in ids], pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], counts, packed], [*kept, "n_tokens", "token_ids"])
+            packed = [i.astype("<u4", copy=False).tobytes() for i in ids]
+            new = [pa.array([len(i) for i in ids], pa.int64()), pa.array(packed, pa.binary())]
+            if decoded:
+                new.append(pa.array([decode_ids(p, ranks.value) for p in packed], pa.binary()))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *new], schema.names)
 
-    schema = docs.select(*kept).schema.add("n_tokens", "long").add("token_ids", "binary")
     return docs.select(*kept, text).mapInArrow(tokens, schema)
 
 
@@ -107,12 +122,12 @@ def decode(tokens: DataFrame, rank_file: str, ids: str = "token_ids") -> DataFra
     """
     ranks = tokens.sparkSession.sparkContext.broadcast(_read(rank_file))
     kept = [c for c in tokens.columns if c != "decoded"]
+    schema = tokens.select(*kept).schema.add("decoded", "binary")
 
-    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(ranks.value, SPLIT_PATTERN)
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             packed = batch.column(kept.index(ids)).to_pylist()
-            texts = [encoder.decode_bytes(np.frombuffer(p or b"", "<u4").tolist()) for p in packed]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*kept, "decoded"])
+            new = pa.array([decode_ids(p, ranks.value) for p in packed], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns, new], schema.names)
 
-    return tokens.select(*kept).mapInArrow(decoded, tokens.select(*kept).schema.add("decoded", "binary"))
+    return tokens.select(*kept).mapInArrow(texts, schema)

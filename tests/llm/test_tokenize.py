@@ -24,6 +24,8 @@ def test_tokens_match_the_library_and_decode_to_the_same_bytes(spark):
         assert np.frombuffer(row.token_ids, "<u4").tolist() == expected
         assert row.n_tokens == len(expected)
         assert bytes(row.decoded) == (text or "").encode()
+    same_pass = tokenize.encode(docs, queries.rank_file(), decoded=True).orderBy("doc_id").collect()
+    assert [r.decoded for r in same_pass] == [r.decoded for r in rows]
     assert tokenize.encode(docs.limit(0), queries.rank_file()).count() == 0
 
 
