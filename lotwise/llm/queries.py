@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.llm import lines, sharding, tokenize
+from lotwise.llm import lines, sharding, tokenize, urls, warc
+from lotwise.session import new_run_dir
 from lotwise.sources.tables import table_path
 
 
@@ -66,3 +67,30 @@ def curve_shards(spark: SparkSession, folder: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives and list, from the merged index of these, how each page is stored."""
+    archives = new_run_dir(spark, "archives")
+    # The table has no capture times; all pages get the same one.
+    warc.write_archives(read(spark, folder, "pages"), archives, F.lit("2025-01-01T00:00:00Z"))
+    return warc.merge_index(warc.read_captures(spark, archives)).select(
+        F.expr("try_cast(record_id as bigint)").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast("bigint").alias("refers_to"),
+    )
+
+
+URL_RULES = [
+    urls.Rule("net", "/", block=True),
+    urls.Rule("example.net", "/en/", block=False),
+    urls.Rule("example.com", "/de/", block=True),
+    urls.Rule("org", "/fr/", block=False),
+]
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Host, path, rule and verdict of every page's URL."""
+    return urls.judge(read(spark, folder, "pages"), URL_RULES)
