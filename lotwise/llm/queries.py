@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.llm import lines, sharding, tokenize, urls, warc
+from lotwise.llm import decontaminate, lines, near_duplicates, neighbours, sharding, tokenize, toxicity, urls, warc
 from lotwise.session import new_run_dir
 from lotwise.sources.tables import table_path
 
@@ -94,3 +94,37 @@ URL_RULES = [
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Host, path, rule and verdict of every page's URL."""
     return urls.judge(read(spark, folder, "pages"), URL_RULES)
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """True for the fifth of all documents whose labels are kept from training."""
+    return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, folder: str, docs: DataFrame) -> toxicity.Model:
+    """A model of the labelled ``docs`` that are not held out."""
+    labels = read(spark, folder, "labels").filter(~held_out()).select("doc_id", "toxic")
+    return toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document's whole text."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    scored = docs.withColumn("score", toxicity.toxicity(docs, toxicity_model(spark, folder, docs)))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of near-duplicates by four-word shingles, and whether it keeps the document, per document."""
+    return near_duplicates.near_duplicates(read(spark, folder, "documents").select("doc_id", "text"), size=4)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found in documents, with the edits between them."""
+    return decontaminate.benchmark_leaks(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest of all vectors for every vector whose id is divisible by 50."""
+    vectors = read(spark, folder, "embeddings").select("vec_id", "embedding")
+    return neighbours.nearest(vectors, vectors.filter(F.col("vec_id") % 50 == 0))
