@@ -9,7 +9,7 @@ starts with all documents; a node sends its documents on to children named by
 the value of minwise tokens that the node has chosen.  Two documents take the
 same branch with a probability equal to their similarity.  Nodes with few
 documents are compared exhaustively by their signatures, larger ones branch
-again.  What looks similar is then confirmed on the full sets.
+again until branching no longer parts them.  What looks similar is then confirmed on the full sets.
 
 Equal sets are joined before all this, so thousands of copies cost as much as
 one document.  Large groups are confirmed in blocks, each pair of blocks in a
@@ -21,6 +21,7 @@ its number of blocks.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -160,30 +161,33 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def candidate_groups(distinct: DataFrame) -> DataFrame:
     """(leader, doc_id): groups within which all similar documents are found together at least once."""
     slim = distinct.select("doc_id", "signature")
+    schema = distinct.select(F.col("doc_id").alias("leader"), "doc_id").schema
     root = F.explode(F.lit(list(range(TREES))).cast("array<bigint>")).alias("node")
-    placed = slim.select("doc_id", "signature", root)
+    placed = slim.select("doc_id", "signature", root, F.lit(None).cast("long").alias("above"))
     found = []
     for level in range(DEPTH):
-        placed = placed.select("doc_id", F.explode(_branches(F.col("node"))).alias("node")).checkpoint()
+        children = F.explode(_branches(F.col("node"))).alias("node")
+        placed = placed.select("doc_id", "above", children).checkpoint()
         sizes = placed.groupBy("node").count().filter("count > 1")
         sized = join_spread(placed, sizes, "node")
         leaves = sized.filter(F.col("count") <= LEAF).select("node", "doc_id")
         compared = leaves.join(distinct.select("doc_id", "n_shingles", "signature"), "doc_id")
-        schema = distinct.select(F.col("doc_id").alias("leader"), "doc_id").schema
         found.append(
             compared.select("node", "doc_id", "n_shingles", "signature")
             .repartition("node").sortWithinPartitions("node").mapInArrow(_compare, schema)
         )
-        large = sized.filter(F.col("count") > LEAF).select("node", "doc_id")
-        if level == DEPTH - 1 or large.isEmpty():
+        # A child that keeps most of its parent's documents holds texts that are
+        # all alike; more branches would copy them and not part them.
+        dense = F.coalesce(2 * F.col("count") > F.col("above"), F.lit(False)) | F.lit(level == DEPTH - 1)
+        large = sized.filter(F.col("count") > LEAF)
+        alike = large.filter(dense).select("node", "doc_id")
+        first = alike.groupBy("node").agg(F.min("doc_id").alias("leader"))
+        found.append(join_spread(alike, first, "node").select("leader", "doc_id"))
+        large = large.filter(~dense).select("node", "doc_id", F.col("count").alias("above"))
+        if large.isEmpty():
             break
         placed = large.join(slim, "doc_id")
-    # Nodes that stay large after many common tokens hold texts that are all alike.
-    first = large.groupBy("node").agg(F.min("doc_id").alias("leader"))
-    groups = join_spread(large, first, "node").select("leader", "doc_id")
-    for part in found:
-        groups = groups.union(part)
-    return groups.distinct()
+    return reduce(DataFrame.union, found).distinct()
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
