@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.llm.batches import slices
+from lotwise.llm.keys import join_spread
 from lotwise.session import checkpoint_root
 
 MIN_CHARS = 10
@@ -158,7 +159,7 @@ def drop_repeated_lines(
     suspects = suspected_lines(docs, repeated_bits(docs, text, min_chars), doc_id, text, min_chars).checkpoint()
     first = suspects.groupBy("line").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     gone = (
-        suspects.join(first.filter("first < last"), "line")
+        join_spread(suspects, first.filter("first < last"), "line")
         .filter("doc_id > first")
         .groupBy(F.col("doc_id").alias("_doc"))
         .agg(F.collect_set("line").alias("_gone"))
