@@ -103,8 +103,7 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 def toxicity_model(spark: SparkSession, folder: str, docs: DataFrame) -> toxicity.Model:
     """A model of the labelled ``docs`` that are not held out."""
-    labels = read(spark, folder, "labels").filter(~held_out()).select("doc_id", "toxic")
-    return toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.train(docs, read(spark, folder, "labels").filter(~held_out()))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,9 +13,11 @@ texts.  Scoring runs on the executors, over whole texts.
 from __future__ import annotations
 
 import math
+from array import array
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -73,14 +75,19 @@ class Inputs(dict):
 
     def __init__(self, words: dict[str, float], grams: dict[str, float]):
         self.words, self.grams = words, grams
-        self.rows = [(0.0,) * 4]
+        self.values = array("f", (0.0,) * 4)
+
+    def table(self) -> np.ndarray:
+        return np.array(self.values).reshape(-1, 4)
 
     def __missing__(self, word: str) -> int:
         bare = word.strip(EDGE)
-        known = sorted((self.grams[g] for g in grams_of(bare) if g in self.grams), reverse=True)[:3]
-        self.rows.append((self.words.get(bare, 0.0), known[0] if known else 0.0, sum(known) / 3, 1.0))
-        self[word] = len(self.rows) - 1
-        return self[word]
+        marked, value_of = f"^{bare}$", self.grams.get
+        known = [v for n in GRAMS for i in range(len(marked) - n + 1) if (v := value_of(marked[i : i + n]))]
+        known.sort(reverse=True)
+        self[word] = row = len(self.values) // 4
+        self.values.extend((self.words.get(bare, 0.0), known[0] if known else 0.0, sum(known[:3]) / 3, 1.0))
+        return row
 
     def windows(self, texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Word rows of all windows, and the number of the text that each belongs to."""
@@ -193,10 +200,10 @@ def fit(texts: list[str | None], toxic: list[bool], seed: int = 5) -> Model:
 
     read = [(Inputs(*associations(counts[1 - i], toxic[halves[1 - i]])), halves[i]) for i in (0, 1)]
     (first, first_owners), (second, second_owners) = (inputs.windows(texts[half]) for inputs, half in read)
-    rows = read[0][0].rows
-    windows = np.concatenate([first, np.where(second > 0, second + len(rows) - 1, 0)])
+    tables = [inputs.table() for inputs, _ in read]
+    windows = np.concatenate([first, np.where(second > 0, second + len(tables[0]) - 1, 0)])
     owners = np.concatenate([2 * first_owners, 2 * second_owners + 1])
-    table = np.array(rows + read[1][0].rows[1:], np.float32)
+    table = np.concatenate([tables[0], tables[1][1:]])
     # A toxic text is toxic somewhere: its most suspicious window stands for it.
     # Of the others, all windows are clean; the most suspicious teach most.
     suspicion = table[:, :3].sum(axis=1)[windows].max(axis=1)
@@ -220,17 +227,16 @@ def fit(texts: list[str | None], toxic: list[bool], seed: int = 5) -> Model:
     return Model(*associations(both, toxic), weights)
 
 
-def train(labelled: DataFrame, text: str = "text", toxic: str = "toxic", most: int = TRAINING_TEXTS) -> Model:
-    """A model of at most ``most`` different texts of ``labelled``, chosen by hash; NULL labels are left out."""
-    rows = (
-        labelled.filter(F.col(toxic).isNotNull())
-        .select(F.col(text).alias("text"), (F.col(toxic) == 1).alias("toxic"))
-        .distinct()
-        .orderBy(F.xxhash64("text"), "toxic")
-        .limit(most)
-        .collect()
-    )
-    return fit([r.text for r in rows], [r.toxic for r in rows])
+def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS) -> Model:
+    """A model of the texts of ``docs`` by the labels in ``labels``, where 1 in ``toxic`` means toxic.
+
+    At most ``most`` labels are used, chosen by a hash of ``doc_id``; missing labels are
+    left out, and equal texts count once.
+    """
+    chosen = labels.filter("toxic is not null").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "toxic").limit(most)
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").collect()
+    texts = sorted({(r.text or "", r.toxic == 1) for r in rows}, key=lambda t: (crc32(t[0].encode()), t))
+    return fit([text for text, _ in texts], [toxic for _, toxic in texts])
 
 
 def score_texts(model: Model, inputs: Inputs, texts: list[str | None]) -> np.ndarray:
@@ -238,7 +244,7 @@ def score_texts(model: Model, inputs: Inputs, texts: list[str | None]) -> np.nda
     if model.weights is None or not texts:
         return np.zeros(len(texts))
     windows, owners = inputs.windows(texts)
-    table = np.array(inputs.rows, np.float32)
+    table = inputs.table()
     logits = np.concatenate(
         [_forward(model.weights, table, windows[i : i + AT_ONCE]) for i in range(0, len(windows), AT_ONCE)]
     )
@@ -252,12 +258,14 @@ def toxicity(docs: DataFrame, model: Model, text: str = "text") -> Column:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        inputs, found = Inputs(shared.value.words, shared.value.grams), []
-        for start in range(0, len(texts), 256):
-            if len(inputs) > MEMORY:
-                inputs = Inputs(shared.value.words, shared.value.grams)
-            found.append(score_texts(shared.value, inputs, texts[start : start + 256].tolist()))
-        return pd.Series(np.concatenate(found) if found else [], dtype="float64")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        inputs = Inputs(shared.value.words, shared.value.grams)
+        for texts in batches:
+            found = [np.empty(0)]
+            for start in range(0, len(texts), 256):
+                if len(inputs) > MEMORY:
+                    inputs = Inputs(shared.value.words, shared.value.grams)
+                found.append(score_texts(shared.value, inputs, texts[start : start + 256].tolist()))
+            yield pd.Series(np.concatenate(found))
 
     return score(F.col(text))

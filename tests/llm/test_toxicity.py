@@ -21,7 +21,8 @@ def made_up(count: int, seed: int, ends: str) -> list[tuple[int, str, int]]:
 
 
 def test_unseen_forms_in_unseen_texts_are_found(spark):
-    model = toxicity.train(spark.createDataFrame(made_up(400, 1, "abcde"), "doc_id long, text string, toxic int"))
+    labelled = spark.createDataFrame(made_up(400, 1, "abcde"), "doc_id long, text string, toxic int")
+    model = toxicity.train(labelled.drop("toxic"), labelled.drop("text"))
     docs = spark.createDataFrame(
         [*made_up(200, 2, "xyz"), (900, None, 0), (901, "", 0), (902, "river " * 30_000 + "grobzy " + "stone " * 30_000, 1)],
         "doc_id long, text string, toxic int",
@@ -58,6 +59,7 @@ def test_gradients_match_differences():
 
 @pytest.mark.parametrize("rows", [[], [("one", 1), (None, 1)], [("one", None)]])
 def test_without_both_labels_nothing_is_toxic(spark, rows):
-    model = toxicity.train(spark.createDataFrame(rows, "text string, toxic int"))
+    labelled = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, toxic int")
+    model = toxicity.train(labelled, labelled)
     docs = spark.createDataFrame([("one",), (None,)], "text string")
     assert [r[0] for r in docs.select(toxicity.toxicity(docs, model)).collect()] == [0.0, 0.0]
