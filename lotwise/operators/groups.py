@@ -19,11 +19,3 @@ def latest_per_group(
     """
     picked = df.groupBy(*keys).agg(F.max(F.struct(order_col, *carry)).alias("_top"))
     return picked.select(*keys, *[F.col(f"_top.{c}").alias(c) for c in (order_col, *carry)])
-
-
-def join_on_group_max(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], value_col: str
-) -> DataFrame:
-    """Rows of ``left`` whose ``value_col`` equals the group maximum taken from ``right``."""
-    maxima = right.groupBy(*keys).agg(F.max(value_col).alias(value_col))
-    return left.join(maxima, [*keys, value_col], "inner")

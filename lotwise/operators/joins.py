@@ -6,15 +6,12 @@ cash line shared by migrated settlements, say, or the sales director among
 sellers - that task receives a large share of the whole table.
 
 ``salted_lookup_join`` first finds the hot keys on the key columns only (a
-pruned scan when ``hot_source`` is given): candidates from a small seeded
-sample, then exact counts for the candidates alone, so at most
-``max_hot_keys`` keys reach the driver - a bounded list.  Without hot
-keys it is a plain equi-join.  Otherwise each hot key's left rows are spread
-over as many salts as it needs to give every task about ``rows_per_bucket``
-rows (capped at ``max_buckets``), by a deterministic hash of the row, and only
-the matching right rows are copied once per salt; the hot-key list is the
-only thing broadcast.  Keys beyond the cap still join correctly through the
-ordinary path, where adaptive execution splits any remaining skewed partition.
+pruned scan when ``hot_source`` is given).  Without hot keys it is a plain
+equi-join.  Otherwise each hot key's left rows are spread, by a deterministic
+hash of the row, over as many salts as it needs to give every task about
+``rows_per_bucket`` rows, and only the matching right rows are copied once per
+salt.  Only the hot keys are broadcast; as each holds more than
+``rows_per_bucket`` rows, they are at most that fraction of the table.
 """
 
 from __future__ import annotations
@@ -23,66 +20,44 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+
+from lotwise.session import checkpoint_root
 
 SALT = "_salt"
 BUCKETS = "_buckets"
 
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
-DEFAULT_MAX_BUCKETS = 4_096
-DEFAULT_MAX_HOT_KEYS = 1_000
-
 
 # A key at the hot threshold is expected to leave this many rows in the sample
 # that finds candidates; keys with fewer than half of that are not candidates.
 SAMPLED_ROWS_AT_THRESHOLD = 100
 
 
-def _count_over(keyed: DataFrame, keys: Sequence[str], floor: int, limit: int) -> list:
-    return (
-        keyed.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .filter(F.col("_rows") > floor)
-        .orderBy(F.col("_rows").desc())
-        .limit(limit)
-        .collect()
-    )
+def _count_over(keyed: DataFrame, keys: Sequence[str], floor: int) -> DataFrame:
+    return keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > floor)
 
 
-def hot_keys(
-    df: DataFrame,
-    keys: Sequence[str],
-    hot_rows: int = DEFAULT_ROWS_PER_BUCKET,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
-) -> list[tuple]:
-    """Keys holding more than ``hot_rows`` rows, the largest ``max_hot_keys`` of them.
+def hot_keys(df: DataFrame, keys: Sequence[str], hot_rows: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """All keys holding more than ``hot_rows`` rows, with their exact row count ``_rows``.
 
-    Each returned tuple is the key values followed by the key's exact row count.
     Grouping the whole key column would shuffle one partial count per distinct
     key and task, which for mostly unique keys is as large as the column.
     Candidates are therefore found on a seeded sample sized so that a key at
     the threshold leaves about ``SAMPLED_ROWS_AT_THRESHOLD`` rows, and only the
-    candidates (at most ``max_hot_keys``) are counted exactly, on a scan
-    filtered by a broadcast of their keys.  A key the sample misses is only
-    left unsalted; join results never depend on which keys are hot.  When the
+    candidates are counted exactly.  A key the sample misses is only left
+    unsalted; join results never depend on which keys are hot.  When the
     threshold is so low that the sample would be the whole table, every key is
-    counted exactly.
+    counted exactly.  The result is checkpointed, so that both sides of a join
+    see the same keys even if a task is run again.
     """
+    checkpoint_root(df.sparkSession)
     keyed = df.select(*keys)
     fraction = SAMPLED_ROWS_AT_THRESHOLD / hot_rows
-    if fraction >= 1.0:
-        rows = _count_over(keyed, keys, hot_rows, max_hot_keys)
-    else:
-        sampled = _count_over(
-            keyed.sample(fraction=fraction, seed=17), keys, SAMPLED_ROWS_AT_THRESHOLD // 2 - 1, max_hot_keys
-        )
-        if not sampled:
-            return []
-        candidates = df.sparkSession.createDataFrame(
-            [tuple(r[k] for k in keys) for r in sampled], keyed.schema
-        )
-        rows = _count_over(keyed.join(F.broadcast(candidates), list(keys), "left_semi"), keys, hot_rows, max_hot_keys)
-    return [tuple(r[k] for k in keys) + (r["_rows"],) for r in rows]
+    if fraction < 1.0:
+        sampled = keyed.sample(fraction=fraction, seed=17)
+        candidates = _count_over(sampled, keys, SAMPLED_ROWS_AT_THRESHOLD // 2 - 1).drop("_rows")
+        keyed = keyed.join(F.broadcast(candidates), list(keys), "left_semi")
+    return _count_over(keyed, keys, hot_rows).checkpoint()
 
 
 def salted_lookup_join(
@@ -92,8 +67,6 @@ def salted_lookup_join(
     right_on: Sequence[str],
     how: str = "left",
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    max_buckets: int = DEFAULT_MAX_BUCKETS,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
     hot_source: DataFrame | None = None,
 ) -> DataFrame:
     """``left`` joined to ``right`` (unique on ``right_on``), balanced on hot keys.
@@ -106,16 +79,14 @@ def salted_lookup_join(
     if how not in ("left", "inner"):
         raise ValueError(f"unsupported join type {how!r}")
     right_cols = [c for c in right.columns if c not in right_on]
-    hot = hot_keys(hot_source if hot_source is not None else left, left_on, rows_per_bucket, max_hot_keys)
-    if not hot:
+    hot = hot_keys(hot_source if hot_source is not None else left, left_on, rows_per_bucket)
+    if hot.isEmpty():
         joined = left.join(
             right.select(*[F.col(r).alias(l) for l, r in zip(left_on, right_on)], *right_cols), list(left_on), how
         )
         return joined.select(*left.columns, *right_cols)
 
-    key_schema = left.select(*left_on).schema
-    spread = [k[:-1] + (int(min(max_buckets, -(-k[-1] // rows_per_bucket))),) for k in hot]
-    hot_df = left.sparkSession.createDataFrame(spread, key_schema.add(BUCKETS, IntegerType()))
+    hot_df = hot.select(*left_on, F.ceil(F.col("_rows") / rows_per_bucket).cast("int").alias(BUCKETS))
     row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
     salted_left = (
         left.join(F.broadcast(hot_df), list(left_on), "left")
@@ -138,15 +109,3 @@ def salted_lookup_join(
     return salted_left.join(salted_right, cond, how).select(
         *[salted_left[c] for c in left.columns], *[salted_right[c] for c in right_cols]
     )
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged.
-
-    The check reads at most ``max_rows + 1`` rows.  Use it for registers that
-    are small by nature (developments, statuses) but are joined on keys that
-    can be hot, so the join never shuffles the large side by that key.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

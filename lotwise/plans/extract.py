@@ -121,14 +121,18 @@ def live_entries(flan: DataFrame) -> DataFrame:
     return flan.filter(F.col("statuslan") != 2).select("codcoligada", "idlan")
 
 
+def instalment_rows(xvendaparcela: DataFrame) -> DataFrame:
+    """Instalments without repeats, whatever became of their ledger entry."""
+    df = fill_defaults(xvendaparcela, {"numnotapromissoria": ""})
+    return distinct_by_key(df.select(_columns_of("xvendaparcela")), "xvendaparcela")
+
+
 def extract_instalments(
     xvendaparcela: DataFrame, flan: DataFrame, settings: Settings = DEFAULT
 ) -> DataFrame:
     """Instalments whose ledger entry exists and is not cancelled."""
     live = live_entries(flan).withColumnRenamed("codcoligada", "codcollan")
-    df = fill_defaults(xvendaparcela, {"numnotapromissoria": ""})
-    df = distinct_by_key(df.select(_columns_of("xvendaparcela")), "xvendaparcela")
-    return df.join(live, ["codcollan", "idlan"], "left_semi").select(_columns_of("xvendaparcela"))
+    return instalment_rows(xvendaparcela).join(live, ["codcollan", "idlan"], "left_semi").select(_columns_of("xvendaparcela"))
 
 
 def extract_ledger(flan: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -139,14 +143,17 @@ def extract_ledger(flan: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     return distinct_by_key(df.select(_columns_of("flan")), "flan")
 
 
+def component_rows(flanintegracao: DataFrame) -> DataFrame:
+    """Positive components without repeats, whatever became of their ledger entry."""
+    return distinct_by_key(flanintegracao.filter(F.col("valor") > 0).select(_columns_of("flanintegracao")), "flanintegracao")
+
+
 def extract_ledger_components(
     flanintegracao: DataFrame, flan: DataFrame, settings: Settings = DEFAULT
 ) -> DataFrame:
     """Positive components of ledger entries that are not cancelled."""
-    df = flanintegracao.filter(F.col("valor") > 0).join(
-        live_entries(flan), ["codcoligada", "idlan"], "left_semi"
-    )
-    return distinct_by_key(df.select(_columns_of("flanintegracao")), "flanintegracao")
+    live = component_rows(flanintegracao).join(live_entries(flan), ["codcoligada", "idlan"], "left_semi")
+    return live.select(_columns_of("flanintegracao"))
 
 
 def settlement_rows(flanbaixa: DataFrame) -> DataFrame:

@@ -69,15 +69,6 @@ def _line_columns(cash_lines: DataFrame) -> DataFrame:
     )
 
 
-def join_cash_lines(settlements: DataFrame, cash_lines: DataFrame) -> DataFrame:
-    """Settlements left-joined to their cash line with a plain equi-join.
-
-    Used where the settlements are a stream; batch valuation goes through the
-    salted join instead.
-    """
-    return settlements.join(_line_columns(cash_lines), ["codcolxcx", "idxcx"], "left")
-
-
 def value_settlements(joined: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Apply the valuation rule to settlements already joined to their cash line."""
     charges = _charges()

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotwise.config import DEFAULT, Settings
 from lotwise.functions.columns import money
-from lotwise.operators.joins import bounded_broadcast
+from lotwise.operators.joins import salted_lookup_join
 from lotwise.plans.parties import UNKNOWN_PARTY
 
 FACT_COLUMNS = [
@@ -25,20 +26,24 @@ def fact_sales(
     devs: DataFrame,
     broker: DataFrame,
     manager: DataFrame,
+    settings: Settings = DEFAULT,
+    hot_source: DataFrame | None = None,
 ) -> DataFrame:
     """Sales fact of the star schema.
 
     The sale's balances, flags and classification repeat on every lot of the
     sale, so they must be totalled from the sales model, not from this fact.
+    ``hot_source`` has the development of each sale, for counting sales cheaply.
     """
     s = sale_rows.filter(F.col("cod_sit_venda") != 10)
-    # Sales per development can be very uneven; the register is broadcast (size checked).
-    loc = bounded_broadcast(devs.select("cod_pess_empr", F.col("localizacao_id").alias("local_venda_id")))
+    # Sales per development can be very uneven, so busy developments are spread over tasks.
+    loc = devs.select("cod_pess_empr", F.col("localizacao_id").alias("local_venda_id"))
+    dev = ["cod_pess_empr"]
+    located = salted_lookup_join(s, loc, dev, dev, "inner", settings.hot_rows_per_bucket, hot_source)
     b = broker.select("codcoligada", "num_venda", F.col("codcfo").alias("corretor_id"))
     m = manager.select("codcoligada", "num_venda", F.col("codcfo").alias("gerente_id"))
     df = (
-        s.join(items, "num_venda", "inner")
-        .join(loc, "cod_pess_empr", "inner")
+        located.join(items, "num_venda", "inner")
         .join(b, ["codcoligada", "num_venda"], "left")
         .join(m, ["codcoligada", "num_venda"], "left")
     )

@@ -129,6 +129,8 @@ def named_statements(s: Settings) -> dict[str, str]:
 
 
 def _with(ctes: dict[str, str], names: list[str], body: str) -> str:
+    if not names:
+        return body
     return "WITH " + ",\n".join(f"{n} AS ({ctes[n]})" for n in names) + "\n" + body
 
 
@@ -170,6 +172,10 @@ QUERIES: dict[str, tuple[list[str], str]] = {
                parcelas_em_atraso, valor_em_atraso_financeiro, valor_em_atraso_permuta, recebido_a_vista,
                data_ultimo_pagamento, parcelas_fixas, juros_fixos FROM sb"""),
     "sales": (SALES, "SELECT * FROM sales"),
+    "sales_with_cancellations": (SALES, sales.SALES_WITH_CANCELLATIONS_SQL),
+    "customer_purchases": ([], segment.CUSTOMER_PURCHASES_SQL),
+    "lot_stock_by_development": (["l_xsubunidade"], reports.LOT_STOCK_BY_DEVELOPMENT_SQL),
+    "cash_reconciliation": (["l_flanbaixa", "l_fxcx"], "SELECT * FROM (" + reports.CASH_RECONCILIATION_SQL + ")"),
     "overdue_by_development": (SALES, sales.OVERDUE_BY_DEVELOPMENT_SQL),
     "top_overdue_sales": (SALES, sales.TOP_OVERDUE_SALES_SQL),
     "monthly_receipts": (["l_flanbaixa", "l_fxcx", "sv"], reports.MONTHLY_RECEIPTS_SQL),

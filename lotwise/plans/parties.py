@@ -87,15 +87,15 @@ def brokers(
 ) -> DataFrame:
     """Parties credited as broker on some sale, with broker type and age.
 
-    ``broker_types`` (codcliente, descricao) names each role code; without it,
-    or for an unnamed code, the type reads 'Não Definido'.
+    ``broker_types`` (codcliente, descricao) names the role codes; brokers with
+    a code that it lacks drop.  Without it the type is the code itself.
     """
     df = parties.join(credited.select("codcfo").distinct(), "codcfo", "left_semi")
     if broker_types is not None:
         labels = broker_types.select(F.col("codcliente").alias("grpven"), F.col("descricao").alias("_tipo"))
-        df = df.join(labels, "grpven", "left")
+        df = df.join(labels, "grpven", "inner")
     else:
-        df = df.withColumn("_tipo", F.lit(None).cast("string"))
+        df = df.withColumn("_tipo", F.col("grpven"))
     return df.select(
         *PARTY_COLUMNS,
         age_years("dtnascimento", settings.as_of).alias("idade"),

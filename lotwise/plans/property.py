@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lotwise.config import DEFAULT, Settings
 from lotwise.functions.columns import composite_key, pad_code
-from lotwise.operators.joins import bounded_broadcast
+from lotwise.operators.joins import salted_lookup_join
 
 LOT_KEY = ["cod_pess_empr", "num_unid", "num_sub_unid"]
 
@@ -41,18 +41,24 @@ def lots(landed: DataFrame) -> DataFrame:
     )
 
 
-def sale_items(items: DataFrame, landed_developments: DataFrame, landed_lots: DataFrame) -> DataFrame:
+def sale_items(
+    items: DataFrame,
+    landed_developments: DataFrame,
+    landed_lots: DataFrame,
+    settings: Settings = DEFAULT,
+    hot_source: DataFrame | None = None,
+) -> DataFrame:
     """Sold lots whose development and lot exist, with keys, development name and amounts.
 
-    Many items share a development, so the development register (small by
-    nature, size checked) is broadcast instead of shuffling items by
-    development; the lot join is a shuffle on the lot key.
+    Many items can share a development, so busy developments are spread over
+    tasks; ``hot_source`` has the development of each item, for counting items
+    cheaply.  The lot join is a shuffle on the lot key.
     """
-    devs = bounded_broadcast(
-        landed_developments.select("cod_pess_empr", F.col("nomefantasia").alias("empreendimento"))
-    )
+    devs = landed_developments.select("cod_pess_empr", F.col("nomefantasia").alias("empreendimento"))
+    dev = ["cod_pess_empr"]
     lot_keys = landed_lots.select(*LOT_KEY)
-    df = items.join(devs, "cod_pess_empr", "inner").join(lot_keys, LOT_KEY, "inner")
+    named = salted_lookup_join(items, devs, dev, dev, "inner", settings.hot_rows_per_bucket, hot_source)
+    df = named.join(lot_keys, LOT_KEY, "inner")
     return df.select(
         "num_venda",
         composite_key("cod_pess_empr", "num_unid").alias("quadra_id"),
@@ -123,17 +129,6 @@ def blocks(block_register: DataFrame) -> DataFrame:
     )
 
 
-def dim_block(block_rows: DataFrame) -> DataFrame:
-    """Block dimension with description and number of lots."""
-    return block_rows.select(
-        "quadra_id",
-        F.col("cod_pess_empr").alias("empreendimento_id"),
-        F.col("num_unid").alias("quadra"),
-        F.col("dsc_local").alias("descricao"),
-        F.col("qtd_sub_unid").alias("qtd_lotes"),
-    )
-
-
 # Reference SQL for DuckDB over the raw extracts (registered as views under their
 # names).  Placeholders in braces are filled from the settings; names such as
 # ``l_flan`` or ``sv`` are the statements above or in sibling modules, joined into

@@ -181,6 +181,61 @@ def sales_by_development_month(fact: DataFrame) -> DataFrame:
     )
 
 
+def lot_stock_by_development(lots: DataFrame, prices: DataFrame) -> DataFrame:
+    """Lots, area and list value per development and sales status.
+
+    A lot's price comes from the price table that it points at; a lot without
+    one counts as unpriced.
+    """
+    listed = prices.select(
+        F.col("codcoltabpreco").alias("codcoltabprecosubunid"),
+        F.col("numtabpreco").alias("numtabprecosubunid"),
+        F.col("codpessempr").alias("cod_pess_empr"),
+        F.col("numunid").alias("num_unid"),
+        F.col("numsubunid").alias("num_sub_unid"),
+        "precosubunid",
+    )
+    price = F.coalesce("precosubunid", F.lit(0))
+    return (
+        lots.join(listed, listed.columns[:-1], "left")
+        .groupBy("cod_pess_empr", "cod_sit_sub_unid")
+        .agg(
+            F.count(F.lit(1)).alias("lots"),
+            money(F.sum("area")).alias("area"),
+            money(F.sum(price)).alias("list_value"),
+            F.count_if(price == 0).alias("unpriced_lots"),
+        )
+    )
+
+
+def cash_reconciliation(lines: DataFrame, settlements: DataFrame) -> DataFrame:
+    """Cash statement lines against the settlements booked on them, one row per line found on either side.
+
+    Settlements are summed per line before the join, so a line that very many
+    of them name costs no more than any other.
+    """
+    key = ["codcoligada", "idxcx"]
+    stated = lines.select(*key, F.coalesce(F.abs("valor"), F.lit(0)).alias("_stated"))
+    booked = settlements.groupBy(F.col("codcolxcx").alias("codcoligada"), "idxcx").agg(
+        F.count(F.lit(1)).alias("_count"), F.sum(F.coalesce("valorbaixa", F.lit(0))).alias("_booked")
+    )
+    amount, settled = money(F.coalesce("_stated", F.lit(0))), money(F.coalesce("_booked", F.lit(0)))
+    status = (
+        F.when(F.col("_stated").isNull(), "no_line")
+        .when(F.col("_count").isNull(), "no_settlement")
+        .when(amount == settled, "matched")
+        .otherwise("different")
+    )
+    return stated.join(booked, key, "full").select(
+        *key,
+        amount.alias("statement_amount"),
+        F.coalesce("_count", F.lit(0)).alias("settlements"),
+        settled.alias("settled_amount"),
+        money(amount - settled).alias("difference"),
+        status.alias("status"),
+    )
+
+
 # Reference SQL for DuckDB over the raw extracts (registered as views under their
 # names).  Placeholders in braces are filled from the settings; names such as
 # ``l_flan`` or ``sv`` are the statements above or in sibling modules, joined into
@@ -280,3 +335,29 @@ SELECT empreendimento_id, CAST(date_trunc('month', data_venda) AS DATE) AS month
        count(DISTINCT venda_id) AS sales, count(*) AS lots, CAST(sum(valor_venda) AS DECIMAL(38,4)) AS valor_venda
 FROM fact GROUP BY 1, 2
 """
+
+
+# Lots, area and list value per development and sales status.
+LOT_STOCK_BY_DEVELOPMENT_SQL = """
+SELECT l.cod_pess_empr, l.cod_sit_sub_unid, count(*) AS lots, CAST(sum(l.area) AS DECIMAL(38,4)) AS area,
+       CAST(sum(coalesce(p.precosubunid, 0)) AS DECIMAL(38,4)) AS list_value,
+       count(*) FILTER (WHERE coalesce(p.precosubunid, 0) = 0) AS unpriced_lots
+FROM l_xsubunidade l
+LEFT JOIN (SELECT DISTINCT * FROM xtabprecosubunidade) p
+  ON p.codcoltabpreco = l.codcoltabprecosubunid AND p.numtabpreco = l.numtabprecosubunid
+ AND p.codpessempr = l.cod_pess_empr AND p.numunid = l.num_unid AND p.numsubunid = l.num_sub_unid
+GROUP BY l.cod_pess_empr, l.cod_sit_sub_unid
+"""
+
+
+# Cash statement lines against the settlements booked on them.
+CASH_RECONCILIATION_SQL = """
+WITH b AS (SELECT codcolxcx, idxcx, count(*) AS n, sum(coalesce(valorbaixa, 0)) AS v FROM l_flanbaixa GROUP BY ALL),
+     j AS (SELECT coalesce(x.codcoligada, b.codcolxcx) AS codcoligada, coalesce(x.idxcx, b.idxcx) AS idxcx,
+                  x.idxcx IS NOT NULL AS line, coalesce(abs(x.valor), 0) AS s, coalesce(b.n, 0) AS n, coalesce(b.v, 0) AS v
+           FROM l_fxcx x FULL JOIN b ON b.codcolxcx = x.codcoligada AND b.idxcx = x.idxcx)
+SELECT codcoligada, idxcx, CAST(s AS DECIMAL(38,4)) AS statement_amount, n AS settlements,
+       CAST(v AS DECIMAL(38,4)) AS settled_amount, CAST(s - v AS DECIMAL(38,4)) AS difference,
+       CASE WHEN NOT line THEN 'no_line' WHEN n = 0 THEN 'no_settlement' WHEN s = v THEN 'matched' ELSE 'different' END AS status
+FROM j
+"""

@@ -215,3 +215,11 @@ SELECT cod_pess_empr, CAST(year(dat_venda) AS INTEGER) AS year,
             END AS DOUBLE) AS rate
 FROM l_xvenda GROUP BY 1, 2
 """
+
+
+# Sales with the reason from their cancellation record (from sales).
+SALES_WITH_CANCELLATIONS_SQL = """
+SELECT s.* REPLACE (CAST(CASE WHEN s.cod_sit_venda >= 60 THEN coalesce(d.codmotivodistrato, 0) ELSE 0 END AS INTEGER)
+                    AS motivo_distrato_id)
+FROM sales s LEFT JOIN (SELECT DISTINCT numvenda, codmotivodistrato FROM xdistrato) d ON d.numvenda = s.num_venda
+"""

@@ -12,21 +12,54 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lotwise.config import DEFAULT, Settings
-from lotwise.operators.joins import bounded_broadcast
+from lotwise.operators.joins import salted_lookup_join
 from lotwise.operators.quantiles import exact_percentiles
 
 FEATURE = "valorm2"
+# Quantiles, and equal steps of the price range, that border the bins of the elbow curve.
+ELBOW_BINS = 1_000
 LOT_KEY = ["cod_pess_empr", "num_unid", "num_sub_unid"]
 TIER_NAMES = {1: "Ouro", 2: "Prata", 3: "Bronze"}
 
 
+def _bought_lots(
+    xvenda: DataFrame,
+    xitemvenda: DataFrame,
+    xsubunidade: DataFrame,
+    xempreendimento: DataFrame,
+    settings: Settings,
+    keep_excluded_development: bool = False,
+    more: tuple[str, ...] = (),
+) -> DataFrame:
+    """Sales above the minimum value with each lot bought; ``more`` names further sale columns."""
+    sales = xvenda.select("num_venda", "cod_pess_empr", "codcolcfo", "codcfo", "valor_venda", *more).dropDuplicates()
+    sales = sales.filter(F.col("valor_venda") > settings.min_sale_value)
+    if not keep_excluded_development:
+        sales = sales.filter(F.col("cod_pess_empr") != settings.excluded_development)
+    # Sales per development can be very uneven, so busy developments are spread over tasks.
+    devs, dev = xempreendimento.select("cod_pess_empr").dropDuplicates(), ["cod_pess_empr"]
+    sales = salted_lookup_join(sales, devs, dev, dev, "inner", settings.hot_rows_per_bucket, xvenda.select(*dev))
+    items = xitemvenda.select("num_venda", *LOT_KEY).dropDuplicates()
+    lots = xsubunidade.select(*LOT_KEY, "area").dropDuplicates().filter(F.col("area") > 0)
+    return sales.drop("cod_pess_empr").join(items, "num_venda", "inner").join(lots, LOT_KEY, "inner")
+
+
+def _known_customers(per_customer: DataFrame, fcfo: DataFrame, settings: Settings) -> DataFrame:
+    """Rows of registered parties that are not left out of the segmentation."""
+    parties = fcfo.select(F.col("codcoligada").alias("codcolcfo"), "codcfo")
+    return per_customer.join(parties, ["codcolcfo", "codcfo"], "left_semi").filter(
+        ~F.col("codcfo").isin(*settings.excluded_customers)
+    )
+
+
 def customer_features(
     xvenda: DataFrame,
     xitemvenda: DataFrame,
@@ -42,31 +75,36 @@ def customer_features(
     value counts once per joined lot, as in the published segmentation.  The
     study variant (``keep_excluded_development``) keeps every development.
     """
-    sales = xvenda.select("num_venda", "cod_pess_empr", "codcolcfo", "codcfo", "valor_venda").dropDuplicates()
-    sales = sales.filter(F.col("valor_venda") > settings.min_sale_value)
-    if not keep_excluded_development:
-        sales = sales.filter(F.col("cod_pess_empr") != settings.excluded_development)
-    # Sales per development can be very uneven; the register is broadcast (size checked).
-    devs = bounded_broadcast(xempreendimento.select("cod_pess_empr").dropDuplicates())
-    sales = sales.join(devs, "cod_pess_empr", "left_semi")
-    items = xitemvenda.select("num_venda", *LOT_KEY).dropDuplicates()
-    lots = xsubunidade.select(*LOT_KEY, "area").dropDuplicates().filter(F.col("area") > 0)
-    bought = (
-        sales.drop("cod_pess_empr")
-        .join(items, "num_venda", "inner")
-        .join(lots, LOT_KEY, "inner")
-    )
+    bought = _bought_lots(xvenda, xitemvenda, xsubunidade, xempreendimento, settings, keep_excluded_development)
     per_customer = bought.groupBy("codcolcfo", "codcfo").agg(
         F.sum("valor_venda").alias("_valor"), F.sum("area").alias("_area")
     )
-    parties = fcfo.select(F.col("codcoligada").alias("codcolcfo"), "codcfo")
-    return (
-        per_customer.join(parties, ["codcolcfo", "codcfo"], "left_semi")
-        .filter(~F.col("codcfo").isin(*settings.excluded_customers))
-        .select("codcfo", F.round(F.col("_valor") / F.col("_area"), 2).cast("decimal(38,2)").alias(FEATURE))
+    return _known_customers(per_customer, fcfo, settings).select(
+        "codcfo", F.round(F.col("_valor") / F.col("_area"), 2).cast("decimal(38,2)").alias(FEATURE)
     )
 
 
+def customer_purchases(
+    xvenda: DataFrame,
+    xitemvenda: DataFrame,
+    xsubunidade: DataFrame,
+    xempreendimento: DataFrame,
+    fcfo: DataFrame,
+    settings: Settings = DEFAULT,
+) -> DataFrame:
+    """Area bought, amount spent and days since the latest purchase, for the customers of ``customer_features``.
+
+    The days are counted up to ``as_of`` and negative for a later purchase.
+    """
+    bought = _bought_lots(xvenda, xitemvenda, xsubunidade, xempreendimento, settings, more=("dat_venda",))
+    totals = bought.groupBy("codcolcfo", "codcfo").agg(
+        F.round(F.sum("area"), 2).cast("decimal(38,2)").alias("area_comprada"),
+        F.round(F.sum("valor_venda"), 2).cast("decimal(38,2)").alias("valor_compra"),
+        F.datediff(F.lit(settings.as_of), F.max("dat_venda")).alias("dias_ult_compra"),
+    )
+    return _known_customers(totals, fcfo, settings)
+
+
 def _vectors(features: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=["_x"], outputCol="features").transform(
         features.withColumn("_x", F.col(FEATURE).cast("double"))
@@ -125,30 +163,45 @@ def _materialize(df: DataFrame) -> DataFrame:
 
 
 def kmeans_elbow(features: DataFrame, ks=range(1, 11), settings: Settings = DEFAULT) -> DataFrame:
-    """Within-cluster sum of squares of the best k-means fit for each k.
+    """Within-cluster sum of squares of the best split of the prices into k clusters, for each k.
 
-    For k = 1 the value is computed directly as the sum of squared
-    deviations from the mean.
+    Clusters of single numbers are ranges, so the best ones need no random
+    starts.  The executors sum the prices in some thousands of narrow bins,
+    each with at most about a thousandth of the rows and of the price range;
+    the best split at borders of bins is then found exactly.  Few distinct
+    prices have a bin each.
     """
     spark = features.sparkSession
-    vectors = _vectors(features).cache()
+    prices = features.select(F.col(FEATURE).cast("double").alias("_x")).filter("_x is not null").cache()
     try:
-        rows = []
-        stats = vectors.agg(
-            F.count("_x").alias("n"), F.var_pop("_x").alias("v"), F.count_distinct("_x").alias("d")
-        ).first()
-        n, var, distinct = stats["n"], stats["v"], stats["d"]
-        for k in ks:
-            if n == 0 or k >= distinct and k > 1:
-                inertia = 0.0
-            elif k == 1:
-                inertia = float(var) * n
-            else:
-                _, inertia = fit_best_kmeans(vectors, k, settings)
-            rows.append((int(k), float(inertia)))
-        return spark.createDataFrame(rows, "k int, inertia double")
+        stats = prices.agg(F.avg("_x"), F.count_distinct("_x"), F.min("_x"), F.max("_x")).first()
+        mean, distinct, low, high = stats
+        if not distinct:
+            return spark.createDataFrame([(int(k), 0.0) for k in ks], "k int, inertia double")
+        steps = np.linspace(0, 1, ELBOW_BINS + 1)
+        quantiles = prices.approxQuantile("_x", steps.tolist(), 0.25 / ELBOW_BINS)
+        borders = np.unique(np.concatenate([quantiles, low + steps * (high - low)]))
+        bins = Bucketizer(splits=[-np.inf, *borders.tolist(), np.inf], inputCol="_x", outputCol="_bin").transform(prices)
+        x = F.col("_x") - mean
+        sums = bins.groupBy("_bin").agg(F.count(x), F.sum(x), F.sum(x * x)).orderBy("_bin").collect()
     finally:
-        vectors.unpersist()
+        prices.unpersist()
+    best = _best_splits(np.array([r[1:] for r in sums], float), max(ks))
+    rows = [(int(k), 0.0 if k >= distinct else float(best[k])) for k in ks]
+    return spark.createDataFrame(rows, "k int, inertia double")
+
+
+def _best_splits(bins: np.ndarray, most: int) -> list[float]:
+    """Smallest sum of squares for up to ``most`` runs of bins, given as rows of count, sum and sum of squares."""
+    before = np.vstack([np.zeros(3), bins.cumsum(axis=0)])
+    count, total, squares = (before[None, :, i] - before[:, None, i] for i in range(3))
+    cost = np.where(count > 0, np.maximum(squares - total**2 / np.maximum(count, 1), 0), np.inf)
+    reached = np.append(0.0, np.full(len(bins), np.inf))
+    best = [np.inf]
+    for _ in range(most):
+        reached = (reached[:, None] + cost).min(axis=0)
+        best.append(min(best[-1], reached[-1]))
+    return best
 
 
 def customer_tiers(clustering: DataFrame) -> DataFrame:
@@ -253,3 +306,20 @@ SELECT codcfo, CAST(valorm2 AS DECIMAL(38,2)) AS valorm2 FROM (
     WHERE EXISTS (SELECT 1 FROM fcfo f WHERE f.codcoligada = g.codcolcfo AND f.codcfo = g.codcfo)
       AND g.codcfo NOT IN ({excluded_customers})))
 """
+
+
+# Area bought, amount spent and days since the latest purchase per customer.
+CUSTOMER_PURCHASES_SQL = """
+WITH v AS (SELECT DISTINCT num_venda, cod_pess_empr, codcolcfo, codcfo, valor_venda, dat_venda FROM xvenda),
+     i AS (SELECT DISTINCT num_venda, cod_pess_empr, num_unid, num_sub_unid FROM xitemvenda),
+     l AS (SELECT DISTINCT cod_pess_empr, num_unid, num_sub_unid, area FROM xsubunidade)
+SELECT v.codcolcfo, v.codcfo, CAST(round(sum(l.area), 2) AS DECIMAL(38,2)) AS area_comprada,
+       CAST(round(sum(v.valor_venda), 2) AS DECIMAL(38,2)) AS valor_compra,
+       CAST(date_diff('day', max(v.dat_venda), DATE '{as_of}') AS INTEGER) AS dias_ult_compra
+FROM v JOIN i ON i.num_venda = v.num_venda
+       JOIN l ON l.cod_pess_empr = i.cod_pess_empr AND l.num_unid = i.num_unid AND l.num_sub_unid = i.num_sub_unid
+WHERE v.valor_venda > {min_sale_value} AND l.area > 0 AND v.cod_pess_empr <> {excluded_development}
+  AND v.cod_pess_empr IN (SELECT cod_pess_empr FROM xempreendimento) AND v.codcfo NOT IN ({excluded_customers})
+  AND EXISTS (SELECT 1 FROM fcfo f WHERE f.codcoligada = v.codcolcfo AND f.codcfo = v.codcfo)
+GROUP BY v.codcolcfo, v.codcfo
+"""

@@ -78,6 +78,19 @@ RAW_DDL: dict[str, str] = {
 
 RAW_TABLES: tuple[str, ...] = tuple(RAW_DDL)
 
+# Registers that single reports read beside the main extracts.
+REGISTER_DDL: dict[str, str] = {
+    "xtabprecosubunidade": (
+        f"codcoltabpreco int, numtabpreco int, codpessempr int, numunid string, numsubunid string, precosubunid {DEC}"
+    ),
+    "xcomprador": (
+        "codcoligada int, num_venda bigint, idcomprador bigint, codcolcfo int, codcfo string, principal int, "
+        f"participacao {DEC}, dataentradaplano date, datasaidaplano date"
+    ),
+    "xdistrato": "numvenda bigint, databasedistrato date, codtipodistrato int, codmotivodistrato int",
+    "xmotivodistrato": "codmotivodistrato int, dscmotivodistrato string",
+}
+
 
 _SIMPLE_TYPES: dict[str, DataType] = {
     "int": IntegerType(),
@@ -91,7 +104,7 @@ _SIMPLE_TYPES: dict[str, DataType] = {
 def raw_schema(name: str) -> StructType:
     """The declared source schema of one extract."""
     fields = []
-    for item in RAW_DDL[name].split(", "):
+    for item in (RAW_DDL | REGISTER_DDL)[name].split(", "):
         col, typ = item.split(" ")
         fields.append(StructField(col, _SIMPLE_TYPES[typ], True))
     return StructType(fields)

@@ -49,6 +49,11 @@ class LandedTables:
             return extract.seller_rows(self.raw(name))
         return self.raw(name)
 
+    def entry_rows(self, name: str) -> DataFrame:
+        """Instalments or components for joins to the landed ledger, which itself leaves out cancelled entries."""
+        rule = {"xvendaparcela": extract.instalment_rows, "flanintegracao": extract.component_rows}[name]
+        return rule(self.raw(name))
+
     def all_cash_lines(self) -> DataFrame:
         """Every raw cash line, cleared or not, with sentinel dates."""
         return extract.cash_lines_all(self.raw("fxcx"))
@@ -78,6 +83,9 @@ class SnapshotTables(LandedTables):
     def counting_rows(self, name: str) -> DataFrame:
         return self.landed(name)
 
+    def entry_rows(self, name: str) -> DataFrame:
+        return self.landed(name)
+
     __getitem__ = landed
 
 

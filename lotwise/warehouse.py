@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.config import DEFAULT, Settings
 from lotwise.operators import profile
-from lotwise.plans import ledger, marts, parties, property, reports, segment
+from lotwise.plans import ledger, lookups, marts, parties, property, reports, segment
 from lotwise.plans import sales as sales_plans
 from lotwise.plans.validate import land_validation as validate_landed
 from lotwise.schemas import RAW_TABLES, raw_schema
@@ -63,7 +63,7 @@ class Warehouse:
     @cached_property
     def receivables(self) -> DataFrame:
         return ledger.receivables(
-            self.landed("flan"), self.landed("flanintegracao"), self.settlement_values, self.settings
+            self.landed("flan"), self.tables.entry_rows("flanintegracao"), self.settlement_values, self.settings
         )
 
     @cached_property
@@ -72,7 +72,7 @@ class Warehouse:
 
     @cached_property
     def sale_instalments(self) -> DataFrame:
-        return ledger.sale_instalments(self.landed("xvendaparcela"), self.receivables)
+        return ledger.sale_instalments(self.tables.entry_rows("xvendaparcela"), self.receivables)
 
     @cached_property
     def early_receipts(self) -> DataFrame:
@@ -83,7 +83,7 @@ class Warehouse:
     @cached_property
     def contract_interest(self) -> DataFrame:
         return ledger.contract_interest(
-            self.landed("xvenda"), self.landed("xvendaparcela"), self.landed("flan"),
+            self.landed("xvenda"), self.tables.entry_rows("xvendaparcela"), self.landed("flan"),
             self.landed("xregracomponentevenda"), self.settings,
         )
 
@@ -109,7 +109,8 @@ class Warehouse:
     @cached_property
     def sale_items(self) -> DataFrame:
         return property.sale_items(
-            self.landed("xitemvenda"), self.landed("xempreendimento"), self.landed("xsubunidade")
+            self.landed("xitemvenda"), self.landed("xempreendimento"), self.landed("xsubunidade"), self.settings,
+            self.tables.counting_rows("xitemvenda").select("cod_pess_empr"),
         )
 
     # parties
@@ -137,7 +138,8 @@ class Warehouse:
     @cached_property
     def fact_sales(self) -> DataFrame:
         return marts.fact_sales(
-            self.sales, self.sale_items, self.developments, self.sale_broker, self.sale_manager
+            self.sales, self.sale_items, self.developments, self.sale_broker, self.sale_manager, self.settings,
+            self.tables.counting_rows("xvenda").select("cod_pess_empr"),
         )
 
     # segmentation
@@ -148,6 +150,10 @@ class Warehouse:
             t.raw("fcfo"), self.settings, keep_excluded_development=study,
         )
 
+    @cached_property
+    def cancellations(self) -> DataFrame:
+        return lookups.cancellations(lookups.extract_cancellations(self.tables.raw("xdistrato")))
+
     @cached_property
     def clustering(self) -> DataFrame:
         """Published cluster rows when given, else a fresh segmentation."""
@@ -162,7 +168,7 @@ class Warehouse:
     @cached_property
     def customers(self) -> DataFrame:
         return parties.customers(
-            self.landed("fcfo"), self.landed("xvenda"), self.clustering, self.customer_tiers, self.settings
+            self.landed("fcfo"), self.tables.raw("xcomprador"), self.clustering, self.customer_tiers, self.settings
         )
 
 
@@ -365,6 +371,43 @@ def customer_features_study(spark: SparkSession, base_dir: str, as_of=None) -> D
     return _wh(spark, base_dir, as_of).features(study=True)
 
 
+def customer_purchases(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Area bought, amount spent and days since the latest purchase per customer."""
+    wh = _wh(spark, base_dir, as_of)
+    names = ("xvenda", "xitemvenda", "xsubunidade", "xempreendimento", "fcfo")
+    return segment.customer_purchases(*[wh.tables.raw(n) for n in names], wh.settings)
+
+
+def cancellations(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Contract cancellations with type and reason."""
+    return _wh(spark, base_dir, as_of).cancellations
+
+
+def dim_cancel_reason(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Cancellation reason dimension with the unknown member."""
+    reasons = _wh(spark, base_dir, as_of).tables.raw("xmotivodistrato")
+    return lookups.dim_cancel_reason(lookups.extract_cancel_reasons(reasons))
+
+
+def sales_with_cancellations(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Every landed sale, with the reason from its cancellation record."""
+    wh = _wh(spark, base_dir, as_of)
+    return sales_plans.sales(wh.landed("xvenda"), wh.sale_balances, wh.settings, cancellations=wh.cancellations)
+
+
+def lot_stock_by_development(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Lots, area and list value per development and sales status."""
+    wh = _wh(spark, base_dir, as_of)
+    prices = lookups.extract_lot_prices(wh.tables.raw("xtabprecosubunidade"))
+    return reports.lot_stock_by_development(wh.landed("xsubunidade"), prices)
+
+
+def cash_reconciliation(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Cash statement lines against the settlements booked on them."""
+    wh = _wh(spark, base_dir, as_of)
+    return reports.cash_reconciliation(wh.landed("fxcx"), wh.landed("flanbaixa"))
+
+
 def customer_clusters(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Customers labelled with their k-means cluster."""
     return _wh(spark, base_dir, as_of).clustering

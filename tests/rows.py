@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-from lotwise.schemas import RAW_TABLES
+from lotwise.schemas import RAW_TABLES, REGISTER_DDL
 
 
 def canon(v):
@@ -34,7 +34,7 @@ def canon_rows(rows) -> Counter:
 
 def duck_rows(base_dir: str, sql: str):
     con = duckdb.connect()
-    for t in RAW_TABLES:
+    for t in (*RAW_TABLES, *REGISTER_DDL):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(base_dir, t + '.parquet')}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]

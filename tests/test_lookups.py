@@ -42,7 +42,9 @@ def test_broker_types_label_brokers(spark):
     party = frame(spark, "fcfo", [dict(codcoligada=0, codcfo="00000011", grpven="1"), dict(codcoligada=0, codcfo="00000012", grpven="2")])
     credited = spark.createDataFrame([("00000011",), ("00000012",)], "codcfo string")
     got = {r.codcfo: r.tipo_corretor for r in parties.brokers(party, credited, Settings(), types).collect()}
-    assert got == {"00000011": "Corretor", "00000012": "Não Definido"}
+    assert got == {"00000011": "Corretor"}
+    plain = {r.codcfo: r.tipo_corretor for r in parties.brokers(party, credited, Settings()).collect()}
+    assert plain == {"00000011": "1", "00000012": "2"}
 
 
 def test_lot_price_from_its_price_table(spark):

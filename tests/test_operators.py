@@ -32,13 +32,21 @@ def test_hot_keys_found_on_a_sample_with_exact_counts(spark):
     # threshold of 10,000); every other key is unique.
     rows = [(1,)] * 30_000 + [(2,)] * 12_000 + [(3,)] * 5_000 + [(k,) for k in range(100, 40_100)]
     df = spark.createDataFrame(rows, "k int").repartition(8)
-    assert hot_keys(df, ["k"], hot_rows=10_000) == [(1, 30_000), (2, 12_000)]
+    assert sorted(map(tuple, hot_keys(df, ["k"], hot_rows=10_000).collect())) == [(1, 30_000), (2, 12_000)]
     exact = sorted(
         (r["k"], r["n"])
         for r in df.groupBy("k").agg(F.count(F.lit(1)).alias("n")).filter("n > 4000").collect()
     )
-    assert sorted(hot_keys(df, ["k"], hot_rows=4_000)) == exact
-    assert hot_keys(df, ["k"], hot_rows=50_000) == []
+    assert sorted(map(tuple, hot_keys(df, ["k"], hot_rows=4_000).collect())) == exact
+    assert hot_keys(df, ["k"], hot_rows=50_000).isEmpty()
+
+
+def test_join_with_thousands_of_hot_keys(spark):
+    ldf = spark.range(12_000).selectExpr("id", "id % 3000 as k")
+    rdf = spark.range(2_900).selectExpr("id as k", "id * 7 as v")
+    assert hot_keys(ldf, ["k"], hot_rows=2).count() == 3_000
+    got = salted_lookup_join(ldf, rdf, ["k"], ["k"], how="inner", rows_per_bucket=2)
+    assert sorted(got.collect()) == sorted(ldf.join(rdf, "k").select("id", "k", "v").collect())
 
 
 def test_latest_per_group(spark):

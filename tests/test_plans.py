@@ -33,3 +33,12 @@ def test_filters_reach_the_scan_and_columns_are_pruned(spark):
     assert "PushedFilters: [IsNotNull(compensado), EqualTo(compensado,1)" in plan
     features = _plan(warehouse.customer_features(spark, base))
     assert "ReadSchema: struct<num_venda:bigint,cod_pess_empr:int,codcfo:string,codcolcfo:int,valor_venda:decimal(15,4)>" in features
+
+
+@pytest.mark.parametrize("name", ["sale_balances", "sales", "fact_sales"])
+def test_ledger_is_scanned_at_most_three_times(spark, name):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    plan = getattr(warehouse, name)(spark, base)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("statuslan#") > 0
+    scans = [line for line in _plan(getattr(warehouse, name)(spark, base)).splitlines() if "/flan.parquet" in line and "FileScan" in line]
+    assert 1 <= len(scans) <= 3

@@ -77,12 +77,25 @@ def test_segmentation_laws(clusters):
     assert sse <= best * 1.01 + 1e-9
 
 
-def test_elbow_within_one_percent(spark):
-    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_elbow_within_one_percent(spark, folder):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    if not os.path.isdir(base):
+        pytest.skip(f"no {folder} folder")
     feats = [float(r.valorm2) for r in warehouse.customer_features(spark, base).collect()]
     rows = {r.k: r.inertia for r in warehouse.kmeans_elbow(spark, base).collect()}
     assert sorted(rows) == list(range(1, 11))
     mean = sum(feats) / len(feats)
     assert rows[1] == pytest.approx(sum((x - mean) ** 2 for x in feats), rel=1e-9)
-    for k in (2, 3, 5):
-        assert rows[k] <= best_contiguous_sse(feats, k) * 1.01 + 1e-9
+    for k in rows:
+        best = best_contiguous_sse(feats, k)
+        assert best * (1 - 1e-6) <= rows[k] <= best * 1.01 + 1e-9
+
+
+def test_elbow_of_many_prices(spark):
+    # Skewed prices, more than there are bins.
+    df = spark.range(5_000).selectExpr("cast(id as string) codcfo", "cast(exp(id / 700) * 10 as decimal(38,2)) valorm2")
+    feats = [float(r.valorm2) for r in df.collect()]
+    rows = {r.k: r.inertia for r in segment.kmeans_elbow(df, range(1, 11)).collect()}
+    for k in (2, 4):
+        assert rows[k] <= best_contiguous_sse(feats, k) * 1.01
