@@ -46,6 +46,9 @@ DEPTH = 4
 BLOCK = 1_500_000
 WORDS_KEPT = 1_000_000
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
+# Hashes fall into as many parts of their range as there are tokens.  Row i has
+# the parts in the order in which token i looks for a hash, its own part first.
+SEARCH = np.argsort(np.random.default_rng(7).random((TOKENS, TOKENS)) - np.eye(TOKENS), axis=1)
 
 
 class WordHashes(dict):
@@ -69,12 +72,16 @@ def shingles(text: bytes | None, size: int, hashes: WordHashes) -> np.ndarray:
 
 
 def signature(found: np.ndarray) -> np.ndarray:
-    """Minwise tokens of a non-empty sorted set: the first hash from each of evenly spaced borders on.
+    """Minwise tokens of a non-empty sorted set: the first hash in each part of the hash range.
 
-    Past the last hash the search goes on at the first one.
+    For an empty part, the first hash of another one stands in.  Each token
+    searches in an order of its own, so the tokens of small sets stay independent.
     """
-    borders = np.arange(TOKENS, dtype=np.uint64) << np.uint64(64 - 7)
-    return found[np.searchsorted(found, borders) % len(found)].astype(np.uint32).view(np.int32)
+    borders = np.searchsorted(found, np.arange(TOKENS, dtype=np.uint64) << np.uint64(64 - 7))
+    filled = np.diff(borders, append=len(found)) > 0
+    if not filled.all():
+        borders = borders[SEARCH[np.arange(TOKENS), filled[SEARCH].argmax(axis=1)]]
+    return found[borders].astype(np.uint32).view(np.int32)
 
 
 def sketches(docs: DataFrame, size: int) -> DataFrame:

@@ -50,6 +50,15 @@ def test_groups_are_those_of_all_pairs(spark, monkeypatch, leaf, block):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_short_texts_that_share_enough_agree_in_many_tokens():
+    hashes = nd.WordHashes()
+    for i in range(300):
+        words = [f"w{i}-{n}".encode() for n in range(9)]
+        a, b = (nd.signature(nd.shingles(b" ".join(w), 5, hashes)) for w in (words, words[:-1]))
+        # The sets share four of five shingles.
+        assert (a == b).mean() > 0.6
+
+
 def test_missing_and_repeated_ids_and_no_rows(spark):
     df = spark.createDataFrame([(None, "a b"), (None, "a b"), (3, "a b"), (3, "a b"), (4, None)], "doc_id long, text string")
     found = sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in nd.near_duplicates(df).collect())
