@@ -32,7 +32,7 @@ from pyspark.sql.types import ArrayType, IntegerType
 
 from lotwise.llm.batches import slices
 from lotwise.llm.keys import join_spread
-from lotwise.session import checkpoint_root
+from lotwise.llm.storage import stored
 
 SHINGLE_WORDS = 5
 # Links need 100 * shared >= 80 * all shingles.
@@ -173,10 +173,9 @@ def candidate_groups(distinct: DataFrame) -> DataFrame:
     placed = slim.select("doc_id", "signature", root, F.lit(None).cast("long").alias("above"))
     found = []
     for level in range(DEPTH):
-        children = F.explode(_branches(F.col("node"))).alias("node")
-        placed = placed.select("doc_id", "above", children).checkpoint()
+        placed = placed.select("doc_id", "above", F.explode(_branches(F.col("node"))).alias("node"))
         sizes = placed.groupBy("node").count().filter("count > 1")
-        sized = join_spread(placed, sizes, "node")
+        sized = stored(join_spread(placed, sizes, "node"), "nodes")
         leaves = sized.filter(F.col("count") <= LEAF).select("node", "doc_id")
         compared = leaves.join(distinct.select("doc_id", "n_shingles", "signature"), "doc_id")
         found.append(
@@ -265,16 +264,17 @@ def connected(links: DataFrame) -> DataFrame:
     In turns, every document links its larger neighbours, then its smaller ones,
     to the smallest neighbour, until only stars are left.
     """
-    edges = links.toDF("a", "b").filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges = links.toDF("a", "b").filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    edges = stored(edges.distinct(), "links")
     state = None
     while True:
         both = edges.union(edges.select("b", "a")).toDF("a", "b")
         lowest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
         larger = join_spread(both.filter("b > a"), lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        edges = larger.union(lowest.filter("low < a")).distinct()
+        edges = stored(larger.union(lowest.filter("low < a")).distinct(), "links")
         lowest = edges.groupBy("a").agg(F.min("b").alias("low"))
         smaller = join_spread(edges, lowest, "a").filter("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        edges = smaller.union(lowest).distinct().checkpoint()
+        edges = stored(smaller.union(lowest).distinct(), "links")
         seen = edges.agg(F.count(F.lit(1)), F.sum(F.hash("a", "b").cast("long"))).first()
         if seen == state:
             return edges.toDF("doc_id", "component")
@@ -289,17 +289,16 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
     words, or NULL, are linked with nothing.  Rows without an id are kept, with
     no component.  Rows that share an id and have different texts are linked.
     """
-    checkpoint_root(docs.sparkSession)
-    sketched = sketches(docs, size).checkpoint()
-    distinct = (
+    sketched = stored(sketches(docs, size), "sketches")
+    distinct = stored(
         sketched.filter("shingles is not null and doc_id is not null")
         .groupBy("shingles")
         .agg(F.min(F.struct("doc_id", "n_shingles", "signature")).alias("first"))
-        .select("shingles", "first.*")
-        .checkpoint()
+        .select("shingles", "first.*"),
+        "texts",
     )
     first_rows = distinct.drop("shingles").dropDuplicates(["doc_id"])
-    groups = candidate_groups(first_rows).checkpoint()
+    groups = stored(candidate_groups(first_rows), "candidates")
     components = connected(confirmed_links(docs, groups, first_rows, size))
     by_set = distinct.join(components, "doc_id", "left").select(
         "shingles", F.coalesce("component", "doc_id").alias("component_id")

@@ -1,0 +1,18 @@
+"""Storing intermediate results in the shared checkpoint folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from lotwise.session import new_run_dir
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written as Parquet and read back, which cuts its lineage.
+
+    Unlike a checkpoint, which computes its rows once to count and again to
+    write them, this computes them once; later reads load only the columns they need.
+    """
+    path = new_run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
