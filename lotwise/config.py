@@ -14,44 +14,10 @@ from dataclasses import dataclass, field
 # Date stored in place of a missing date by the landing rules.
 SENTINEL_DATE = dt.date(1900, 1, 1)
 
-# Development names by id, as published for the sales dashboards
-# (ids 1 to 34; any other id has no published name).
-DEVELOPMENT_NAMES: dict[int, str] = {
-    1: "Parque da Flores I",
-    2: "Parque Ecológico I ",
-    3: "Vila Alegre I",
-    4: "Vila Alegre II",
-    5: "Parque Verde I",
-    6: "Jardim Oasis I",
-    7: "Jardim Oasis II",
-    8: "Parque Ecológico II",
-    9: "Parque Ecológico III",
-    10: "Parque Ecológico IV",
-    11: "Jardim das Tulherias",
-    12: "All Park Residence",
-    13: "Parque dos Ventos I",
-    14: "Parque Verde I",
-    15: "Jardim dos Ipês I",
-    16: "Parque das Rosa I",
-    17: "Parque Goias I",
-    18: "Jardim das Paineiras I",
-    19: "Residencial Veneza I",
-    20: "Jardim Alcântara I",
-    21: "Jardim das Acácias I",
-    22: "Residencial Detroit",
-    23: "Parque dos Ventos II",
-    24: "Vila Cecília I",
-    25: "Parque Imperial",
-    26: "Parque Verde II",
-    27: "Jardim dos Ipês II",
-    28: "Jardim Bueno I",
-    29: "Residencial Neo Home",
-    30: "Eco Parque Logoa",
-    31: "Jardim das Paineiras II",
-    32: "Residencial Boa Vista",
-    33: "Vila Cecília II",
-    34: "Jardim Alcântara II",
-}
+
+def default_development_names() -> dict[int, str]:
+    """Plain labels for the published development ids, until a deployment supplies its own names."""
+    return {number: f"Empreendimento {number:02d}" for number in range(1, 35)}
 
 
 @dataclass(frozen=True)
@@ -94,7 +60,8 @@ class Settings:
     # Development ids without a short code; others in 1..34 get 'EMP nn'.
     development_code_range: tuple[int, int] = (1, 34)
     development_code_exceptions: tuple[int, ...] = (17, 21, 24)
-    development_names: dict[int, str] = field(default_factory=lambda: dict(DEVELOPMENT_NAMES))
+    # Names shown for developments; an id that is missing here has no name.
+    development_names: dict[int, str] = field(default_factory=default_development_names)
     # Skew handling: a join key with more rows than this is spread over salts
     # of about this many rows each.
     hot_rows_per_bucket: int = 1_000_000
