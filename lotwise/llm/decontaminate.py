@@ -2,13 +2,17 @@
 
 Texts are compared in lower case with white space reduced to single spaces, as
 UTF-8 bytes.  An item may differ from the document by edits of up to 8 % of its
-length.
+length.  A document that holds only part of an item gives it away as well: parts
+of 50 characters, which are too long to match by chance, are searched for with
+edits of up to 8 % of their own length.  They begin at every fifth character, so
+with their edits no run of 50 characters is missed.
 
 By the q-gram lemma, a region within k edits of an item of n characters shares
 at least n - q + 1 - k * q of its q-grams, and they all lie within k diagonals
 of each other (a diagonal being the place in the document less the place in the
 item).  So the shared q-grams are counted in bands of diagonals that overlap by
-half; bands with enough of them are verified by aligning the item within the band.
+half; bands with enough of them are verified by aligning the item with the text there.
+For parts, the shared q-grams must also lie close together in the document.
 
 Documents are read once for each block of benchmark items; nothing is shuffled.
 Items of fewer than eight characters are too short to tell and are left out.
@@ -28,6 +32,9 @@ from lotwise.llm.batches import slices
 
 Q = 8
 EDITS = 0.08
+# Characters of a part of an item, and the edits it may have.
+PART = 50
+PART_EDITS = int(PART * EDITS)
 # Characters of benchmark text that executors search for in one pass.
 BLOCK_CHARS = 4_000_000
 TABLE_BITS = 22
@@ -69,27 +76,33 @@ class Items:
         self.table[_slots(self.grams)] = True
 
 
-def align(item: bytes, region: bytes, first: int, width: int) -> int:
-    """Fewest edits between ``item`` and any part of ``region`` that starts and stays within the band.
+def fewest_edits(item: bytes, text: bytes) -> int:
+    """Fewest edits between ``item`` and any part of ``text``.
 
-    The band is the ``width`` diagonals from ``first`` on.
+    Each step moves one character on in the text and handles a whole column of
+    the alignment, whose differences are the bits of two numbers (Myers 1999).
     """
-    none = len(item) + 1
-    letters = np.frombuffer(item, np.uint8)
-    padded = np.full(len(item) + width + abs(first) + len(region) + 1, -1, np.int16)
-    padded[abs(first) : abs(first) + len(region)] = np.frombuffer(region, np.uint8)
-    offset = abs(first) + first
-    steps = np.arange(width)
-    # Cell c of row i ends before place i + first + c of the region.
-    ends = first + steps
-    row = np.where((ends >= 0) & (ends <= len(region)), 0, none)
-    for i, letter in enumerate(letters):
-        same = row + (padded[offset + i : offset + i + width] != letter)
-        left_out = np.append(row[1:], none) + 1
-        row = np.minimum(same, left_out)
-        row[(ends + i + 1 < 0) | (ends + i + 1 > len(region))] = none
-        row = np.minimum.accumulate(row - steps) + steps
-    return int(row.min())
+    places: dict[int, int] = {}
+    for i, letter in enumerate(item):
+        places[letter] = places.get(letter, 0) | 1 << i
+    full, last = (1 << len(item)) - 1, 1 << len(item) - 1
+    more, less = full, 0
+    best = edits = len(item)
+    for letter in text:
+        same = places.get(letter, 0)
+        down = same | less
+        across = ((same & more) + more ^ more) | same
+        up = less | full & ~(across | more)
+        lower = more & across
+        if up & last:
+            edits += 1
+        elif lower & last:
+            edits -= 1
+            best = min(best, edits)
+        up <<= 1
+        more = (lower << 1 | ~(down | up)) & full
+        less = up & down & full
+    return best
 
 
 def find(texts: list[bytes], items: Items) -> Iterator[tuple[int, int, int]]:
@@ -105,10 +118,19 @@ def find(texts: list[bytes], items: Items) -> Iterator[tuple[int, int, int]]:
     # One row for each place of the q-gram in any item.
     counts = items.counts[slot]
     entry = np.arange(counts.sum()) + np.repeat(items.starts[slot] - np.cumsum(counts) + counts, counts)
-    item = items.item[entry]
-    diagonal = np.repeat(at - starts[text], counts) - items.place[entry]
-    band = (diagonal + FAR) // (items.edits[item] + 1)
+    item, place = items.item[entry], items.place[entry]
+    at = np.repeat(at - starts[text], counts)
     owner = np.repeat(text, counts) * len(items.ids) + item
+    best = dict(_whole(texts, items, owner, at - place))
+    for number, index in _in_part(texts, items, owner, at, place, set(best)):
+        best[number, index] = fewest_edits(items.texts[index], texts[number])
+    for (number, index), edits in best.items():
+        yield number, index, edits
+
+
+def _whole(texts: list[bytes], items: Items, owner: np.ndarray, diagonal: np.ndarray) -> dict[tuple[int, int], int]:
+    """Edits by (text, item) for the items found as a whole."""
+    band = (diagonal + FAR) // (items.edits[owner % len(items.ids)] + 1)
     keys, shared = np.unique(np.concatenate([owner << 31 | band, owner << 31 | (band - 1)]), return_counts=True)
     owner = keys >> 31
     best: dict[tuple[int, int], int] = {}
@@ -119,18 +141,50 @@ def find(texts: list[bytes], items: Items) -> Iterator[tuple[int, int, int]]:
             continue
         # The band, widened by the edits that may come before its first q-gram.
         first = (key & (1 << 31) - 1) * (edits + 1) - FAR - edits
-        low = max(0, first)
-        region = texts[number][low : max(0, first + len(wanted) + 4 * edits + 2)]
-        apart = 0 if wanted in region else align(wanted, region, first - low, 4 * edits + 2)
+        region = texts[number][max(0, first) : max(0, first + len(wanted) + 4 * edits + 2)]
+        apart = 0 if wanted in region else fewest_edits(wanted, region)
         if apart <= edits:
             best[number, index] = min(apart, best.get((number, index), apart))
-    for (number, index), edits in best.items():
-        yield number, index, edits
+    return best
+
+
+def _in_part(
+    texts: list[bytes], items: Items, owner: np.ndarray, at: np.ndarray, place: np.ndarray, known: set[tuple[int, int]]
+) -> set[tuple[int, int]]:
+    """(text, item) of the items that are not ``known`` and of which a part is found.
+
+    ``at`` holds the places of the shared q-grams in the texts, in ascending order for each text.
+    """
+    band = (at - place + FAR) // (PART_EDITS + 1)
+    keys = np.stack([owner << 31 | band, owner << 31 | (band - 1)], 1).ravel()
+    order = np.argsort(keys, kind="stable")
+    keys, order = keys[order], order >> 1
+    # Enough q-grams of one band, from this one on, within the length of a part.
+    more = PART - Q - PART_EDITS * Q
+    close = (keys[more:] == keys[:-more]) & (at[order[more:]] - at[order[:-more]] <= PART + PART_EDITS - Q)
+    found: set[tuple[int, int]] = set()
+    tried = set()
+    for row in np.unique(order[:-more][close]).tolist():
+        pair = number, index = divmod(int(owner[row]), len(items.ids))
+        wanted, gram = items.texts[index], int(place[row])
+        shift = int(at[row]) - gram
+        earliest = max(0, gram + Q - PART)
+        for start in range(-(-earliest // (PART_EDITS + 1)) * (PART_EDITS + 1), min(gram, len(wanted) - PART) + 1, PART_EDITS + 1):
+            if pair in known or pair in found:
+                break
+            region = texts[number][max(0, start + shift - PART_EDITS) : start + shift + PART + PART_EDITS]
+            if (index, start, region) not in tried:
+                tried.add((index, start, region))
+                if fewest_edits(wanted[start : start + PART], region) <= PART_EDITS:
+                    found.add(pair)
+    return found
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """(``doc_id``, ``item_id``, ``edits``) for every benchmark item found in a document's text.
+    """(``doc_id``, ``item_id``, ``edits``) for every benchmark item found in a document's text, whole or in part.
 
+    ``edits`` are the fewest between the whole item and any part of the text, so
+    they exceed 8 % of the item's length where only part of it was found.
     NULL texts hold nothing; repeated rows of either table give repeated results.
     """
     spark = docs.sparkSession
