@@ -3,9 +3,14 @@
 Rules decide first.  A rule names a host with all its subdomains and the start
 of a path; of the rules that fit, the longest wins.  URLs that no rule fits are
 judged by gradient-boosted trees over lexical features (lengths, depth, digits,
-entropy, parameters, and how often URLs of the same host suffix were blocked).
+entropy, parameters, and how common the end of the host is among all URLs).
 The trees learn from URLs that rules have labelled.
 
+No feature may tell which rule fits: the trees would repeat the rules for all
+other URLs of that domain, whatever these look like.  So the end of a host has
+three labels, more than the domains that rules usually name, and counts by its
+order of magnitude only.
+
 Everything is a DataFrame expression or a Spark ML stage.
 """
 
@@ -18,12 +23,13 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotwise.llm.keys import join_spread
 from lotwise.session import checkpoint_root
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # The trees are fitted on at most this many labelled URLs, chosen by hash.
 TRAINING_URLS = 20_000
-FEATURES = ["chars", "host_chars", "depth", "digits", "entropy", "parameters", "suffix_blocked", "suffix_urls"]
+FEATURES = ["chars", "host_chars", "depth", "digits", "entropy", "parameters", "suffix_urls"]
 
 
 @dataclass(frozen=True)
@@ -73,11 +79,18 @@ def _entropy(text: Column) -> Column:
     return F.aggregate(F.array_distinct(F.split(text, "")), F.lit(0.0), add)
 
 
-def with_features(pages: DataFrame, suffixes: DataFrame, url: str = "url") -> DataFrame:
-    """``pages`` with the columns of ``FEATURES`` as one vector.
+def with_suffix(pages: DataFrame) -> DataFrame:
+    """``pages`` with the last three labels of the host as ``suffix``."""
+    return pages.withColumn("suffix", F.substring_index("host", ".", -3))
 
-    ``suffixes`` comes from the training URLs, so it has no more rows than those.
-    """
+
+def suffix_sizes(pages: DataFrame) -> DataFrame:
+    """``suffix`` and ``suffix_urls``, the order of magnitude of the number of ``pages`` that have it."""
+    return with_suffix(pages).groupBy("suffix").agg(F.round(F.log10(F.count(F.lit(1)))).alias("suffix_urls"))
+
+
+def with_features(pages: DataFrame, suffixes: DataFrame, url: str = "url") -> DataFrame:
+    """``pages`` with the columns of ``FEATURES`` as one vector; ``suffixes`` holds the sizes of all their suffixes."""
     text, path = F.coalesce(F.col(url), F.lit("")), F.col("path")
     query = F.regexp_extract(text, r"(?s)\?([^#]*)", 1)
     measures = {
@@ -88,11 +101,7 @@ def with_features(pages: DataFrame, suffixes: DataFrame, url: str = "url") -> Da
         "entropy": F.coalesce(_entropy(text), F.lit(0.0)),
         "parameters": F.when(query == "", 0).otherwise(F.size(F.split(query, "&"))),
     }
-    joined = (
-        pages.withColumn("suffix", F.substring_index("host", ".", -1))
-        .join(F.broadcast(suffixes), "suffix", "left")
-        .withColumns(measures | {c: F.coalesce(F.col(c), F.lit(d)) for c, d in (("suffix_blocked", 0.5), ("suffix_urls", 0))})
-    )
+    joined = join_spread(with_suffix(pages), suffixes, "suffix").withColumns(measures)
     return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(joined)
 
 
@@ -116,9 +125,7 @@ def judge(pages: DataFrame, rules: list[Rule], page_id: str = "page_id", url: st
         block = F.lit(labels == [1.0])
         judged = ruled
     else:
-        suffixes = training.groupBy(F.substring_index("host", ".", -1).alias("suffix")).agg(
-            ((F.sum("label") + 1) / (F.count("label") + 2)).alias("suffix_blocked"), F.count("label").alias("suffix_urls")
-        )
+        suffixes = suffix_sizes(ruled)
         trees = GBTClassifier(maxIter=15, maxDepth=4, seed=7).fit(with_features(training, suffixes, url))
         block = F.col("prediction") == 1
         judged = trees.transform(with_features(ruled, suffixes, url))

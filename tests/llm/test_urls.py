@@ -38,6 +38,19 @@ def test_trees_learn_from_labelled_urls(spark):
     assert wrong <= 3
 
 
+def test_urls_without_a_rule_are_judged_by_their_look_under_every_domain(spark):
+    # Made-up URLs.  Rules block some of .com and allow some of .org, a few of which look like the
+    # other kind, so that only the domain tells the labels apart fully.  The URLs without a rule are of both kinds.
+    clean = [f"http://{{}}/{'a' * (i % 9)}" for i in range(60)]
+    spam = [f"http://{{}}/{i * 7919 % 99991}?a={i}&b=2&c=3" for i in range(60)]
+    hosts = [("ruled.com", spam[6:] + clean[::10]), ("ruled.org", clean[6:] + spam[::10])] + [(f"free.{end}", kind) for end in ("com", "org") for kind in (clean, spam)]
+    rows = [(u.format(host), "?" in u, host) for host, kind in hosts for u in kind]
+    pages = spark.createDataFrame([(i, u) for i, (u, *_) in enumerate(rows)], "page_id long, url string")
+    rules = [urls.Rule("ruled.com", "/", block=True), urls.Rule("ruled.org", "/", block=False)]
+    wrong = [rows[r.page_id][2] for r in urls.judge(pages, rules).collect() if (r.verdict == "block") != rows[r.page_id][1]]
+    assert all(wrong.count(host) <= 12 for host in ("free.com", "free.org"))
+
+
 def test_without_labels_or_rows(spark):
     pages = spark.createDataFrame([(1, "http://a.com/"), (None, None), (1, "http://a.com/")], "page_id long, url string")
     assert [r.verdict for r in urls.judge(pages, URL_RULES).collect()] == ["allow"] * 3
