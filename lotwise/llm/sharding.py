@@ -6,7 +6,7 @@ Neighbours on the curve are neighbours in every dimension, so a shard cut from
 the order holds a narrow range of each column, and a reader that filters on any
 of them can skip most files by their Parquet statistics.
 
-Bin borders are quantiles over all rows.  Rows are numbered by one range sort
+Bin borders are quantiles over all rows; texts are ranked over their whole length.  Rows are numbered by one range sort
 that carries no text; no task sees more than its range, however many rows share
 a point.
 """
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise.session import checkpoint_root
@@ -73,21 +73,34 @@ def hilbert_index(coordinates: list[Column], bits: int = BITS) -> Column:
     return F.aggregate(F.lit(list(range(bits - 1, -1, -1))), start, descend)["position"]
 
 
-def _measure(df: DataFrame, name: str) -> Column:
-    """A column as a number that keeps its order: of a text, its first six bytes."""
-    if df.schema[name].dataType.typeName() in ("string", "varchar", "char"):
-        return F.conv(F.rpad(F.hex(F.substring(F.col(name).cast("binary"), 1, 6)), 12, "0"), 16, 10).cast("double")
-    return F.col(name).cast("double")
+def _text_borders(df: DataFrame, name: str, shares: list[float]) -> list[str]:
+    """The values of a text column at the given shares of its rows, in order of the whole texts."""
+    counts = df.filter(F.col(name).isNotNull()).groupBy(F.col(name).cast("string").alias("value")).count()
+    ordered = counts.repartitionByRange("value").withColumn("range", F.spark_partition_id()).checkpoint()
+    before, total = {}, 0
+    for number, rows in ordered.groupBy("range").agg(F.sum("count")).orderBy("range").collect():
+        before[number], total = total, total + rows
+    if not total:
+        return []
+    starts = df.sparkSession.createDataFrame(list(before.items()), "range int, before bigint")
+    within = F.sum("count").over(Window.partitionBy("range").orderBy("value"))
+    ranked = ordered.join(F.broadcast(starts), "range").select("value", (F.col("before") + within).alias("rank"))
+    return list(ranked.agg(*[F.min(F.when(F.col("rank") >= s * total, F.col("value"))) for s in shares]).first())
 
 
 def quantise(df: DataFrame, dimensions: list[str], bits: int = BITS) -> list[Column]:
     """A bin from 0 to 2^bits - 1 for each dimension, by its quantiles over all rows; NULL is in bin 0."""
     shares = [i / (1 << bits) for i in range(1, 1 << bits)]
-    borders = df.agg(*[F.percentile_approx(_measure(df, d), shares, 1000).alias(f"b{i}") for i, d in enumerate(dimensions)]).first()
+    texts = [d for d in dimensions if df.schema[d].dataType.typeName() in ("string", "varchar", "char")]
+    borders = {d: _text_borders(df, d, shares) for d in texts}
+    numbers = [d for d in dimensions if d not in borders]
+    if numbers:
+        found = df.agg(*[F.percentile_approx(F.col(d).cast("double"), shares, 1000) for d in numbers]).first()
+        borders |= dict(zip(numbers, found))
     bins = []
-    for i, name in enumerate(dimensions):
-        known = sorted(set(borders[i] or ()))
-        above = [F.when(_measure(df, name) > b, 1).otherwise(0) for b in known]
+    for name in dimensions:
+        value = F.col(name) if name in texts else F.col(name).cast("double")
+        above = [F.when(value > F.lit(b), 1).otherwise(0) for b in sorted(set(borders[name] or ()))]
         bins.append(reduce(lambda x, y: x + y, above, F.lit(0)))
     return bins
 

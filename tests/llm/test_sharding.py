@@ -46,3 +46,11 @@ def test_written_shards_hold_their_rows(spark, tmp_path):
     back = spark.read.parquet(str(tmp_path / "shards"))
     assert {(r.id, r.text) for r in back.collect()} == {(i, f"text {i}") for i in range(100)}
     assert back.filter("shard = 2").count() == 25
+
+
+def test_texts_with_a_common_start_get_bins_in_their_order(spark):
+    names = [f"https://example.org/{i:02}" for i in range(16)]
+    df = spark.createDataFrame([(n,) for n in names * 3] + [(None,)], "source string")
+    bins = {r.source: r.bin for r in df.select("source", sharding.quantise(df, ["source"])[0].alias("bin")).collect()}
+    assert bins.pop(None) == 0
+    assert [bins[n] for n in names] == list(range(16))
