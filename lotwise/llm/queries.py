@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.llm import decontaminate, lines, near_duplicates, neighbours, sharding, tokenize, toxicity, urls, warc
+from lotwise.llm import decontaminate, languages, lines, near_duplicates, neighbours, sharding, tokenize, toxicity, urls, warc
 from lotwise.session import new_run_dir
 from lotwise.sources.tables import table_path
 
@@ -127,3 +127,12 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest of all vectors for every vector whose id is divisible by 50."""
     vectors = read(spark, folder, "embeddings").select("vec_id", "embedding")
     return neighbours.nearest(vectors, vectors.filter(F.col("vec_id") % 50 == 0))
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document's whole text, learned from those that are not held out."""
+    docs = read(spark, folder, "documents")
+    filters = languages.train(docs.filter(~held_out()))
+    found = languages.language(spark, F.col("text"), filters)
+    scored = docs.select("doc_id", held_out().alias("held_out"), found.alias("found"))
+    return scored.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
