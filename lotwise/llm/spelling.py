@@ -72,18 +72,22 @@ def word_counts(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     return texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _blocks(word: Column) -> Column:
-    """The blocks where a word meets others: its own first, then those it visits (NULL if impossible)."""
+def _classes(word: Column) -> Column:
+    """How many letters of each class a word has."""
     known = [F.length(word) - F.length(F.translate(word, letters, "")) for letters in CLASSES]
-    counts = [*known, F.length(word) - sum(known)]
+    return F.array(*known, F.length(F.translate(word, "".join(CLASSES), "")))
 
-    def block(less: int | None = None, more: int | None = None) -> Column:
-        name = F.concat_ws(",", *[c - int(i == less) + int(i == more) for i, c in enumerate(counts)])
-        return name if less is None else F.when(counts[less] > 0, name)
 
-    last = len(counts)
-    moved = [block(i, j) for i in range(last) for j in range(i + 1, last)]
-    return F.array(block(), *[block(i) for i in range(last)], *moved)
+def _block_moves() -> list[list[int]]:
+    """What a word adds to its letters of each class to get to the blocks where it meets others.
+
+    These are its own block, those with a letter less, and those where one letter
+    is of a later class.
+    """
+    kinds = range(len(CLASSES) + 1)
+    less = np.eye(len(kinds), dtype=int)
+    moves = [np.zeros(len(kinds), int), *-less, *(less[j] - less[i] for i in kinds for j in kinds if i < j)]
+    return [move.tolist() for move in moves]
 
 
 class Words:
@@ -178,7 +182,10 @@ def near_words(words: DataFrame) -> DataFrame:
     ``form`` is the most frequent near word, of equally frequent ones the first
     in the order of code points, and ``form_n`` its frequency.
     """
-    met = words.select("word", "n", F.posexplode(_blocks(F.col("word"))).alias("place", "block")).filter("block is not null")
+    moves = F.posexplode(F.lit(_block_moves()).cast("array<array<int>>")).alias("place", "move")
+    met = words.select("word", "n", _classes(F.col("word")).alias("letters")).select("word", "n", "letters", moves)
+    met = met.select("word", "n", "place", F.zip_with("letters", "move", lambda a, b: a + b).alias("block"))
+    met = met.filter(F.array_min("block") >= 0).withColumn("block", F.concat_ws(",", F.col("block").cast("array<string>")))
     fitting = F.greatest(F.lit(1), F.least(F.lit(PART_WORDS), F.floor(PART_LETTERS / F.max(F.length("word")))))
     large = met.filter("place = 0").groupBy("block").agg(F.ceil(F.count("word") / fitting).alias("parts")).filter("parts > 1")
     met = join_spread(met, stored(large, "blocks"), "block", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
