@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.llm import decontaminate, lines, near_duplicates, queries, tokenize, toxicity
+from lotwise.llm.storage import stored
 from lotwise.session import new_run_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that score below one half for toxicity."""
     model = queries.toxicity_model(spark, folder, docs)
-    scored = docs.withColumn("_score", toxicity.toxicity(docs, model))
-    return scored.filter("_score < 0.5").drop("_score")
+    scored = docs.select(F.struct(*docs.columns).alias("doc"), toxicity.toxicity(docs, model).alias("score"))
+    return scored.filter("score < 0.5").select("doc.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,9 +32,18 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of documents that share most of their text, the one with the smallest id."""
-    gone = near_duplicates.near_duplicates(docs.select("doc_id", "text")).filter("not kept").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """Of documents that share most of their text, the one with the smallest id.
+
+    Of repeated rows with the same id and text, one stays, as it does of equal
+    texts without an id.
+    """
+    found = near_duplicates.near_duplicates(docs.select("doc_id", "text"))
+    found = stored(found.select(F.col("doc_id").alias("id"), "text_hash", "kept"), "near-duplicates")
+    same = F.col("doc.doc_id").eqNullSafe(F.col("row.id")) & (F.xxhash64("doc.text") == F.col("row.text_hash"))
+    repeated = stored(found.filter("kept").groupBy("id", "text_hash").count().filter("count > 1"), "repeated")
+    gone = found.filter("not kept").select("id", "text_hash").union(repeated.select("id", "text_hash"))
+    once = docs.alias("doc").join(repeated.alias("row"), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.alias("doc").join(gone.alias("row"), same, "left_anti").union(once)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

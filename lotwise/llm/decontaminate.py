@@ -13,6 +13,9 @@ of each other (a diagonal being the place in the document less the place in the
 item).  So the shared q-grams are counted in bands of diagonals that overlap by
 half; bands with enough of them are verified by aligning the item with the text there.
 For parts, the shared q-grams must also lie close together in the document.
+An edit in the middle of an item of 13 to 15 characters leaves no q-gram of eight;
+such items are looked up by their first and last six characters, one of which an
+edit spares.
 
 Documents are read once for each block of benchmark items; nothing is shuffled.
 Items of fewer than eight characters are too short to tell and are left out.
@@ -37,6 +40,8 @@ PART = 50
 PART_EDITS = int(PART * EDITS)
 # Characters of benchmark text that executors search for in one pass.
 BLOCK_CHARS = 4_000_000
+# Bytes at either end by which items are found that an edit can leave without any q-gram.
+END = 6
 TABLE_BITS = 22
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 FAR = 1 << 29
@@ -55,6 +60,10 @@ def _slots(found: np.ndarray) -> np.ndarray:
     return (found * FACTOR) >> np.uint64(64 - TABLE_BITS)
 
 
+def _end(part: bytes) -> np.uint64:
+    return np.uint64(int.from_bytes(part, "little"))
+
+
 @dataclass
 class Items:
     """Benchmark texts and where each of their q-grams occurs."""
@@ -74,6 +83,9 @@ class Items:
         self.place = (np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes))[order]
         self.table = np.zeros(1 << TABLE_BITS, bool)
         self.table[_slots(self.grams)] = True
+        weak = np.flatnonzero(self.needed < 1).tolist()
+        ends = [(_end(part), i) for i in weak for part in {self.texts[i][:END], self.texts[i][-END:]}]
+        self.ends, self.end_items = (np.array(c) for c in zip(*sorted(ends))) if ends else (np.empty(0, np.uint64), [])
 
 
 def fewest_edits(item: bytes, text: bytes) -> int:
@@ -121,7 +133,7 @@ def find(texts: list[bytes], items: Items) -> Iterator[tuple[int, int, int]]:
     item, place = items.item[entry], items.place[entry]
     at = np.repeat(at - starts[text], counts)
     owner = np.repeat(text, counts) * len(items.ids) + item
-    best = dict(_whole(texts, items, owner, at - place))
+    best = _whole(texts, items, owner, at - place) | _by_ends(texts, items)
     for number, index in _in_part(texts, items, owner, at, place, set(best)):
         best[number, index] = fewest_edits(items.texts[index], texts[number])
     for (number, index), edits in best.items():
@@ -148,6 +160,21 @@ def _whole(texts: list[bytes], items: Items, owner: np.ndarray, diagonal: np.nda
     return best
 
 
+def _by_ends(texts: list[bytes], items: Items) -> dict[tuple[int, int], int]:
+    """Edits by (text, item) for the items that may share no q-gram with a text that holds them."""
+    best: dict[tuple[int, int], int] = {}
+    for number, text in enumerate(texts if len(items.ends) else []):
+        found = grams(text + b"\0" * Q) & np.uint64((1 << 8 * END) - 1)
+        first, last = (np.searchsorted(items.ends, found, side) for side in ("left", "right"))
+        for place in np.flatnonzero(last > first).tolist():
+            for index in items.end_items[first[place] : last[place]].tolist():
+                wanted = items.texts[index]
+                edits = fewest_edits(wanted, text[max(0, place - len(wanted)) : place + len(wanted) + END])
+                if edits <= min(items.edits[index], best.get((number, index), edits)):
+                    best[number, index] = edits
+    return best
+
+
 def _in_part(
     texts: list[bytes], items: Items, owner: np.ndarray, at: np.ndarray, place: np.ndarray, known: set[tuple[int, int]]
 ) -> set[tuple[int, int]]:

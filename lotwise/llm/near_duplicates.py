@@ -25,6 +25,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,8 +86,8 @@ def signature(found: np.ndarray) -> np.ndarray:
 
 
 def sketches(docs: DataFrame, size: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, a digest of the ``shingles`` and the ``signature``; both NULL without words."""
-    schema = docs.select("doc_id").schema.add("n_shingles", "long").add("shingles", "binary").add("signature", ArrayType(IntegerType()))
+    """``doc_id``, ``n_shingles``, a digest of the ``shingles`` and the ``signature`` (both NULL without words), ``text_hash``."""
+    schema = docs.select("doc_id").schema.add("n_shingles", "long").add("shingles", "binary").add("signature", ArrayType(IntegerType())).add("text_hash", "long")
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -97,9 +98,10 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
                 pa.array([xxhash.xxh3_128_digest(s) if len(s) else None for s in sets], pa.binary()),
                 pa.array([signature(s) if len(s) else None for s in sets], pa.list_(pa.int32())),
             ]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *new], schema.names)
+            yield pa.RecordBatch.from_arrays([batch.column(0), *new, batch.column(2)], schema.names)
 
-    return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(sketch, schema)
+    texts = docs.select("doc_id", F.col("text").cast("binary"), F.xxhash64("text").alias("text_hash"))
+    return texts.mapInArrow(sketch, schema)
 
 
 def _branches(node: Column) -> Column:
@@ -227,8 +229,11 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def confirmed_links(docs: DataFrame, groups: DataFrame, distinct: DataFrame, size: int) -> DataFrame:
-    """Links between documents of a group whose full sets are similar enough, as a tree for each group."""
-    weighed = groups.join(distinct.select("doc_id", "n_shingles"), "doc_id")
+    """Links between texts of a group whose full sets are similar enough, as a tree for each group.
+
+    In ``groups`` and ``distinct``, ``doc_id`` is the digest of a text's set; ``id`` names a document with that set.
+    """
+    weighed = groups.join(distinct.select("doc_id", "id", "n_shingles"), "doc_id")
     blocks = weighed.groupBy("leader").agg(F.ceil(F.sum("n_shingles") / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     cells = F.transform(
@@ -236,19 +241,22 @@ def confirmed_links(docs: DataFrame, groups: DataFrame, distinct: DataFrame, siz
         lambda b: F.struct(F.col("leader").alias("leader"), F.least(b, own).alias("low"), F.greatest(b, own).alias("high")),
     )
     placed = (
-        join_spread(weighed.select("leader", "doc_id"), blocks, "leader")
-        .groupBy("doc_id").agg(F.flatten(F.collect_list(cells)).alias("cells"))
+        join_spread(weighed.select("leader", "doc_id", "id"), blocks, "leader")
+        .groupBy("doc_id", "id").agg(F.flatten(F.collect_list(cells)).alias("cells"))
     )
-    found_type = docs.select("doc_id").schema.add("found", "binary").add("cells", placed.schema["cells"].dataType)
+    found_type = placed.select("doc_id").schema.add("found", "binary").add("cells", placed.schema["cells"].dataType)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in slices(batches):
             found = [shingles(t, size, hashes).tobytes() for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary()), batch.column(2)], found_type.names)
+            batch = pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary()), batch.column(2)], found_type.names)
+            # Documents that share an id may have other texts.
+            yield batch.filter(pc.equal(batch.column(0), pa.array(map(xxhash.xxh3_128_digest, found), pa.binary())))
 
-    texts = docs.select("doc_id", F.col("text").cast("binary")).join(placed, "doc_id").mapInArrow(sets, found_type)
-    schema = docs.select("doc_id", F.col("doc_id").alias("other")).schema
+    texts = docs.select(F.col("doc_id").alias("id"), F.col("text").cast("binary")).join(placed, "id")
+    texts = texts.select("doc_id", "text", "cells").mapInArrow(sets, found_type)
+    schema = placed.select("doc_id", F.col("doc_id").alias("other")).schema
     return (
         texts.select(F.explode("cells").alias("cell"), "doc_id", "found")
         .select("cell.*", "doc_id", "found")
@@ -282,29 +290,33 @@ def connected(links: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
+    """``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and ``text_hash`` for every row of ``docs``.
 
     ``component_id`` is the smallest id that a document reaches by links, itself
     included; ``kept`` marks the documents that have their own.  Texts without
     words, or NULL, are linked with nothing.  Rows without an id are kept, with
-    no component.  Rows that share an id and have different texts are linked.
+    no component.  Rows that share an id and have different texts are documents
+    of their own, told apart by ``text_hash``, the xxhash64 of the text.
     """
     sketched = stored(sketches(docs, size), "sketches")
     distinct = stored(
         sketched.filter("shingles is not null and doc_id is not null")
         .groupBy("shingles")
         .agg(F.min(F.struct("doc_id", "n_shingles", "signature")).alias("first"))
-        .select("shingles", "first.*"),
+        .select(F.col("shingles").alias("doc_id"), F.col("first.doc_id").alias("id"), "first.n_shingles", "first.signature"),
         "texts",
     )
-    first_rows = distinct.drop("shingles").dropDuplicates(["doc_id"])
-    groups = stored(candidate_groups(first_rows), "candidates")
-    components = connected(confirmed_links(docs, groups, first_rows, size))
-    by_set = distinct.join(components, "doc_id", "left").select(
-        "shingles", F.coalesce("component", "doc_id").alias("component_id")
+    groups = stored(candidate_groups(distinct), "candidates")
+    links = stored(connected(confirmed_links(docs, groups, distinct, size)), "components")
+    # The first text of a component has no link to itself.
+    members = links.union(links.select("component", "component").distinct()).join(distinct.select("doc_id", "id"), "doc_id")
+    smallest = members.groupBy("component").agg(F.min("id").alias("component_id"))
+    linked = join_spread(members, smallest, "component").select("doc_id", "component_id")
+    by_set = distinct.join(linked, "doc_id", "left").select(
+        F.col("doc_id").alias("shingles"), F.coalesce("component_id", "id").alias("component_id")
     )
-    found = join_spread(sketched.select("doc_id", "n_shingles", "shingles"), by_set, "shingles", "left")
+    found = join_spread(sketched.drop("signature"), by_set, "shingles", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
-    return found.select("doc_id", "n_shingles", component.alias("component_id")).withColumn(
-        "kept", F.col("doc_id").eqNullSafe(F.col("component_id"))
+    return found.select("doc_id", "n_shingles", component.alias("component_id"), "text_hash").select(
+        "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "text_hash"
     )

@@ -61,3 +61,17 @@ def test_repetitive_missing_and_short_texts(spark):
     assert sorted((r.doc_id or 0, r.item_id, r.edits) for r in found) == [(0, 1, 0), (1, 4, 1)]
     assert decontaminate.benchmark_leaks(docs, items.limit(0)).count() == 0
     assert decontaminate.benchmark_leaks(docs.limit(0), items).count() == 0
+
+
+def test_short_items_with_an_edit_anywhere(spark):
+    items = ["what is 7 + 12"[:13], "name the river", "capital of Peru"]
+    docs, expected = [], set()
+    for number, item in enumerate(items):
+        for place in range(len(item)):
+            docs.append((len(docs), f"We asked: {item[:place]}#{item[place + 1:]} and more"))
+            expected.add((docs[-1][0], number, 1))
+    docs.append((99, "what was 8 + 13, the name of a river?"))
+    found = decontaminate.benchmark_leaks(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    ).collect()
+    assert {tuple(r) for r in found if r.edits} == expected and len(found) == len(expected)

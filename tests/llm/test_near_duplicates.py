@@ -66,6 +66,15 @@ def test_missing_and_repeated_ids_and_no_rows(spark):
     assert nd.near_duplicates(df.limit(0)).count() == 0
 
 
+def test_texts_that_share_an_id_are_all_searched(spark):
+    words = [f"w{i}" for i in range(40)]
+    texts = [(5, "an early text"), (5, " ".join(words)), (5, "zz a late text"), (7, " ".join(words[:-1])), (9, " ".join(words[1:]))]
+    found = nd.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id, r.kept) for r in found) == [
+        (5, 1, 5, True), (5, 1, 5, True), (5, 36, 5, True), (7, 35, 5, False), (9, 35, 5, False)
+    ]
+
+
 def test_long_chain_has_one_component(spark):
     links = spark.createDataFrame([(i * 37 % 200, (i + 1) * 37 % 200) for i in range(150)], "doc_id long, other long")
     components = {r.doc_id: r.component for r in nd.connected(links).collect()}
