@@ -7,21 +7,43 @@ publishes its outputs so readers switch to them only when they are complete.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.config import DEFAULT, Settings
-from lotwise.plans import parties, property, segment
+from lotwise.plans import lookups, parties, property, segment
 from lotwise.plans.validate import land_validation
-from lotwise.schemas import RAW_TABLES
+from lotwise.schemas import RAW_TABLES, REGISTER_DDL
 from lotwise.sources import publish
 from lotwise.sources.landed import LandedTables, SnapshotTables
 
 CLUSTER_TABLE = "clientes_clustering"
 MARTS = ("dim_development", "dim_lot", "dim_customer_tier", "dim_manager", "fact_sales")
 
+# Staging results by table name, in an order in which each one only needs those before it.
+STAGING = {
+    "stg_empreendimentos": "developments",
+    "stg_lotes": "lots",
+    "stg_itens_venda": "sale_items",
+    "stg_corretores_venda": "sale_broker",
+    "stg_gerentes_venda": "sale_manager",
+    "stg_gerentes": "managers",
+    "stg_categorias_clientes": "customer_tiers",
+    "stg_clientes": "customers",
+    "stg_lancamentos_baixas": "settlement_values",
+    "stg_lancamentos_receber": "receivables",
+    "stg_lancamentos_pagar": "payables",
+    "stg_vendas_parcelas": "sale_instalments",
+    "stg_vendas_valores": "sale_balances",
+    "stg_vendas": "sales_with_cancellations",
+}
+# Staging tables that are landed tables as they are.
+STAGED_LANDED = {"stg_vendas_regras_componentes": "xregracomponentevenda", "stg_extratos_caixa": "fxcx"}
+STAGED_REGISTERS = {
+    "stg_motivos_distrato": "xmotivodistrato", "stg_distratos": "xdistrato", "stg_tabelas_preco_lote": "xtabprecosubunidade",
+}
 
 # Landed tables stored bucketed by the ledger-entry key the receivables chain
 # joins and aggregates on.  The keys are entry ids, never hot, so the buckets
@@ -57,11 +79,28 @@ def nightly_extract(
     table.
     """
     source = LandedTables(spark, raw_dir, settings)
+    return _publish_landed(spark, snapshot_root, {name: source.landed(name) for name in tables}, settings)
+
+
+def registers_extract(
+    spark: SparkSession, raw_dir: str, registers_root: str, settings: Settings = DEFAULT
+) -> DataFrame:
+    """Land, validate and publish the buyer, cancellation, reason and price registers as one snapshot.
+
+    They come with every row and column; a missing or repeated key keeps the
+    previous snapshot.  Returns rows landed per table.
+    """
+    source = LandedTables(spark, raw_dir, settings)
+    plans = {name: lookups.register_rows(name, source.raw(name)) for name in REGISTER_DDL}
+    return _publish_landed(spark, registers_root, plans, settings)
+
+
+def _publish_landed(
+    spark: SparkSession, snapshot_root: str, plans: Mapping[str, DataFrame], settings: Settings
+) -> DataFrame:
+    """Write the landed tables under a new run, validate what was written and make it current; rows per table."""
     run = publish.new_run_name()
     run_dir = os.path.join(snapshot_root, run)
-    names = list(tables)
-    plans = {name: source.landed(name) for name in names}
-
     buckets = settings.snapshot_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def land(name: str) -> int:
@@ -71,8 +110,8 @@ def nightly_extract(
         return publish.write_counted(plans[name], path, mode="errorifexists")
 
     # The tables are independent, so their writes run as concurrent Spark jobs.
-    with ThreadPoolExecutor(max_workers=min(4, len(names))) as pool:
-        rows = dict(zip(names, pool.map(land, names)))
+    with ThreadPoolExecutor(max_workers=min(4, len(plans))) as pool:
+        rows = dict(zip(plans, pool.map(land, plans)))
     written = {name: spark.read.parquet(os.path.join(run_dir, name)) for name in rows}
     bad = land_validation(written).collect()
     if bad:
@@ -86,7 +125,7 @@ def nightly_extract(
 def customer_segmentation(
     spark: SparkSession, raw_dir: str, cluster_root: str, settings: Settings = DEFAULT
 ) -> DataFrame:
-    """Compute the price-per-m2 feature, fit k-means and replace the cluster table.
+    """Compute the price-per-m2 feature, fit k-means and replace the table ``clientes_clustering``.
 
     Prints the per-cluster statistics as the run report and returns the
     published cluster rows.
@@ -96,13 +135,46 @@ def customer_segmentation(
         t.raw("xvenda"), t.raw("xitemvenda"), t.raw("xsubunidade"), t.raw("xempreendimento"), t.raw("fcfo"), settings
     )
     labelled = segment.segment_customers(features, settings)
-    publish.publish_table(spark, cluster_root, labelled)
-    published = publish.read_published(spark, cluster_root)
+    publish.materialize(spark, cluster_root, CLUSTER_TABLE, labelled)
+    published = publish.read_published(spark, os.path.join(cluster_root, CLUSTER_TABLE))
     for row in segment.cluster_describe(published).orderBy("clusters").collect():
         print("cluster", row.asDict())
     return published
 
 
+def staging_tables(
+    spark: SparkSession,
+    snapshot_root: str,
+    registers_root: str,
+    cluster_root: str,
+    staging_root: str,
+    settings: Settings = DEFAULT,
+) -> DataFrame:
+    """Store every staging result as a named table, for marts, later jobs and analysts.
+
+    Each result is stored before the next one is computed, which reads it from
+    there.  Landed tables are not copied: their staging names stand for the
+    published snapshots.  A rerun replaces the contents.  Returns rows per table.
+    """
+    from lotwise.warehouse import Warehouse
+
+    snapshot, registers = (publish.current_run(spark, root) for root in (snapshot_root, registers_root))
+    if snapshot is None or registers is None:
+        raise FileNotFoundError(f"no published snapshot under {registers_root if snapshot else snapshot_root}")
+    clustering = publish.read_published(spark, os.path.join(cluster_root, CLUSTER_TABLE))
+    wh = Warehouse(SnapshotTables(spark, snapshot, registers, settings), settings, clustering=clustering)
+    rows = {}
+    for table, result in STAGING.items():
+        rows[table] = publish.materialize(spark, staging_root, table, getattr(wh, result))
+        wh.replace(result, publish.read_published(spark, os.path.join(staging_root, table)))
+    for folder, names in ((snapshot, STAGED_LANDED), (registers, STAGED_REGISTERS)):
+        for table, landed in names.items():
+            path = os.path.join(folder, landed)
+            publish.name_table(spark, table, path)
+            rows[table] = spark.read.parquet(path).count()
+    return spark.createDataFrame(sorted(rows.items()), "model string, rows bigint")
+
+
 def build_warehouse(
     spark: SparkSession,
     snapshot_root: str,
@@ -120,7 +192,7 @@ def build_warehouse(
     snapshot = publish.current_run(spark, snapshot_root)
     if snapshot is None:
         raise FileNotFoundError(f"no published snapshot under {snapshot_root}")
-    clustering = publish.read_published(spark, cluster_root)
+    clustering = publish.read_published(spark, os.path.join(cluster_root, CLUSTER_TABLE))
     wh = Warehouse(SnapshotTables(spark, snapshot, settings=settings), settings, clustering=clustering)
     builders = {
         "dim_development": lambda: property.dim_development(wh.developments),
@@ -139,7 +211,7 @@ def build_warehouse(
     def write(mart: str):
         df = planned[mart]
         try:
-            return publish.publish_table(spark, os.path.join(marts_root, mart), df, key=df.columns[0]), None
+            return publish.materialize(spark, marts_root, mart, df, key=df.columns[0]), None
         except Exception as exc:  # a failed mart must not stop the others
             return None, exc
 

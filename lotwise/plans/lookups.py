@@ -215,6 +215,16 @@ def extract_buyers(xcomprador: DataFrame) -> DataFrame:
     ).dropDuplicates()
 
 
+def register_rows(name: str, raw: DataFrame) -> DataFrame:
+    """One register with the placeholders of its source as NULL, and every row and column it had."""
+    cleaned = {
+        "xcomprador": {"principal": zero_to_null, "participacao": zero_to_null},
+        "xdistrato": {"codtipodistrato": zero_to_null, "codmotivodistrato": zero_to_null},
+        "xmotivodistrato": {"dscmotivodistrato": blank_to_null},
+    }
+    return raw.withColumns({c: rule(F.col(c)) for c, rule in cleaned.get(name, {}).items()})
+
+
 def with_seller_groups(parties: DataFrame, fcfocompl: DataFrame) -> DataFrame:
     """Parties with their seller-group code taken from the party complement table."""
     groups = fcfocompl.select("codcoligada", "codcfo", F.col("grpven").alias("_grpven"))

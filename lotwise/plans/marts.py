@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,6 +72,29 @@ def fact_sales(
     )
 
 
+def orphan_keys(fact: DataFrame, members: Mapping[str, DataFrame]) -> DataFrame:
+    """How many rows and values of each fact column in ``members`` are missing from its dimension.
+
+    ``members`` gives the known values per column, repeated ones included.  One
+    pass over the fact counts its values per column first, so a common value
+    meets the members as a single row.  NULL is never a member.
+    """
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("key")) for c in members]))
+    used = fact.select(cells.alias("cell")).groupBy("cell.column_name", "cell.key").agg(F.count(F.lit(1)).alias("rows"))
+    known = reduce(DataFrame.union, [
+        df.select(F.lit(c).alias("column_name"), F.col(df.columns[0]).cast("string").alias("key")) for c, df in members.items()
+    ])
+    found = used.join(known.distinct().withColumn("known", F.lit(True)), ["column_name", "key"], "left")
+    missing = F.col("known").isNull()
+    totals = found.groupBy("column_name").agg(
+        F.sum("rows").alias("fact_rows"),
+        F.sum(F.when(missing, F.col("rows"))).alias("orphan_rows"),
+        F.count_if(missing & F.col("key").isNotNull()).alias("orphan_keys"),
+    )
+    names = fact.sparkSession.createDataFrame([(c,) for c in members], "column_name string")
+    return names.join(totals, "column_name", "left").fillna(0).select("column_name", "fact_rows", "orphan_rows", "orphan_keys")
+
+
 # Reference SQL for DuckDB over the raw extracts (registered as views under their
 # names).  Placeholders in braces are filled from the settings; names such as
 # ``l_flan`` or ``sv`` are the statements above or in sibling modules, joined into
@@ -93,3 +119,30 @@ LEFT JOIN broker b ON b.codcoligada = s.codcoligada AND b.num_venda = s.num_vend
 LEFT JOIN manager m ON m.codcoligada = s.codcoligada AND m.num_venda = s.num_venda
 WHERE s.cod_sit_venda <> 10
 """
+
+
+def _orphan_keys_sql() -> str:
+    members = {
+        "cliente_id": "SELECT codcfo FROM l_fcfo WHERE codcfo IN (SELECT codcfo FROM xcomprador)",
+        "gerente_id": "SELECT codcfo FROM managers UNION ALL SELECT '00000000'",
+        "lote_id": "SELECT lote_id FROM lots",
+        "motivo_distrato_id": "SELECT codmotivodistrato FROM xmotivodistrato UNION ALL SELECT 0",
+    }
+    # The reason comes from the cancellation records instead of the sale.
+    reason = (
+        "SELECT CASE WHEN s.cod_sit_venda >= 60 THEN coalesce(d.codmotivodistrato, 0) ELSE 0 END AS motivo_distrato_id "
+        "FROM fact f JOIN sales s ON s.num_venda = f.venda_id LEFT JOIN xdistrato d ON d.numvenda = f.venda_id"
+    )
+    parts = []
+    for column, known in members.items():
+        source = f"({reason})" if column == "motivo_distrato_id" else "fact"
+        parts.append(
+            f"SELECT '{column}' AS column_name, count(*) AS fact_rows, count(*) FILTER (WHERE NOT known) AS orphan_rows, "
+            f"count(DISTINCT {column}) FILTER (WHERE NOT known) AS orphan_keys "
+            f"FROM (SELECT {column}, coalesce({column} IN ({known}), false) AS known FROM {source})"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+# Fact rows and values that a dimension lacks, per column.
+ORPHAN_KEYS_SQL = _orphan_keys_sql()

@@ -195,6 +195,8 @@ QUERIES: dict[str, tuple[list[str], str]] = {
     "dim_lot": (["l_xsubunidade", "lots"], property.DIM_LOT_SQL),
     "dim_manager": (SELLERS + ["managers"], parties.DIM_MANAGER_SQL),
     "fact_sales": (FACT, "SELECT * FROM fact"),
+    "fact_orphan_keys": (FACT + ["managers"], marts.ORPHAN_KEYS_SQL),
+    "sale_vintages": (LEDGER + ["l_xvendaparcela", "l_xvenda"], reports.SALE_VINTAGES_SQL),
     "sales_by_development_month": (FACT, reports.SALES_BY_DEVELOPMENT_MONTH_SQL),
     "top_brokers_by_development": (["l_xvenda"] + SELLERS, reports.TOP_BROKERS_BY_DEVELOPMENT_SQL),
     "settlement_receipts_stream": (["l_flanbaixa", "l_fxcx", "sv"], receipts.SETTLEMENT_RECEIPTS_SQL),

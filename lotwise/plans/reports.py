@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from lotwise.config import SENTINEL_DATE
 from lotwise.functions.columns import money, month_start
 from lotwise.operators.joins import DEFAULT_ROWS_PER_BUCKET, salted_lookup_join
 
@@ -236,6 +237,46 @@ def cash_reconciliation(lines: DataFrame, settlements: DataFrame) -> DataFrame:
     )
 
 
+def sale_vintages(
+    landed_sales: DataFrame, instalments: DataFrame, receivable: DataFrame, values: DataFrame, as_of: dt.date
+) -> DataFrame:
+    """How much of the money due from each month's sales was received by each month after it.
+
+    Every age from 0 to the month of ``as_of`` has a row, also without receipts.
+    Receipts of unknown date or after ``as_of`` are left out; those before the
+    month of sale count at age 0.
+    """
+    months = lambda later, earlier: (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)
+    last = F.lit(as_of)
+    sold = landed_sales.filter(F.col("dat_venda") < F.add_months(F.trunc(last, "month"), 1))
+    sold = sold.select("codcoligada", F.col("num_venda").alias("numvenda"), month_start("dat_venda").alias("vintage"))
+    entry = ["codcollan", "idlan"]
+    owed = (
+        instalments.select("codcoligada", "numvenda", *entry)
+        .join(receivable.select(F.col("codcoligada").alias("codcollan"), "idlan", F.col("valor").alias("due")), entry)
+        .join(sold, ["codcoligada", "numvenda"])
+    )
+    # Receipts are summed per entry and month before they meet the instalments.
+    received = (
+        values.filter((F.col("data_baixa") > F.lit(SENTINEL_DATE)) & (F.col("data_baixa") <= last))
+        .groupBy(F.col("codcoligada").alias("codcollan"), "idlan", month_start("data_baixa").alias("month"))
+        .agg(F.sum("valor").alias("received"))
+    )
+    by_age = owed.join(received, entry).groupBy(
+        "vintage", F.greatest(months(F.col("month"), F.col("vintage")), F.lit(0)).alias("age")
+    ).agg(F.sum("received").alias("received"))
+    ages = owed.groupBy("vintage").agg(F.sum("due").alias("due")).select(
+        "vintage", "due", F.explode(F.sequence(F.lit(0), months(last, F.col("vintage")))).alias("age")
+    )
+    # One row per month and age by now, a few hundred for each vintage.
+    so_far = Window.partitionBy("vintage").orderBy("age")
+    due = money(F.coalesce("due", F.lit(0)))
+    total = money(F.sum(F.coalesce("received", F.lit(0))).over(so_far))
+    return ages.join(by_age, ["vintage", "age"], "left").select(
+        "vintage", "age", due.alias("due"), total.alias("received")
+    ).withColumn("share", F.when(F.col("due") != 0, F.col("received").cast("double") / F.col("due").cast("double")))
+
+
 # Reference SQL for DuckDB over the raw extracts (registered as views under their
 # names).  Placeholders in braces are filled from the settings; names such as
 # ``l_flan`` or ``sv`` are the statements above or in sibling modules, joined into
@@ -361,3 +402,25 @@ SELECT codcoligada, idxcx, CAST(s AS DECIMAL(38,4)) AS statement_amount, n AS se
        CASE WHEN NOT line THEN 'no_line' WHEN n = 0 THEN 'no_settlement' WHEN s = v THEN 'matched' ELSE 'different' END AS status
 FROM j
 """
+
+
+# Money due and received per month of sale and age in months.
+SALE_VINTAGES_SQL = """
+SELECT vintage, age, due, received, CAST(received AS DOUBLE) / nullif(CAST(due AS DOUBLE), 0) AS share
+FROM (
+  WITH owed AS (
+    SELECT CAST(date_trunc('month', v.dat_venda) AS DATE) AS vintage, p.codcollan, p.idlan, r.valor
+    FROM l_xvenda v JOIN l_xvendaparcela p ON p.codcoligada = v.codcoligada AND p.numvenda = v.num_venda
+    JOIN rec r ON r.codcoligada = p.codcollan AND r.idlan = p.idlan
+    WHERE date_trunc('month', v.dat_venda) <= DATE '{as_of}'
+  ), paid AS (
+    SELECT o.vintage, greatest(0, date_diff('month', o.vintage, s.data_baixa)) AS age, s.valor
+    FROM owed o JOIN sv s ON s.codcoligada = o.codcollan AND s.idlan = o.idlan
+    WHERE s.data_baixa <> DATE '1900-01-01' AND s.data_baixa <= DATE '{as_of}'
+  ), ages AS (
+    SELECT vintage, CAST(unnest(range(0, date_diff('month', vintage, DATE '{as_of}') + 1)) AS INTEGER) AS age, due
+    FROM (SELECT vintage, CAST(coalesce(sum(valor), 0) AS DECIMAL(38,4)) AS due FROM owed GROUP BY vintage)
+  )
+  SELECT a.vintage, a.age, a.due, CAST(coalesce(sum(p.valor), 0) AS DECIMAL(38,4)) AS received
+  FROM ages a LEFT JOIN paid p ON p.vintage = a.vintage AND p.age <= a.age GROUP BY ALL)
+"""

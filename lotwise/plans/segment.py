@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lotwise.config import DEFAULT, Settings
+from lotwise.functions.columns import money
 from lotwise.operators.joins import salted_lookup_join
 from lotwise.operators.quantiles import exact_percentiles
 
@@ -240,6 +241,31 @@ def dim_customer_tier(tiers: DataFrame) -> DataFrame:
     return dim.union(unclassified)
 
 
+def customer_tier_results(sales: DataFrame, items: DataFrame, clustering: DataFrame, tiers: DataFrame) -> DataFrame:
+    """Customers, non-draft sales, their value and their arrears per tier.
+
+    A customer belongs to the lowest tier number of its clusters, and to 0
+    without one.  Everything is summed per customer first: that leaves one row
+    for each to count, whose tier then has only to be looked up once.
+    """
+    value = items.groupBy("num_venda").agg(F.sum(F.col("vr_item") - F.col("vr_desc") + F.col("vr_acrescimo")).alias("value"))
+    late = F.col("valor_em_atraso")
+    per_customer = sales.filter("cod_sit_venda <> 10").join(value, "num_venda", "left").groupBy("codcfo").agg(
+        F.count(F.lit(1)).alias("sales"), F.sum("value").alias("value"), F.sum(late).alias("late"), F.count_if(late > 0).alias("overdue")
+    )
+    ranks = F.broadcast(tiers.select(F.col("cluster_id").alias("clusters"), "categoria_id"))
+    ranked = clustering.join(ranks, "clusters").groupBy("codcfo").agg(F.min("categoria_id").alias("categoria_id"))
+    placed = per_customer.join(ranked, "codcfo", "left").withColumn("categoria_id", F.coalesce("categoria_id", F.lit(0)))
+    return placed.groupBy("categoria_id").agg(
+        F.count("codcfo").alias("customers"),
+        F.sum("sales").alias("sales"),
+        money(F.coalesce(F.sum("value"), F.lit(0))).alias("valor_venda"),
+        money(F.coalesce(F.sum("late"), F.lit(0))).alias("valor_em_atraso"),
+        F.sum("overdue").alias("overdue_sales"),
+        (F.sum("overdue") / F.sum("sales")).alias("overdue_share"),
+    )
+
+
 def cluster_describe(clustering: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles per cluster."""
     x = F.col(FEATURE).cast("double")

@@ -158,3 +158,11 @@ LANDED: dict[str, LandedTable] = {
     "flanbaixa": LandedTable(("codcoligada", "idlan", "idbaixa"), {}),
     "fxcx": LandedTable(("codcoligada", "idxcx"), {"codcxa": 10}),
 }
+
+# Keys of the landed registers; their strings have no declared limits.
+LANDED_REGISTERS: dict[str, LandedTable] = {
+    "xtabprecosubunidade": LandedTable(("codcoltabpreco", "numtabpreco", "codpessempr", "numunid", "numsubunid"), {}),
+    "xcomprador": LandedTable(("codcoligada", "num_venda", "idcomprador"), {}),
+    "xdistrato": LandedTable(("numvenda",), {}),
+    "xmotivodistrato": LandedTable(("codmotivodistrato",), {}),
+}

@@ -7,6 +7,7 @@ convenience for local runs and tests; a cluster supplies its own session.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -60,3 +61,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the checkpoint root for one run."""
     return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex}")
+
+
+def lasting_dir(spark: SparkSession, purpose: str, *inputs: object) -> str:
+    """The folder under the checkpoint root where every run for the same ``inputs`` finds what earlier ones left."""
+    name = hashlib.sha1("|".join(str(i).rstrip("/") for i in inputs).encode("utf-8")).hexdigest()[:16]
+    return os.path.join(checkpoint_root(spark), "lotwise", name, purpose)

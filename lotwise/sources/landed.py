@@ -7,10 +7,13 @@ landed inputs.  A published snapshot can be read instead with ``from_snapshot``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.config import DEFAULT, Settings
 from lotwise.plans import extract
+from lotwise.schemas import REGISTER_DDL, raw_schema
 from lotwise.sources.publish import read_table
 from lotwise.sources.tables import read_raw
 
@@ -68,15 +71,20 @@ class SnapshotTables(LandedTables):
     ledger chain joins them on the entry key without shuffling them again.
     """
 
-    def __init__(self, spark: SparkSession, snapshot_dir: str, raw_dir: str | None = None,
+    def __init__(self, spark: SparkSession, snapshot_dir: str, registers_dir: str | None = None,
                  settings: Settings = DEFAULT):
-        super().__init__(spark, raw_dir or snapshot_dir, settings)
+        super().__init__(spark, snapshot_dir, settings)
         self.snapshot_dir = snapshot_dir
+        self.registers_dir = registers_dir
+
+    def raw(self, name: str) -> DataFrame:
+        """A register from its own snapshot; the extracts themselves are not part of a snapshot."""
+        if name not in REGISTER_DDL or self.registers_dir is None:
+            raise KeyError(f"{name} is not in the published registers")
+        return self.spark.read.schema(raw_schema(name)).parquet(os.path.join(self.registers_dir, name))
 
     def landed(self, name: str) -> DataFrame:
         if name not in self._landed:
-            import os
-
             self._landed[name] = read_table(self.spark, os.path.join(self.snapshot_dir, name))
         return self._landed[name]
 
@@ -98,7 +106,5 @@ class FrameTables(LandedTables):
 
     def raw(self, name: str) -> DataFrame:
         if name not in self._raw:
-            from lotwise.schemas import raw_schema
-
             self._raw[name] = self.spark.createDataFrame([], raw_schema(name))
         return self._raw[name]

@@ -16,11 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.config import DEFAULT, Settings
 from lotwise.operators import profile
-from lotwise.plans import ledger, lookups, marts, parties, property, reports, segment
+from lotwise.plans import jobs, ledger, lookups, marts, parties, property, reports, segment
 from lotwise.plans import sales as sales_plans
 from lotwise.plans.validate import land_validation as validate_landed
 from lotwise.schemas import RAW_TABLES, raw_schema
+from lotwise.session import lasting_dir
+from lotwise.sources import publish
 from lotwise.sources.landed import LandedTables
+from lotwise.streaming import receipts
 
 
 class Warehouse:
@@ -43,6 +46,10 @@ class Warehouse:
     def landed(self, name: str) -> DataFrame:
         return self.tables.landed(name)
 
+    def replace(self, model: str, stored: DataFrame) -> None:
+        """Let the models that need ``model`` read its stored rows from now on."""
+        self.__dict__[model] = stored
+
     # ledger chain
     def _settlement_refs(self) -> DataFrame:
         """Cash-line references of the settlements, counted before repeats are removed."""
@@ -97,6 +104,12 @@ class Warehouse:
     def sales(self) -> DataFrame:
         return sales_plans.sales(self.landed("xvenda"), self.sale_balances, self.settings)
 
+    @cached_property
+    def sales_with_cancellations(self) -> DataFrame:
+        return sales_plans.sales(
+            self.landed("xvenda"), self.sale_balances, self.settings, cancellations=self.cancellations
+        )
+
     # property
     @cached_property
     def developments(self) -> DataFrame:
@@ -391,8 +404,7 @@ def dim_cancel_reason(spark: SparkSession, base_dir: str, as_of=None) -> DataFra
 
 def sales_with_cancellations(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Every landed sale, with the reason from its cancellation record."""
-    wh = _wh(spark, base_dir, as_of)
-    return sales_plans.sales(wh.landed("xvenda"), wh.sale_balances, wh.settings, cancellations=wh.cancellations)
+    return _wh(spark, base_dir, as_of).sales_with_cancellations
 
 
 def lot_stock_by_development(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
@@ -510,69 +522,127 @@ def _stream_source(base_dir: str, table: str) -> str:
     return os.path.join(base_dir, f"{table}.parquet*")
 
 
+def _stream_totals(
+    spark: SparkSession, base_dir: str, table: str, new_rows, contributions, keys: list[str], merge: dict[str, str], as_of
+) -> DataFrame:
+    """Totals after all files that arrived since the last call; the checkpoint remembers what was read."""
+    run = lasting_dir(spark, f"stream-{table}", base_dir, as_of)
+    output = os.path.join(run, "output")
+    stream = receipts.read_stream(spark, _stream_source(base_dir, table), table, max_files_per_trigger=1000)
+    query = receipts.start(new_rows(stream), contributions, os.path.join(run, "checkpoint"), output)
+    query.awaitTermination()
+    return receipts.current_totals(spark, output, keys, merge)
+
+
 def settlement_receipts_stream(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
-    """Receipts per ledger entry kept up to date from the settlements read as a stream."""
-    from lotwise.session import new_run_dir
-    from lotwise.streaming import receipts
+    """Receipts per ledger entry kept up to date from the settlements read as a stream.
 
+    Every call goes on where the last one for this folder and date ended.
+    """
     settings = DEFAULT.with_as_of(as_of)
     lines = LandedTables(spark, base_dir, settings).landed("fxcx")
-    run = new_run_dir(spark, "settlement-receipts")
-    stream = receipts.read_stream(spark, _stream_source(base_dir, "flanbaixa"), "flanbaixa")
-    query = receipts.start(
-        receipts.new_settlements(stream),
+    return _stream_totals(
+        spark, base_dir, "flanbaixa", receipts.new_settlements,
         lambda batch: receipts.entry_contributions(batch, lines, settings),
-        os.path.join(run, "checkpoint"),
-        os.path.join(run, "output"),
+        ["codcoligada", "idlan"], receipts.ENTRY_TOTALS, settings.as_of,
     )
-    query.awaitTermination()
-    return receipts.current_totals(spark, os.path.join(run, "output"), ["codcoligada", "idlan"], receipts.ENTRY_TOTALS)
 
 
 def cleared_cash_daily_stream(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
-    """Daily cleared cash per company kept up to date from the cash statement read as a stream."""
-    from lotwise.session import new_run_dir
-    from lotwise.streaming import receipts
-
-    run = new_run_dir(spark, "cleared-cash")
-    stream = receipts.read_stream(spark, _stream_source(base_dir, "fxcx"), "fxcx")
-    query = receipts.start(
-        receipts.new_cleared_lines(stream),
-        receipts.day_contributions,
-        os.path.join(run, "checkpoint"),
-        os.path.join(run, "output"),
+    """Daily cleared cash per company kept up to date from the cash statement read as a stream.
+
+    Every call goes on where the last one for this folder and date ended.
+    """
+    return _stream_totals(
+        spark, base_dir, "fxcx", receipts.new_cleared_lines, receipts.day_contributions,
+        ["codcoligada", "day"], receipts.DAY_TOTALS, DEFAULT.with_as_of(as_of).as_of,
     )
-    query.awaitTermination()
-    return receipts.current_totals(spark, os.path.join(run, "output"), ["codcoligada", "day"], receipts.DAY_TOTALS)
+
+
+class NightlyJobs:
+    """The jobs over one folder of extracts and one date, with their outputs under the checkpoint folder.
+
+    Outputs keep their place, so a job replaces what its last run published and
+    reads what the jobs before it published; those that never ran are run first.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, as_of=None):
+        self.spark, self.base_dir, self.settings = spark, base_dir, DEFAULT.with_as_of(as_of)
+
+    def root(self, purpose: str) -> str:
+        return lasting_dir(self.spark, purpose, self.base_dir, self.settings.as_of)
+
+    def run(self, job, purpose: str) -> DataFrame:
+        """A job that reads the extracts."""
+        return job(self.spark, self.base_dir, self.root(purpose), self.settings)
+
+    def published(self, job, purpose: str, table: str = "") -> str:
+        """Where ``job`` publishes, after a first run if there was none."""
+        if publish.current_run(self.spark, os.path.join(self.root(purpose), table)) is None:
+            self.run(job, purpose)
+        return self.root(purpose)
+
+    def snapshot(self) -> str:
+        return self.published(jobs.nightly_extract, "snapshots")
+
+    def clusters(self) -> str:
+        return self.published(jobs.customer_segmentation, "clusters", jobs.CLUSTER_TABLE)
 
 
 def nightly_extract(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
-    """Land, validate and publish all extracts as one snapshot under the checkpoint folder."""
-    from lotwise.plans import jobs
-    from lotwise.session import new_run_dir
+    """Land, validate and publish all extracts as the current snapshot."""
+    return NightlyJobs(spark, base_dir, as_of).run(jobs.nightly_extract, "snapshots")
+
 
-    return jobs.nightly_extract(spark, base_dir, new_run_dir(spark, "snapshot"), DEFAULT.with_as_of(as_of))
+def registers_extract(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Land, validate and publish the buyer, cancellation, reason and price registers as the current snapshot."""
+    return NightlyJobs(spark, base_dir, as_of).run(jobs.registers_extract, "registers")
 
 
 def customer_segmentation(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
-    """Segment customers and replace the cluster table under the checkpoint folder."""
-    from lotwise.plans import jobs
-    from lotwise.session import new_run_dir
+    """Segment customers and replace the table ``clientes_clustering``."""
+    return NightlyJobs(spark, base_dir, as_of).run(jobs.customer_segmentation, "clusters")
 
-    return jobs.customer_segmentation(spark, base_dir, new_run_dir(spark, "clusters"), DEFAULT.with_as_of(as_of))
+
+def staging_tables(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Store the staging results as named tables, from the published snapshots and the cluster table."""
+    night = NightlyJobs(spark, base_dir, as_of)
+    registers = night.published(jobs.registers_extract, "registers")
+    return jobs.staging_tables(spark, night.snapshot(), registers, night.clusters(), night.root("staging"), night.settings)
 
 
 def build_warehouse(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
-    """Run the three nightly jobs end to end into a fresh folder and report rows per mart."""
-    from lotwise.plans import jobs
-    from lotwise.session import new_run_dir
+    """Build the marts from the published snapshot and the cluster table, and report rows per mart."""
+    night = NightlyJobs(spark, base_dir, as_of)
+    return jobs.build_warehouse(spark, night.snapshot(), night.clusters(), night.root("marts"), night.settings)
 
-    settings = DEFAULT.with_as_of(as_of)
-    root = new_run_dir(spark, "warehouse")
-    snapshots, clusters, marts_root = (os.path.join(root, p) for p in ("snapshots", "clusters", "marts"))
-    jobs.nightly_extract(spark, base_dir, snapshots, settings)
-    jobs.customer_segmentation(spark, base_dir, clusters, settings)
-    return jobs.build_warehouse(spark, snapshots, clusters, marts_root, settings)
+
+def sale_vintages(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Share of each month's sales that was paid by each month after it."""
+    wh = _wh(spark, base_dir, as_of)
+    return reports.sale_vintages(
+        wh.landed("xvenda"), wh.tables.entry_rows("xvendaparcela"), wh.receivables, wh.settlement_values, wh.settings.as_of
+    )
+
+
+def fact_orphan_keys(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Sales fact rows that point at a member their dimension lacks, per column."""
+    wh = _wh(spark, base_dir, as_of)
+    wh.replace("sales", wh.sales_with_cancellations)
+    buyers = wh.landed("fcfo").join(wh.tables.raw("xcomprador"), "codcfo", "left_semi")
+    reasons = lookups.dim_cancel_reason(wh.tables.raw("xmotivodistrato"))
+    return marts.orphan_keys(wh.fact_sales, {
+        "cliente_id": buyers.select("codcfo"),
+        "gerente_id": parties.dim_manager(wh.managers).select("gerente_id"),
+        "lote_id": wh.lots.select("lote_id"),
+        "motivo_distrato_id": reasons.select("motivo_distrato_id"),
+    })
+
+
+def customer_tier_results(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Customers, sales, sales value and arrears per customer tier."""
+    wh = _wh(spark, base_dir, as_of)
+    return segment.customer_tier_results(wh.sales, wh.sale_items, wh.clustering, wh.customer_tiers)
 
 
 def _null_counts_sql() -> str:
