@@ -66,3 +66,22 @@ def test_exact_percentiles_match_numpy(spark):
         arr = np.array([v for k, v in values if k == g])
         want = np.percentile(arr, [25, 50, 75])
         assert got[g] == pytest.approx(tuple(want), rel=1e-12)
+
+
+def test_percentiles_over_several_passes(spark, monkeypatch):
+    from lotwise.operators import quantiles
+
+    monkeypatch.setattr(quantiles, "FEW", 20)
+    rng = np.random.default_rng(8)
+    groups = {
+        "even": rng.normal(size=20_000), "skewed": np.exp(rng.normal(size=20_000) * 9), "whole": rng.integers(0, 40, 20_000) * 1.0,
+        "same": np.full(5_000, 3.5), "one": np.array([2.0]), "two": np.array([1.0, 2.0]), "mostly": np.append(np.zeros(9_000), rng.normal(size=2_000)),
+    }
+    rows = [(name, float(x)) for name, found in groups.items() for x in found] + [("none", None), ("two", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    result = exact_percentiles(df, ["g"], "v", (0.0, 0.25, 0.5, 0.9, 1.0))
+    assert "rangepartitioning" not in result._jdf.queryExecution().executedPlan().toString()
+    found = {r.g: list(r)[1:] for r in result.collect()}
+    assert set(found) == set(groups)
+    for name, expected in groups.items():
+        assert found[name] == pytest.approx(np.quantile(expected, (0, 0.25, 0.5, 0.9, 1)), rel=1e-12), name

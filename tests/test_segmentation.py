@@ -99,3 +99,17 @@ def test_elbow_of_many_prices(spark):
     rows = {r.k: r.inertia for r in segment.kmeans_elbow(df, range(1, 11)).collect()}
     for k in (2, 4):
         assert rows[k] <= best_contiguous_sse(feats, k) * 1.01
+
+
+def test_tier_results_add_up(spark):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    wh = warehouse.Warehouse.from_dir(spark, base)
+    rows = warehouse.customer_tier_results(spark, base).collect()
+    assert {r.categoria_id for r in rows} == {0, 1, 2, 3}
+    sold = wh.sales.filter("cod_sit_venda <> 10")
+    value = wh.sale_items.join(sold.select("num_venda"), "num_venda").agg(F.sum(F.expr("vr_item - vr_desc + vr_acrescimo"))).first()[0]
+    all_sales = sold.agg(
+        F.count_distinct("codcfo"), F.count("num_venda"), F.lit(value), F.sum("valor_em_atraso"), F.count_if(F.col("valor_em_atraso") > 0)
+    ).first()
+    assert [sum(r[i] for r in rows) for i in range(1, 6)] == list(all_sales)
+    assert all(r.overdue_share == r.overdue_sales / r.sales for r in rows)
