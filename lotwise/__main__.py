@@ -2,6 +2,8 @@
 
     python -m lotwise extract RAW_DIR SNAPSHOT_ROOT
     python -m lotwise segment RAW_DIR CLUSTER_ROOT
+    python -m lotwise registers RAW_DIR REGISTERS_ROOT
+    python -m lotwise stage SNAPSHOT_ROOT REGISTERS_ROOT CLUSTER_ROOT STAGING_ROOT [--as-of DATE]
     python -m lotwise build SNAPSHOT_ROOT CLUSTER_ROOT MARTS_ROOT [--as-of DATE]
     python -m lotwise report NAME RAW_DIR OUT_DIR [--as-of DATE]
 
@@ -26,6 +28,12 @@ def main(argv: list[str] | None = None) -> int:
     sg = sub.add_parser("segment", help="segment customers and replace the cluster table")
     sg.add_argument("raw_dir")
     sg.add_argument("cluster_root")
+    rg = sub.add_parser("registers", help="land, validate and publish the buyer, cancellation, reason and price registers")
+    rg.add_argument("raw_dir")
+    rg.add_argument("registers_root")
+    st = sub.add_parser("stage", help="store the staging results as named tables")
+    for root in ("snapshot_root", "registers_root", "cluster_root", "staging_root"):
+        st.add_argument(root)
     bd = sub.add_parser("build", help="build and publish the marts")
     bd.add_argument("snapshot_root")
     bd.add_argument("cluster_root")
@@ -34,7 +42,7 @@ def main(argv: list[str] | None = None) -> int:
     rp.add_argument("name")
     rp.add_argument("raw_dir")
     rp.add_argument("out_dir")
-    for p in (bd, rp, sg, ex):
+    for p in (bd, rp, sg, ex, rg, st):
         p.add_argument("--as-of", default=None)
     args = parser.parse_args(argv)
 
@@ -48,6 +56,11 @@ def main(argv: list[str] | None = None) -> int:
         jobs.nightly_extract(spark, args.raw_dir, args.snapshot_root, settings).show(truncate=False)
     elif args.command == "segment":
         jobs.customer_segmentation(spark, args.raw_dir, args.cluster_root, settings)
+    elif args.command == "registers":
+        jobs.registers_extract(spark, args.raw_dir, args.registers_root, settings).show(truncate=False)
+    elif args.command == "stage":
+        roots = (args.snapshot_root, args.registers_root, args.cluster_root, args.staging_root)
+        jobs.staging_tables(spark, *roots, settings).show(truncate=False)
     elif args.command == "build":
         jobs.build_warehouse(spark, args.snapshot_root, args.cluster_root, args.marts_root, settings).show()
     else:

@@ -82,3 +82,19 @@ def test_registers_are_published_together_or_not_at_all(spark, base, tmp_path):
 @pytest.mark.parametrize("stream", [warehouse.cleared_cash_daily_stream, warehouse.settlement_receipts_stream])
 def test_streams_go_on_where_they_ended(spark, base, stream):
     assert canon_rows(stream(spark, base).collect()) == canon_rows(stream(spark, base).collect())
+
+
+def test_lookup_by_the_first_column_reads_one_file(spark, base, tmp_path):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        lots = warehouse.dim_lot(spark, base)
+        publish.publish_table(spark, str(tmp_path), lots, key="lote_id")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    stored = publish.read_published(spark, str(tmp_path))
+    per_file = [r["count"] for r in stored.groupBy(F.input_file_name()).count().collect()]
+    wanted = stored.select("lote_id").orderBy("lote_id").limit(lots.count() // 2).agg(F.max("lote_id")).first()[0]
+    lookup = stored.filter(F.col("lote_id") == wanted)
+    assert len(per_file) > 4 and len(lookup.collect()) == 1
+    scan = lookup._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() in per_file
