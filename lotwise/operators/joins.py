@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.session import checkpoint_root
+from lotwise.session import stored
 
 SALT = "_salt"
 BUCKETS = "_buckets"
@@ -47,17 +47,18 @@ def hot_keys(df: DataFrame, keys: Sequence[str], hot_rows: int = DEFAULT_ROWS_PE
     candidates are counted exactly.  A key the sample misses is only left
     unsalted; join results never depend on which keys are hot.  When the
     threshold is so low that the sample would be the whole table, every key is
-    counted exactly.  The result is checkpointed, so that both sides of a join
-    see the same keys even if a task is run again.
+    counted exactly.  The result is stored, so that both sides of a join see
+    the same keys even if a task is run again.
     """
-    checkpoint_root(df.sparkSession)
     keyed = df.select(*keys)
     fraction = SAMPLED_ROWS_AT_THRESHOLD / hot_rows
     if fraction < 1.0:
         sampled = keyed.sample(fraction=fraction, seed=17)
-        candidates = _count_over(sampled, keys, SAMPLED_ROWS_AT_THRESHOLD // 2 - 1).drop("_rows")
-        keyed = keyed.join(F.broadcast(candidates), list(keys), "left_semi")
-    return _count_over(keyed, keys, hot_rows).checkpoint()
+        candidates = stored(_count_over(sampled, keys, SAMPLED_ROWS_AT_THRESHOLD // 2 - 1), "hot-candidates")
+        if candidates.isEmpty():
+            return candidates.limit(0)
+        keyed = keyed.join(F.broadcast(candidates.drop("_rows")), list(keys), "left_semi")
+    return stored(_count_over(keyed, keys, hot_rows), "hot-keys")
 
 
 def salted_lookup_join(

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -67,3 +67,14 @@ def lasting_dir(spark: SparkSession, purpose: str, *inputs: object) -> str:
     """The folder under the checkpoint root where every run for the same ``inputs`` finds what earlier ones left."""
     name = hashlib.sha1("|".join(str(i).rstrip("/") for i in inputs).encode("utf-8")).hexdigest()[:16]
     return os.path.join(checkpoint_root(spark), "lotwise", name, purpose)
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written as Parquet under the checkpoint root and read back, which cuts its lineage.
+
+    Unlike a checkpoint, which computes its rows once to count and again to
+    write them, this computes them once; later reads load only the columns they need.
+    """
+    path = new_run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
