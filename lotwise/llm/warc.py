@@ -10,29 +10,36 @@ loser tree.  The key ends in the record's id, so a URL that was captured very
 often is spread over several ranges.
 
 Archives are written and read by Spark's own text and binary file sources, so
-they can lie in any store that Spark reaches.
+they can lie in any store that Spark reaches.  They are not compressed: any WARC
+reader takes them, and a record can be read alone from the position in the index.
 """
 
 from __future__ import annotations
 
-import gzip
 import hashlib
 import io
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
+from itertools import batched, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotwise.llm.keys import join_spread
 from lotwise.session import checkpoint_root
 
 RECORD_ID = "urn:page:"
-RECORDS_PER_FILE = 5_000
+# Size of an archive when its records are of average length; each is read as one value.
+ARCHIVE_BYTES = 64 << 20
+HEADER_BYTES = 600
 # Shorter payloads are always stored in full.
 MIN_SHARED_BYTES = 100
 # Keys sampled for each range of the merged index; they only even out the ranges.
 SAMPLED_KEYS = 50
+# Captures in a range at most, on average, and rows that a merging task holds of each run.
+CAPTURES_PER_RANGE, ROWS_AT_ONCE = 1_000_000, 1_000
 KEY = ["url_key", "captured_at", "record_id"]
 CAPTURE = (
     "url_key string, captured_at string, record_id string, archive string, position bigint, record_type string, "
@@ -51,17 +58,17 @@ def with_payload_owner(pages: DataFrame, page_id: str, payload: str, min_bytes:
         .filter("_pages > 1")
         .drop("_pages")
     )
-    joined = described.join(shared, "payload_digest", "left")
+    joined = join_spread(described, shared, "payload_digest", "left")
     return joined.withColumn("refers_to", F.when(~F.col("_owner").eqNullSafe(F.col(page_id)), F.col("_owner"))).drop("_owner")
 
 
 def write_archives(
     pages: DataFrame, path: str, captured_at: Column, page_id: str = "page_id", url: str = "url", payload: str = "html"
 ) -> None:
-    """Write one record per page into gzipped WARC files in the new folder ``path``.
+    """Write one record per page into WARC files in the new folder ``path``.
 
     A NULL payload is empty, a NULL URL is left out, and line breaks in a URL are
-    percent-encoded.
+    percent-encoded.  Rows that share a page id each get a record of their own.
     """
     owned = with_payload_owner(pages.select(page_id, url, payload), page_id, payload)
     revisit = F.col("refers_to").isNotNull()
@@ -87,8 +94,9 @@ def write_archives(
     # A header without a value is NULL, which concat_ws leaves out.
     lines = F.concat_ws(line, F.lit("WARC/1.1"), *[F.concat(F.lit(f"{name}: "), value) for name, value in headers])
     records = owned.select(F.concat(lines, F.lit(line * 2), block).alias("value"))
-    writer = records.write.option("lineSep", line * 2).option("compression", "gzip")
-    writer.option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    mean = pages.agg(F.avg(F.octet_length(F.coalesce(F.col(payload), F.lit(""))))).first()[0] or 0
+    per_file = max(1, int(ARCHIVE_BYTES / (mean + HEADER_BYTES)))
+    records.write.option("lineSep", line * 2).option("compression", "none").option("maxRecordsPerFile", per_file).text(path)
 
 
 def url_key(url: str) -> str:
@@ -108,15 +116,14 @@ def _headers(stream: io.BufferedIOBase) -> dict[str, str]:
     return headers
 
 
-def read_records(archive: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
-    """Position, headers and block of each record of a gzipped archive."""
-    with gzip.open(io.BytesIO(archive)) as stream:
-        position = 0
-        while stream.readline():
-            headers = _headers(stream)
-            yield position, headers, stream.read(int(headers["content-length"]))
-            stream.read(4)
-            position = stream.tell()
+def read_records(stream: io.BufferedIOBase) -> Iterator[tuple[int, dict[str, str], bytes]]:
+    """Position, headers and block of each record from where ``stream`` stands to its end."""
+    position = stream.tell()
+    while stream.readline():
+        headers = _headers(stream)
+        yield position, headers, stream.read(int(headers["content-length"]))
+        stream.read(4)
+        position = stream.tell()
 
 
 def _capture(archive: str, position: int, headers: dict[str, str], block: bytes) -> tuple:
@@ -148,7 +155,7 @@ def read_captures(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for name, content in zip(*batch.columns):
                 archive = name.as_py().rpartition("/")[2]
-                rows = sorted(_capture(archive, *record) for record in read_records(content.as_buffer().to_pybytes()))
+                rows = sorted(_capture(archive, *record) for record in read_records(io.BytesIO(content.as_py())))
                 if rows:
                     yield _batch(rows, TYPES)
 
@@ -192,8 +199,9 @@ def merge_index(captures: DataFrame) -> DataFrame:
     spark = captures.sparkSession
     checkpoint_root(spark)
     runs = captures.checkpoint()  # keeps the order of the runs
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    share = min(1.0, ranges * SAMPLED_KEYS / max(runs.count(), 1))
+    count = runs.count()
+    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), count // CAPTURES_PER_RANGE)
+    share = min(1.0, ranges * SAMPLED_KEYS / max(count, 1))
     sampled = sorted(map(tuple, runs.select(*KEY).sample(share, seed=11).collect()))
     borders = [sampled[i * len(sampled) // ranges] for i in range(1, ranges)] if sampled else []
 
@@ -206,27 +214,21 @@ def merge_index(captures: DataFrame) -> DataFrame:
                 if i == len(keys) or keys[i][3] != keys[start][3] or bisect_right(borders, keys[i][:3]) != at:
                     piece = pa.BufferOutputStream()
                     with pa.ipc.new_stream(piece, batch.schema) as out:
-                        out.write_batch(batch.slice(start, i - start))
+                        out.write_table(pa.Table.from_batches([batch.slice(start, i - start)]), ROWS_AT_ONCE)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([at], pa.int32()), pa.array([piece.getvalue().to_pybytes()])], ["range", "piece"]
                     )
                     start = i
 
-    def rows(piece: bytes) -> Iterator[tuple]:
+    def rows(piece: pa.Buffer) -> Iterator[tuple]:
         for batch in pa.ipc.open_stream(piece):
             yield from zip(*(c.to_pylist() for c in batch.columns))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, pieces = None, []
-        for batch in batches:
-            for at, piece in zip(*(c.to_pylist() for c in batch.columns)):
-                if at != current and pieces:
-                    yield _batch(list(merge_runs(map(rows, pieces))), TYPES)
-                    pieces = []
-                current = at
-                pieces.append(piece)
-        if pieces:
-            yield _batch(list(merge_runs(map(rows, pieces))), TYPES)
+        placed = (row for batch in batches for row in zip(batch.column(0).to_pylist(), batch.column(1)))
+        for _, group in groupby(placed, key=itemgetter(0)):
+            merged = merge_runs([rows(piece.as_buffer()) for _, piece in group])
+            yield from (_batch(some, TYPES) for some in batched(merged, ROWS_AT_ONCE))
 
     pieces = runs.mapInArrow(cut, "range int, piece binary")
     return pieces.repartitionByRange("range").sortWithinPartitions("range").mapInArrow(merge, CAPTURE)
