@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.llm import decontaminate, lines, near_duplicates, queries, tokenize, toxicity
-from lotwise.llm.storage import stored
-from lotwise.session import new_run_dir
+from lotwise.session import new_run_dir, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
