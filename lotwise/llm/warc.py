@@ -18,14 +18,17 @@ from __future__ import annotations
 
 import hashlib
 import io
+import zlib
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from itertools import batched, groupby
 from operator import itemgetter
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
 from lotwise.llm.keys import join_spread
 from lotwise.session import checkpoint_root
@@ -47,8 +50,11 @@ CAPTURE = (
 )
 
 
-def with_payload_owner(pages: DataFrame, page_id: str, payload: str, min_bytes: int = MIN_SHARED_BYTES) -> DataFrame:
-    """``pages`` with ``payload_bytes``, ``payload_digest`` and the page it ``refers_to``, if another one holds its payload."""
+def with_payload_owner(pages: DataFrame, page_id: str, payload: str, min_bytes: int = MIN_SHARED_BYTES, packed: bool = False) -> DataFrame:
+    """``pages`` with ``payload_bytes``, ``payload_digest`` and the page it ``refers_to``, if another one holds its payload.
+
+    If ``packed``, the payloads come back compressed with zlib.
+    """
     data = F.coalesce(F.col(payload), F.lit("")).cast("binary")
     described = pages.withColumns({"payload_bytes": F.octet_length(data), "payload_digest": F.sha2(data, 256)})
     shared = (
@@ -58,10 +64,22 @@ def with_payload_owner(pages: DataFrame, page_id: str, payload: str, min_bytes:
         .filter("_pages > 1")
         .drop("_pages")
     )
+    if packed:
+        described = described.withColumn(payload, _packed(F.col(payload)))
     joined = join_spread(described, shared, "payload_digest", "left")
     return joined.withColumn("refers_to", F.when(~F.col("_owner").eqNullSafe(F.col(page_id)), F.col("_owner"))).drop("_owner")
 
 
+@F.pandas_udf(BinaryType())
+def _packed(payloads: pd.Series) -> pd.Series:
+    return payloads.map(lambda text: zlib.compress((text or "").encode(), 1))
+
+
+@F.pandas_udf(StringType())
+def _unpacked(payloads: pd.Series) -> pd.Series:
+    return payloads.map(lambda data: zlib.decompress(data).decode() if data else "")
+
+
 def write_archives(
     pages: DataFrame, path: str, captured_at: Column, page_id: str = "page_id", url: str = "url", payload: str = "html"
 ) -> None:
@@ -70,15 +88,17 @@ def write_archives(
     A NULL payload is empty, a NULL URL is left out, and line breaks in a URL are
     percent-encoded.  Rows that share a page id each get a record of their own.
     """
-    owned = with_payload_owner(pages.select(page_id, url, payload), page_id, payload)
+    # Payloads are most of what the search for equal ones shuffles, so they travel compressed.
+    owned = with_payload_owner(pages.select(page_id, url, payload), page_id, payload, packed=True)
     revisit = F.col("refers_to").isNotNull()
+    content = _unpacked(F.when(~revisit, F.col(payload)))
     line = "\r\n"
     http = F.concat(
         F.lit(f"HTTP/1.1 200 OK{line}Content-Type: text/html; charset=utf-8{line}Content-Length: "),
         F.col("payload_bytes").cast("string"),
         F.lit(line * 2),
     )
-    block = F.concat(http, F.when(revisit, "").otherwise(F.coalesce(F.col(payload), F.lit(""))))
+    block = F.concat(http, "content")
     target = F.replace(F.replace(F.col(url), F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
     headers = [
         ("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
@@ -93,7 +113,7 @@ def write_archives(
     ]
     # A header without a value is NULL, which concat_ws leaves out.
     lines = F.concat_ws(line, F.lit("WARC/1.1"), *[F.concat(F.lit(f"{name}: "), value) for name, value in headers])
-    records = owned.select(F.concat(lines, F.lit(line * 2), block).alias("value"))
+    records = owned.withColumn("content", content).select(F.concat(lines, F.lit(line * 2), block).alias("value"))
     mean = pages.agg(F.avg(F.octet_length(F.coalesce(F.col(payload), F.lit(""))))).first()[0] or 0
     per_file = max(1, int(ARCHIVE_BYTES / (mean + HEADER_BYTES)))
     records.write.option("lineSep", line * 2).option("compression", "none").option("maxRecordsPerFile", per_file).text(path)
