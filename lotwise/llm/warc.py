@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
 from lotwise.llm.keys import join_spread
-from lotwise.session import checkpoint_root
+from lotwise.session import stored
 
 RECORD_ID = "urn:page:"
 # Size of an archive when its records are of average length; each is read as one value.
@@ -217,8 +217,8 @@ def merge_index(captures: DataFrame) -> DataFrame:
     Takes what ``read_captures`` returns.
     """
     spark = captures.sparkSession
-    checkpoint_root(spark)
-    runs = captures.checkpoint()  # keeps the order of the runs
+    # The rows of a file are read in their order, so each batch holds sorted pieces of runs.
+    runs = stored(captures, "captures")
     count = runs.count()
     ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), count // CAPTURES_PER_RANGE)
     share = min(1.0, ranges * SAMPLED_KEYS / max(count, 1))
