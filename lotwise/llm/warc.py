@@ -72,7 +72,7 @@ def with_payload_owner(pages: DataFrame, page_id: str, payload: str, min_bytes:
 
 @F.pandas_udf(BinaryType())
 def _packed(payloads: pd.Series) -> pd.Series:
-    return payloads.map(lambda text: zlib.compress((text or "").encode(), 1))
+    return payloads.map(lambda text: zlib.compress((text or "").encode()))
 
 
 @F.pandas_udf(StringType())
@@ -233,7 +233,7 @@ def merge_index(captures: DataFrame) -> DataFrame:
                 at = bisect_right(borders, keys[start][:3])
                 if i == len(keys) or keys[i][3] != keys[start][3] or bisect_right(borders, keys[i][:3]) != at:
                     piece = pa.BufferOutputStream()
-                    with pa.ipc.new_stream(piece, batch.schema) as out:
+                    with pa.ipc.new_stream(piece, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
                         out.write_table(pa.Table.from_batches([batch.slice(start, i - start)]), ROWS_AT_ONCE)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([at], pa.int32()), pa.array([piece.getvalue().to_pybytes()])], ["range", "piece"]
