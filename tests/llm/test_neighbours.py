@@ -14,7 +14,7 @@ def plain(vectors, query, count=5):
     return [i for _, i in ranked[:count]]
 
 
-def test_recall_over_several_fragments(spark, monkeypatch):
+def test_recall_over_several_blocks(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "VECTORS", 700)
     monkeypatch.setattr(neighbours, "QUERIES", 15)
     rng = np.random.default_rng(2)
@@ -40,3 +40,31 @@ def test_unusable_vectors_take_no_part(spark):
         (0, 50, 0.707107), (0, 5, 0.0), (50, 0, 0.707107), (50, 5, 0.707107)
     ]
     assert neighbours.nearest(df.limit(0), df).count() == 0
+
+
+def test_few_vectors_are_probed_in_clusters():
+    rng = np.random.default_rng(4)
+    centres = rng.normal(size=(300, 64))
+    data = np.repeat(centres, 20, axis=0) + rng.normal(scale=0.2, size=(6000, 64))
+    codes = neighbours.learn(data[::3], 5)
+    own = codes.of(data)
+    cells = [neighbours.Cell(part, own, codes.radius) for part in range(neighbours.PARTS)]
+    unit = data / np.linalg.norm(data, axis=1)[:, None]
+    probed = hits = 0
+    for query in range(0, 6000, 50):
+        touched = np.unique(np.concatenate([c.order[c.probed(own[query])] for c in cells]))
+        found = np.concatenate([c.within(own[query]) for c in cells])
+        assert len(set(found)) == len(found)  # no vector is found through two parts
+        within = np.bitwise_count(own ^ own[query]).sum(axis=1) <= codes.radius
+        assert set(found) == set(np.flatnonzero(within))
+        probed += len(touched)
+        cosines = unit @ unit[query]
+        cosines[query] = -2
+        hits += len(set(np.argsort(-cosines)[:5]) & set(found))
+    assert probed / (120 * 6000) < 0.2 and hits / 600 >= 0.9
+
+
+def test_repeated_ids_and_odd_lengths(spark):
+    df = frame(spark, [(0, [1, 0]), (0, [1, 0]), (1, [1, 1]), (1, [1, 1]), (1, [2, 0]), (2, [1, 2, 3]), (3, [0, 1])])
+    found = neighbours.nearest(df, df.filter("vec_id = 0")).orderBy("rank").collect()
+    assert [(r["rank"], r.vec_id, round(r.score, 6)) for r in found] == [(1, 1, 0.707107), (2, 3, 0.0)]
