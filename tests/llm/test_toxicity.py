@@ -37,17 +37,19 @@ def test_unseen_forms_in_unseen_texts_are_found(spark):
 def test_gradients_match_differences():
     rng = np.random.default_rng(1)
     weights = {k: v.astype(np.float64) for k, v in toxicity._initial(rng).items()}
-    table = rng.normal(size=(20, 4))
-    table[0] = 0
-    windows = rng.integers(1, 20, (6, toxicity.WINDOW))
+    inputs = toxicity.Inputs({"maple": 0.7}, {"^ma": 0.5})
+    for word in CLEAN:
+        inputs[word]
+    windows = rng.integers(1, len(CLEAN) + 1, (6, toxicity.WINDOW))
     windows[0, 9:] = 0
+    batch = inputs.batch(windows)
     labels = np.array([1, 0, 1, 0, 0, 1.0])
 
     def loss() -> float:
-        p = toxicity._sigmoid(toxicity._forward(weights, table, windows))
+        p = toxicity._sigmoid(toxicity._forward(weights, batch.vectors(weights), batch.windows))
         return float(-np.mean(labels * np.log(p) + (1 - labels) * np.log(1 - p)))
 
-    for name, gradient in toxicity._gradients(weights, table, windows, labels).items():
+    for name, gradient in toxicity._gradients(weights, batch, labels).items():
         at = np.unravel_index(np.abs(gradient).argmax(), gradient.shape)
         before, step = weights[name][at], 1e-2
         weights[name][at] = before + step
@@ -57,6 +59,19 @@ def test_gradients_match_differences():
         weights[name][at] = before
 
 
+def test_clean_words_can_excuse_a_suspicious_one():
+    """A made-up word is toxic unless a certain other one stands before it."""
+    rng, texts, toxic = random.Random(3), [], []
+    for _ in range(1200):
+        words, kind = rng.choices(CLEAN, k=12), rng.randrange(4)
+        words[rng.randrange(12)] = ["grobz", "botanic grobz", "botanic", "ivy"][kind]
+        texts.append(" ".join(words))
+        toxic.append(kind == 0)
+    model = toxicity.fit(texts[:1000], toxic[:1000])
+    scores = toxicity.score_texts(model, toxicity.Inputs(model.words, model.grams), texts[1000:])
+    assert np.mean((scores >= 0.5) == np.array(toxic[1000:])) > 0.95
+
+
 @pytest.mark.parametrize("rows", [[], [("one", 1), (None, 1)], [("one", None)]])
 def test_without_both_labels_nothing_is_toxic(spark, rows):
     labelled = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, toxic int")
