@@ -1,7 +1,7 @@
 """Scoring texts for toxicity with a small recurrent network.
 
 Each word enters the network as a learned vector of the word and one of the
-character n-grams in it, both kept in tables of hashed rows.  With them comes how
+runs of three letters in it, both kept in tables of hashed rows.  With them comes how
 strongly the word and its n-grams go with toxic texts in the training sample, so
 that rare words and unseen forms of a known word count as well.  A gated recurrent
 network reads windows of words in both directions, attention pools its states,
@@ -36,6 +36,8 @@ HIDDEN = 8
 SCORES, ROWS, LENGTH = 4, 4_096, 8
 GRAMS = (3, 4, 5)
 STEPS, BATCH, RATE = 200, 128, 0.02
+# Factors of the letters in the hash of three.
+FACTORS = np.array([2_654_435_761, 2_246_822_519, 3_266_489_917], np.uint32)
 # Share that learned vectors lose at each step, so that only those that keep helping count.
 DECAY = 0.05
 EDGE = ".,;:!?\"'()[]{}|*#&%$-_"
@@ -53,11 +55,6 @@ def grams_of(word: str) -> set[str]:
     return {marked[i : i + n] for n in GRAMS for i in range(len(marked) - n + 1)}
 
 
-def _row(item: str) -> int:
-    """Row of a word or n-gram in a table of learned vectors."""
-    return crc32(item.encode("utf-8", "replace")) % ROWS
-
-
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
@@ -105,28 +102,30 @@ class Inputs(dict):
     def __init__(self, words: dict[str, float], grams: dict[str, float]):
         self.words, self.grams = words, grams
         self.scores = array("f", (0.0,) * SCORES)
-        self.word_rows, self.gram_rows, self.starts = array("i", (0,)), array("i", (0,)), array("i", (0, 1))
+        self.word_rows, self.letters, self.starts = array("i", (0,)), array("I", (0, 0, 0)), array("i", (0, 3))
         self.vectors = np.empty((0, SCORES + 2 * LENGTH), np.float32)
 
     def __missing__(self, word: str) -> int:
         bare = word.strip(EDGE)
         marked, value_of = f"^{bare}$", self.grams.get
-        grams = [marked[i : i + n] for n in GRAMS for i in range(len(marked) - n + 1)] or [marked]
-        known = sorted((v for g in grams if (v := value_of(g))), reverse=True)
+        known = [v for n in GRAMS for i in range(len(marked) - n + 1) if (v := value_of(marked[i : i + n]))]
+        known.sort(reverse=True)
         self[word] = number = len(self.word_rows)
         self.scores.extend((self.words.get(bare, 0.0), known[0] if known else 0.0, sum(known[:3]) / 3, 1.0))
-        self.word_rows.append(_row(bare))
-        self.gram_rows.extend(map(_row, grams))
-        self.starts.append(len(self.gram_rows))
+        self.word_rows.append(crc32(bare.encode("utf-8", "replace")) % ROWS)
+        self.letters.frombytes((marked if bare else "^ $").encode("utf-32-le", "replace"))
+        self.starts.append(len(self.letters))
         return number
 
     def batch(self, windows: np.ndarray) -> Batch:
         used, own = np.unique(np.append(0, windows), return_inverse=True)
         starts = np.array(self.starts)
-        first, counts = starts[used], starts[used + 1] - starts[used]
+        first, counts = starts[used], starts[used + 1] - starts[used] - 2
         places = np.arange(counts.sum()) + np.repeat(first - counts.cumsum() + counts, counts)
+        letters = np.array(self.letters)
+        grams = (sum(letters[places + i] * factor for i, factor in enumerate(FACTORS)) >> 16) % ROWS
         scores = np.array(self.scores).reshape(-1, SCORES)[used]
-        return Batch(own[1:].reshape(windows.shape), scores, np.array(self.word_rows)[used], np.array(self.gram_rows)[places], counts)
+        return Batch(own[1:].reshape(windows.shape), scores, np.array(self.word_rows)[used], grams, counts)
 
     def table(self, weights: dict[str, np.ndarray]) -> np.ndarray:
         """Input vectors of all words so far; those of earlier calls are kept."""
