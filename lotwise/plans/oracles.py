@@ -196,6 +196,9 @@ QUERIES: dict[str, tuple[list[str], str]] = {
     "dim_manager": (SELLERS + ["managers"], parties.DIM_MANAGER_SQL),
     "fact_sales": (FACT, "SELECT * FROM fact"),
     "fact_orphan_keys": (FACT + ["managers"], marts.ORPHAN_KEYS_SQL),
+    "collection_rate_by_development": (
+        LEDGER + ["l_xvendaparcela", "l_xvenda"], reports.COLLECTION_RATE_BY_DEVELOPMENT_SQL
+    ),
     "sale_vintages": (LEDGER + ["l_xvendaparcela", "l_xvenda"], reports.SALE_VINTAGES_SQL),
     "sales_by_development_month": (FACT, reports.SALES_BY_DEVELOPMENT_MONTH_SQL),
     "top_brokers_by_development": (["l_xvenda"] + SELLERS, reports.TOP_BROKERS_BY_DEVELOPMENT_SQL),

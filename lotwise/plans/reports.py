@@ -277,6 +277,46 @@ def sale_vintages(
     ).withColumn("share", F.when(F.col("due") != 0, F.col("received").cast("double") / F.col("due").cast("double")))
 
 
+def collection_rate_by_development(
+    landed_sales: DataFrame, instalments: DataFrame, receivable: DataFrame, values: DataFrame, as_of: dt.date
+) -> DataFrame:
+    """Share of the money due each month that was received by its due date, per development.
+
+    Only instalments due before ``as_of`` count.  Receipts of unknown date have a
+    column of their own, since nobody can tell whether they were on time.  The
+    rate can exceed 1, when more was paid than was due.
+    """
+    entry = ["codcollan", "idlan"]
+    terms = receivable.filter(F.col("datavencimento") < F.lit(as_of)).select(
+        F.col("codcoligada").alias("codcollan"), "idlan", "datavencimento", F.col("valor").alias("due")
+    )
+    sold = landed_sales.select("codcoligada", F.col("num_venda").alias("numvenda"), "cod_pess_empr")
+    owed = (
+        instalments.select("codcoligada", "numvenda", *entry)
+        .join(terms, entry)
+        .join(sold, ["codcoligada", "numvenda"])
+        .withColumn("month", month_start("datavencimento"))
+    )
+    # Receipts are summed per entry and day before they meet the instalments.
+    received = values.groupBy(F.col("codcoligada").alias("codcollan"), "idlan", "data_baixa").agg(F.sum("valor").alias("paid"))
+    undated = F.col("data_baixa") == F.lit(SENTINEL_DATE)
+    on_time = ~undated & (F.col("data_baixa") <= F.col("datavencimento"))
+    none = F.lit(0).cast("decimal(38,4)")
+    group = ["cod_pess_empr", "month"]
+    # Money due and money received are added up side by side, so several receipts never repeat what is due.
+    due = owed.select(*group, money("due").alias("due"), none.alias("on_time"), none.alias("undated"))
+    paid = owed.join(received, entry).select(
+        *group,
+        none.alias("due"),
+        money(F.when(on_time, F.col("paid"))).alias("on_time"),
+        money(F.when(undated, F.col("paid"))).alias("undated"),
+    )
+    total = lambda name: money(F.coalesce(F.sum(name), F.lit(0)))
+    return due.union(paid).groupBy(*group).agg(
+        total("due").alias("due"), total("on_time").alias("received_on_time"), total("undated").alias("received_undated")
+    ).withColumn("rate", F.when(F.col("due") != 0, F.col("received_on_time").cast("double") / F.col("due").cast("double")))
+
+
 # Reference SQL for DuckDB over the raw extracts (registered as views under their
 # names).  Placeholders in braces are filled from the settings; names such as
 # ``l_flan`` or ``sv`` are the statements above or in sibling modules, joined into
@@ -347,6 +387,27 @@ GROUP BY 1, 2
 """
 
 
+# Money due per development and month, and what came in by the due date (from sv and rec).
+COLLECTION_RATE_BY_DEVELOPMENT_SQL = """
+SELECT *, CASE WHEN due <> 0 THEN CAST(received_on_time AS DOUBLE) / CAST(due AS DOUBLE) END AS rate FROM (
+  SELECT v.cod_pess_empr, CAST(date_trunc('month', r.datavencimento) AS DATE) AS month,
+         CAST(coalesce(sum(r.valor), 0) AS DECIMAL(38,4)) AS due,
+         CAST(coalesce(sum(t.on_time), 0) AS DECIMAL(38,4)) AS received_on_time,
+         CAST(coalesce(sum(t.undated), 0) AS DECIMAL(38,4)) AS received_undated
+  FROM l_xvendaparcela p
+  JOIN rec r ON r.codcoligada = p.codcollan AND r.idlan = p.idlan
+  JOIN l_xvenda v ON v.codcoligada = p.codcoligada AND v.num_venda = p.numvenda
+  LEFT JOIN (
+    SELECT s.codcoligada, s.idlan,
+           sum(s.valor) FILTER (WHERE s.data_baixa = DATE '1900-01-01') AS undated,
+           sum(s.valor) FILTER (WHERE s.data_baixa <> DATE '1900-01-01' AND s.data_baixa <= x.datavencimento) AS on_time
+    FROM sv s JOIN rec x ON x.codcoligada = s.codcoligada AND x.idlan = s.idlan
+    GROUP BY 1, 2) t ON t.codcoligada = r.codcoligada AND t.idlan = r.idlan
+  WHERE r.datavencimento < DATE '{as_of}'
+  GROUP BY 1, 2)
+"""
+
+
 # Open payables per company (from pay).
 PAYABLES_OPEN_BY_COMPANY_SQL = """
 SELECT codcoligada, count(*) AS entries,

@@ -625,6 +625,14 @@ def sale_vintages(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     )
 
 
+def collection_rate_by_development(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Share of the money due each month that came in by its due date, per development."""
+    wh = _wh(spark, base_dir, as_of)
+    return reports.collection_rate_by_development(
+        wh.landed("xvenda"), wh.tables.entry_rows("xvendaparcela"), wh.receivables, wh.settlement_values, wh.settings.as_of
+    )
+
+
 def fact_orphan_keys(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Sales fact rows that point at a member their dimension lacks, per column."""
     wh = _wh(spark, base_dir, as_of)

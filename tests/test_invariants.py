@@ -76,6 +76,16 @@ def test_aging_by_development_adds_up_to_overdue_by_development(spark, odd):
     assert canon_rows(nonzero(buckets).collect()) == canon_rows(nonzero(devs).collect())
 
 
+def test_collection_rate_counts_each_instalment_once(spark, odd):
+    """Several receipts of an instalment must not repeat what is due."""
+    wh = warehouse.Warehouse.from_dir(spark, odd)
+    sold = wh.landed("xvenda").select("codcoligada", F.col("num_venda").alias("numvenda"))
+    due = wh.sale_instalments.filter(F.col("datavencimento") < F.lit(wh.settings.as_of)).join(sold, ["codcoligada", "numvenda"])
+    rates = warehouse.collection_rate_by_development(spark, odd)
+    assert rates.agg(F.sum("due")).first()[0] == due.agg(F.sum("valor")).first()[0]
+    assert rates.groupBy("cod_pess_empr", "month").count().filter("count > 1").isEmpty()
+
+
 def test_monthly_receipts_total(spark, odd):
     total = warehouse.monthly_receipts(spark, odd).agg(F.sum("valor")).first()[0]
     assert total == warehouse.settlement_values(spark, odd).agg(F.sum("valor")).first()[0]
