@@ -54,6 +54,16 @@ def test_fewer_distinct_values_than_clusters(spark):
     assert len({r.clusters for r in labelled}) == 2
 
 
+def test_fits_read_full_partitions(spark, monkeypatch):
+    read, fit = [], segment.fit_best_kmeans
+    monkeypatch.setattr(segment, "fit_best_kmeans", lambda v, *more: read.append(v.rdd.getNumPartitions()) or fit(v, *more))
+    df = spark.range(0, 900, 1, 40).selectExpr("cast(id as string) codcfo", "cast(id as decimal(38,2)) valorm2")
+    assert segment.segment_customers(df).count() == 900
+    monkeypatch.setattr(segment, "FIT_ROWS", 300)
+    assert segment.segment_customers(df).count() == 900
+    assert read == [1, 3]
+
+
 @pytest.fixture(scope="module")
 def clusters(spark):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
