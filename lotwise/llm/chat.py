@@ -22,12 +22,14 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.llm.batches import slices
 
 OPEN, CLOSE = "<s>", "</s>"
+# Characters of whole texts after which a task hands them on.
+BATCH_CHARS = 4_000_000
 TURN = re.compile(r"<s>(.*?)\n(.*?)</s>", re.DOTALL)
 
 
@@ -101,42 +103,70 @@ def reply_examples(turns: DataFrame, reply_role: str = "assistant") -> DataFrame
     return ordered.mapInArrow(examples, schema)
 
 
+def _texts_in_order(examples: DataFrame) -> DataFrame:
+    """Rows of ``examples`` with their whole ``text``, those of a conversation together and in order.
+
+    Fails if turns before an example are missing.
+    """
+    ordered = (
+        examples.repartition("conv_id")
+        .sortWithinPartitions("conv_id", "example")
+        .select("conv_id", "example", "loss_start", "loss_end", "context_chars", "part")
+    )
+    schema = ordered.drop("context_chars", "part").schema.add("text", "string")
+
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, text = None, ""
+        for batch in slices(batches):
+            first, chars, whole = 0, 0, []
+            rows = zip(*(batch[c].to_pylist() for c in ("conv_id", "context_chars", "part")))
+            for i, (conv_id, context, part) in enumerate(rows):
+                if (conv_id,) != current:
+                    current, text = (conv_id,), ""
+                if len(text) != context:
+                    raise ValueError(f"conversation {conv_id} lacks turns before an example")
+                text += part
+                whole.append(text)
+                chars += len(text)
+                if chars >= BATCH_CHARS or i == batch.num_rows - 1:
+                    columns = batch.slice(first, len(whole)).columns[:-2]
+                    yield pa.RecordBatch.from_arrays([*columns, pa.array(whole, pa.string())], schema.names)
+                    first, chars, whole = i + 1, 0, []
+
+    return ordered.mapInArrow(texts, schema)
+
+
 def full_texts(examples: DataFrame) -> DataFrame:
     """Each example with its whole ``text``: context and reply.
 
-    The output grows with the square of a conversation's length.
+    The output grows with the square of a conversation's length; a task holds
+    a few texts at a time.
     """
-    so_far = Window.partitionBy("conv_id").orderBy("example")
-    whole = F.array_join(F.collect_list("part").over(so_far), "")
-    return examples.withColumn("text", whole).filter("loss_start is not null").drop("part", "context_chars")
+    return _texts_in_order(examples).filter("loss_start is not null")
 
 
 def conversation_digests(examples: DataFrame) -> DataFrame:
-    """What the examples hold, read back from their texts: one row per conversation.
+    """What the examples hold, read back from their whole texts: one row per conversation.
 
-    ``turns_sha256`` covers role and text of every turn, each followed by a line
-    break, and ``loss_sha256`` the text that is trained on.  A digest of a
-    sequence is made in its order, so one task streams through a conversation,
-    holding one part at a time.
+    ``loss_sha256`` covers the text that is trained on, cut out of each example,
+    and ``turns_sha256`` role and text of every turn, each followed by a line
+    break.  A digest of a sequence is made in its order, so one task streams
+    through a conversation, holding one text at a time.
     """
-    ordered = (
-        examples.repartition("conv_id")
-        .sortWithinPartitions("conv_id", "example")
-        .select("conv_id", "context_chars", "part", "loss_start", "loss_end")
-    )
+    ordered = _texts_in_order(examples).select("conv_id", "loss_start", "loss_end", "text")
     names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
     schema = ordered.select("conv_id").schema
     for name in names[1:]:
         schema = schema.add(name, "string" if name.endswith("sha256") else "long")
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, done = None, []
+        current, done, context = None, [], ""
         turns = loss = None
-        n_turns = loss_chars = chars = 0
+        n_turns = loss_chars = 0
 
         def finish() -> None:
             if current:
-                done.append((*current, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), chars))
+                done.append((*current, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), len(context)))
 
         def batch_of_rows() -> pa.RecordBatch:
             kinds = [kind, *(pa.string() if n.endswith("sha256") else pa.int64() for n in names[1:])]
@@ -144,19 +174,19 @@ def conversation_digests(examples: DataFrame) -> DataFrame:
 
         for batch in slices(batches):
             kind = batch.schema.field(0).type
-            for conv_id, context, part, start, end in zip(*(c.to_pylist() for c in batch.columns)):
+            for conv_id, start, end, text in zip(*(c.to_pylist() for c in batch.columns)):
                 if (conv_id,) != current:
                     finish()
                     current, turns, loss = (conv_id,), hashlib.sha256(), hashlib.sha256()
-                    n_turns = loss_chars = chars = 0
-                for role, text in TURN.findall(part):
-                    turns.update(f"{_unescape_role(role)}\n{unescape(text)}\n".encode())
+                    n_turns, loss_chars, context = 0, 0, ""
+                for turn in TURN.finditer(text, len(context)):
+                    turns.update(f"{_unescape_role(turn[1])}\n{unescape(turn[2])}\n".encode())
                     n_turns += 1
                 if start is not None:
-                    reply = unescape(part[start - context : end - context])
+                    reply = unescape(text[start:end])
                     loss.update(reply.encode())
                     loss_chars += len(reply)
-                chars += len(part)
+                context = text
             if done:
                 yield batch_of_rows()
                 done.clear()

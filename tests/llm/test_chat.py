@@ -1,5 +1,7 @@
 import hashlib
 
+import pytest
+
 from lotwise.llm import chat
 
 # Made-up turns; some hold the template's own control strings.
@@ -41,6 +43,13 @@ def test_each_reply_has_all_turns_before_it_as_context(spark):
     assert rows[1].text == rows[0].text + "<s>user\nmore</s><s>assistant\n</s>"
 
 
+def test_digests_need_the_context_of_every_reply(spark):
+    turns = spark.createDataFrame(TURNS[:6], "conv_id long, turn long, role string, text string")
+    examples = chat.reply_examples(turns)
+    with pytest.raises(Exception, match="lacks turns before an example"):
+        chat.conversation_digests(examples.filter("example > 0")).collect()
+
+
 def test_long_conversation(spark):
     turns = spark.range(4000).selectExpr("7L conv_id", "id turn", "if(id % 2 = 0, 'user', 'assistant') role", "'word ' || id text")
     examples = chat.reply_examples(turns)
