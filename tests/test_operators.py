@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from lotwise.operators.groups import latest_per_group
-from lotwise.operators.joins import hot_keys, salted_lookup_join
+from lotwise.operators.joins import distinct_partitioned, hot_keys, salted_lookup_join
 from lotwise.operators.quantiles import exact_percentiles
 
 
@@ -85,3 +86,22 @@ def test_percentiles_over_several_passes(spark, monkeypatch):
     assert set(found) == set(groups)
     for name, expected in groups.items():
         assert found[name] == pytest.approx(np.quantile(expected, (0, 0.25, 0.5, 0.9, 1)), rel=1e-12), name
+
+
+@pytest.mark.parametrize("hot_rows, keys", [(1_000_000, "k"), (50, "k, v")])
+def test_repeats_meet_by_key_unless_one_key_is_hot(spark, hot_rows, keys):
+    rows = spark.range(300).selectExpr("if(id < 100, 0, id div 2) k", "if(id < 100, 7, id % 2) v")
+    rows = rows.union(rows)
+    got = distinct_partitioned(rows, ["k"], rows, hot_rows)
+    assert sorted(map(tuple, got.collect())) == sorted({tuple(r) for r in rows.collect()})
+    shuffled = re.search(r"Exchange hashpartitioning\((.*?), \d+\)", got._jdf.queryExecution().executedPlan().toString())[1]
+    assert re.sub(r"#\d+L?", "", shuffled) == keys
+
+
+@pytest.mark.parametrize("rows_per_bucket", [100, 1_000_000])
+def test_lookup_join_drops_repeats(spark, rows_per_bucket):
+    left = spark.range(1_000).selectExpr("if(id < 600, 0, id) k", "id v")
+    right = spark.range(0, 1_000, 3).selectExpr("id k", "id * 2 w")
+    once = left.join(right, "k", "left").select("k", "v", "w").collect()
+    got = salted_lookup_join(left.union(left), right, ["k"], ["k"], rows_per_bucket=rows_per_bucket, drop_repeats=True)
+    assert sorted(map(str, got.collect())) == sorted(map(str, once))

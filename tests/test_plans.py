@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
@@ -42,3 +43,13 @@ def test_ledger_is_scanned_at_most_three_times(spark, name):
     assert plan.count("statuslan#") > 0
     scans = [line for line in _plan(getattr(warehouse, name)(spark, base)).splitlines() if "/flan.parquet" in line and "FileScan" in line]
     assert 1 <= len(scans) <= 3
+
+
+@pytest.mark.parametrize("name", ["sale_balances", "sales", "sales_with_cancellations", "fact_sales"])
+def test_repeats_are_dropped_without_a_shuffle_of_their_own(spark, name):
+    df = getattr(warehouse, name)(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    df.collect()
+    keys = " ".join(re.findall(r"Exchange hashpartitioning\((.*?)\)", _plan(df).split("== Initial Plan ==")[0]))
+    assert "idlan" in keys
+    for column in ("valorbaixa", "valororiginal", "codcompn", "numnotapromissoria"):
+        assert column not in keys
